@@ -103,5 +103,5 @@ def member_header_audit(members: DataFrame) -> DataFrame:
         "normalized_header",
         "members",
         F.filter(canonical, lambda x: ~F.array_contains(F.col("normalized_header"), x)).alias("missing"),
-        (F.array_distinct(present_in_file_order) != present_in_canonical_order).alias("reordered"),
+        (present_in_file_order != present_in_canonical_order).alias("reordered"),
     )

@@ -158,12 +158,14 @@ def namesake_operators(registry: DataFrame) -> DataFrame:
 def keyed_snapshots(files: DataFrame) -> DataFrame:
     """Registry files that have a key column, numbered in publication order.
 
-    The window runs over file metadata only (one row per published file).
+    Numbering runs over file metadata only: one row per published file.
     """
     keyed = with_key_alias(files).where(F.col("key_header").isNotNull())
-    order = Window.orderBy("published_at", "file_id")
-    return keyed.select(
-        "file_id", "published_at", F.row_number().over(order).alias("snapshot")
+    ordered = keyed.agg(F.sort_array(F.collect_list(F.struct("published_at", "file_id"))).alias("s"))
+    return ordered.select(F.posexplode("s").alias("i", "f")).select(
+        F.col("f.file_id").alias("file_id"),
+        F.col("f.published_at").alias("published_at"),
+        (F.col("i") + 1).cast("int").alias("snapshot"),
     )
 
 
