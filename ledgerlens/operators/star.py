@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.keys import clean_state
+from ledgerlens.functions.keys import clean_state, placeholder_name
 
 OPERATOR_COLUMNS = ("operator_id", "cnpj", "legal_name", "modality", "state")
 EXPENSE_COLUMNS = (
@@ -27,6 +27,26 @@ OPERATOR_LENGTH_LIMITS = (("cnpj", 20), ("legal_name", 255), ("modality", 100),
 EXPENSE_LENGTH_LIMITS = (("period_label", 10),)
 
 
+def operators_from_ids(operator_ids: DataFrame, registry: DataFrame) -> DataFrame:
+    """The operator dimension for a set of operator numbers with expense lines.
+
+    Gives the same rows as `build_operators` over the enriched lines: every
+    line of an operator carries the same attributes, its registry row or
+    the defaults of an unmatched operator. Built from operator numbers
+    alone, it can share the fact side's aggregation instead of reading the
+    ledger again.
+    """
+    reg = registry.select("operator_id", "cnpj", "legal_name", "modality", "state")
+    joined = operator_ids.select("operator_id").join(reg, "operator_id", "left")
+    return joined.select(
+        "operator_id",
+        F.coalesce(F.col("cnpj"), F.lit("N/D")).alias("cnpj"),
+        F.coalesce(F.col("legal_name"), placeholder_name(F.col("operator_id"))).alias("legal_name"),
+        F.coalesce(F.col("modality"), F.lit("N/D")).alias("modality"),
+        clean_state(F.coalesce(F.col("state"), F.lit("N/D"))).alias("state"),
+    )
+
+
 def line_ordinal():
     """Order of 'first' lines: newest year and quarter first, then member_id, then line_no."""
     return F.struct(-F.col("year"), -F.col("quarter"), F.col("member_id"), F.col("line_no"))

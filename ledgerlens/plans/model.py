@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators.consolidation import consolidate
 from ledgerlens.operators.enrichment import ENRICHED_COLUMNS, enrich_with_flags
 from ledgerlens.operators.registry import prepare_registry
-from ledgerlens.operators.star import build_expenses, build_operators
+from ledgerlens.operators.expenses import operator_period_totals
+from ledgerlens.operators.star import build_expenses, operators_from_ids
 from ledgerlens.sources.tables import Tables
 
 
@@ -46,7 +47,13 @@ class LedgerModel:
 
     @cached_property
     def operators(self) -> DataFrame:
-        return build_operators(self.enriched)
+        """The dimension, from the operator numbers of the fact side's per-period aggregate.
+
+        Jobs that aggregate facts per operator and period then read the
+        ledger once: the dimension and the fact side share that exchange.
+        """
+        ids = operator_period_totals(self.expenses).select("operator_id").distinct()
+        return operators_from_ids(ids, self.registry)
 
     @cached_property
     def expenses(self) -> DataFrame:
