@@ -7,7 +7,7 @@ that has no lines. Members arrive in publication order.
 
 Storage, all below `out_dir`:
 - versions/batch_id=N: metadata of the members that arrived in batch N;
-- rows/batch_id=N: consolidated lines of those members (consolidation rules);
+- rows/batch_id=N/year=Y/quarter=Q: consolidated lines of those members (consolidation rules);
 - rejects/batch_id=N: members of batch N that contribute nothing, with the reason;
 - touched/batch_id=N and totals/batch_id=N: periods touched by batch N and
   their recomputed per-operator totals.
@@ -106,7 +106,9 @@ class LedgerStream:
         rows = consolidation.consolidate(known, batch_lines)
         rejects = members.ingest_rejects(known).join(batch_members.select("member_id"), "member_id", "left_semi")
         batch_members.write.mode("overwrite").parquet(_batch_path(f"{self.out_dir}/versions", batch_id))
-        rows.write.mode("overwrite").parquet(_batch_path(f"{self.out_dir}/rows", batch_id))
+        # Partitioned by period inside the batch folder, so rebuilding the periods a
+        # batch touches reads only those periods' files.
+        rows.write.mode("overwrite").partitionBy("year", "quarter").parquet(_batch_path(f"{self.out_dir}/rows", batch_id))
         rejects.write.mode("overwrite").parquet(_batch_path(f"{self.out_dir}/rejects", batch_id))
         if self.maintain_totals:
             self._update_totals(batch_members, batch_id)
@@ -114,7 +116,12 @@ class LedgerStream:
     def _update_totals(self, batch_members: DataFrame, batch_id: int) -> None:
         period = archive_period(F.col("archive_path"))
         touched = batch_members.select(period["year"].alias("year"), period["quarter"].alias("quarter")).distinct()
-        current = self.consolidated().join(touched, ["year", "quarter"], "left_semi")
+        periods = [(r.year, r.quarter) for r in touched.collect()]
+        in_touched = F.lit(False)
+        for year, quarter in periods:
+            in_touched = in_touched | ((F.col("year") == year) & (F.col("quarter") == quarter))
+        # Literal period filters prune the partitioned rows store; a batch touches a handful of periods.
+        current = self.consolidated().where(in_touched)
         totals = (
             current.where(F.col("operator_id").isNotNull())
             .groupBy("operator_id", "year", "quarter")
