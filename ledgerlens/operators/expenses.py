@@ -30,7 +30,9 @@ def operator_period_totals(expenses: DataFrame) -> DataFrame:
 def operator_totals(expenses: DataFrame) -> DataFrame:
     """Per operator_id: total over all lines and number of lines."""
     return expenses.groupBy("operator_id").agg(
-        F.sum("amount").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("lines")
+        F.sum("amount").cast(TOTAL).alias("total"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count("amount").alias("amount_lines"),
     )
 
 
@@ -45,10 +47,15 @@ def period_bounds(expenses: DataFrame) -> DataFrame:
     )
 
 
-def _bound_keys(expenses: DataFrame) -> tuple[Column, Column]:
-    """First and last period keys of the whole fact table, as scalar subqueries."""
+def _bound_keys(totals: DataFrame) -> tuple[Column, Column]:
+    """First and last period keys of the whole fact table, as one scalar subquery.
+
+    Read from the per-operator-period totals (every fact row has its
+    period there), so the subquery can reuse the totals' exchange instead
+    of scanning the facts again.
+    """
     key = period_key(F.col("year"), F.col("quarter"))
-    bounds = expenses.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
+    bounds = totals.agg(F.struct(F.min(key).alias("lo"), F.max(key).alias("hi"))).scalar()
     return bounds.getField("lo"), bounds.getField("hi")
 
 
@@ -58,8 +65,9 @@ def endpoint_sums(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     Also carries `last_amount_lines`, the number of non-null amounts in the
     last period, for the variant that needs data at both ends.
     """
-    first_key, last_key = _bound_keys(expenses)
-    totals = operator_period_totals(expenses).withColumn("pkey", period_key(F.col("year"), F.col("quarter")))
+    totals = operator_period_totals(expenses)
+    first_key, last_key = _bound_keys(totals)
+    totals = totals.withColumn("pkey", period_key(F.col("year"), F.col("quarter")))
     per_operator = totals.groupBy("operator_id").agg(
         F.sum(F.when(F.col("pkey") == first_key, F.col("total"))).alias("first_amount"),
         F.sum(F.when(F.col("pkey") == last_key, F.col("total"))).alias("last_amount"),
@@ -154,7 +162,8 @@ def consistently_above_mean(expenses: DataFrame, operators: DataFrame, min_perio
     amount > sum / count is tested as amount * count > sum, exactly, so
     the rounding of a decimal mean never decides a borderline line.
     """
-    stats = expenses.agg(F.struct(F.sum("amount").alias("s"), F.count("amount").alias("n"))).scalar()
+    totals = operator_period_totals(expenses)
+    stats = totals.agg(F.struct(F.sum("total").alias("s"), F.sum("amount_lines").alias("n"))).scalar()
     total, count = stats.getField("s"), stats.getField("n")
     above = expenses.where(F.col("amount") * count.cast("decimal(20,0)") > total)
     periods = above.groupBy("operator_id").agg(F.count_distinct("year", "quarter").alias("periods_above"))
@@ -172,12 +181,15 @@ def overall_statistics(expenses: DataFrame, operators: DataFrame, k: int = 5) ->
     Names are grouped alone, so namesakes merge. Totals per operator are
     computed before the dimension join.
     """
-    head = expenses.agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("total"),
-        F.coalesce(F.avg(F.col("amount").cast("double")), F.lit(0.0)).alias("mean"),
+    per_operator = operator_totals(expenses)
+    head = per_operator.agg(
+        F.coalesce(F.sum("total"), F.lit(0)).cast(TOTAL).alias("total"),
+        F.coalesce(
+            F.try_divide(F.sum("total").cast("double"), F.sum("amount_lines").cast("double")), F.lit(0.0)
+        ).alias("mean"),
     )
     by_name = (
-        operator_totals(expenses)
+        per_operator
         .join(operators.select("operator_id", "legal_name"), "operator_id")
         .groupBy("legal_name")
         .agg(F.sum("total").cast(TOTAL).alias("total"))
@@ -262,7 +274,7 @@ def quarterly_volatility_ranking(expenses: DataFrame, operators: DataFrame, min_
 
 def forecast_operator_expenses(expenses: DataFrame, min_periods: int = 4) -> DataFrame:
     """Least-squares trend of each operator's quarterly totals, projected one quarter past the table's end."""
-    last = expenses.agg(F.max(quarter_index(F.col("year"), F.col("quarter")))).scalar()
+    last = operator_period_totals(expenses).agg(F.max(quarter_index(F.col("year"), F.col("quarter")))).scalar()
     return _period_stats(expenses, min_periods).select(
         "operator_id",
         "periods",
