@@ -268,3 +268,48 @@ def registry_file_changes(files: DataFrame, rows: DataFrame) -> DataFrame:
             .alias("changed_fields"),
         )
     )
+
+
+
+def apply_registry_snapshot(history: DataFrame | None, snapshot: DataFrame, published_at) -> DataFrame:
+    """Upsert one reduced snapshot into a history of validity intervals.
+
+    Current versions missing from the snapshot, or changed in it, are
+    closed at `published_at`; changed and new operators get an open
+    version from `published_at`. Unchanged operators keep their row.
+    Applying the same snapshot again changes nothing, because its versions
+    are then the current ones.
+    """
+    at = F.lit(published_at).cast("timestamp")
+    opened = snapshot.select(
+        "operator_id",
+        at.alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        *VERSION_COLUMNS,
+        F.lit(True).alias("is_current"),
+    )
+    if history is None:
+        return opened
+    columns = opened.columns
+    current = history.where(F.col("is_current")).withColumn("in_history", F.lit(True))
+    listed = snapshot.select(
+        "operator_id", *[F.col(c).alias(f"new_{c}") for c in VERSION_COLUMNS], F.lit(True).alias("in_snapshot")
+    )
+    compared = current.join(listed, "operator_id", "full_outer").select(
+        "*",
+        (F.col("in_history").isNotNull() & F.col("in_snapshot").isNotNull() & ~_version_changed("", "new_")).alias(
+            "same"
+        ),
+    )
+    kept = compared.where(F.col("same")).select(*columns)
+    closing = compared.where(F.col("in_history").isNotNull() & ~F.col("same")).select(
+        "operator_id", "valid_from", at.alias("valid_to"), *VERSION_COLUMNS, F.lit(False).alias("is_current")
+    )
+    new_ids = compared.where(F.col("in_snapshot").isNotNull() & ~F.col("same")).select("operator_id")
+    return (
+        history.where(~F.col("is_current"))
+        .select(*columns)
+        .unionByName(kept)
+        .unionByName(closing)
+        .unionByName(opened.join(new_ids, "operator_id", "left_semi"))
+    )

@@ -92,20 +92,59 @@ def account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_rollup_check(t.ledger_members, t.ledger_lines)
 
 
-def write_consolidated(consolidated: DataFrame, path: str) -> dict:
-    """Write consolidated lines partitioned by (year, quarter), replacing only the periods present.
+def write_consolidation(members_df: DataFrame, lines_df: DataFrame, out_dir: str, drop_zeros: bool = False) -> dict:
+    """Consolidate and write the results a quarterly run keeps.
 
-    Returns the number of rows written and of unparsable amounts, measured
-    during the write with an observation instead of a second pass.
+    - `consolidated/`: the lines, partitioned by (year, quarter); only the
+      periods present are replaced, so reloading a quarter leaves the others;
+    - `rejects/`: members that contribute nothing, with the reason.
+
+    Returns the rows written, the lines whose amount could not be parsed,
+    and (with `drop_zeros`) the zero lines removed. All are measured while
+    writing, with observations, not by extra passes.
     """
+    consolidated = consolidation.consolidate(members_df, lines_df)
     metrics = Observation("consolidation")
     observed = consolidated.observe(
-        metrics, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("amount").isNull()).alias("null_amount")
+        metrics,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("amount").isNull()).alias("unparsable_amounts"),
+        F.count_if(F.col("amount") == 0).alias("zero_lines"),
     )
+    kept = consolidation.drop_zero_amounts(observed) if drop_zeros else observed
     (
-        observed.write.mode("overwrite")
+        kept.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "quarter")
-        .parquet(path)
+        .parquet(f"{out_dir}/consolidated")
+    )
+    members.ingest_rejects(members_df).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    counts = dict(metrics.get)
+    removed = counts["zero_lines"] if drop_zeros else 0
+    return {
+        "rows_written": counts["lines"] - removed,
+        "unparsable_amounts": counts["unparsable_amounts"],
+        "zero_lines_removed": removed,
+    }
+
+
+def run_consolidation(spark: SparkSession, data_dir: str, out_dir: str, drop_zeros: bool = False) -> dict:
+    """The consolidation job over every period of the raw tables in `data_dir`."""
+    t = Tables(spark, data_dir)
+    return write_consolidation(t.ledger_members, t.ledger_lines, out_dir, drop_zeros)
+
+
+def run_latest_consolidation(spark: SparkSession, data_dir: str, out_dir: str, n: int = 3) -> dict:
+    """The default quarterly run: consolidate and write only the n latest periods with ledger data.
+
+    Rejects are reported for the members of those periods.
+    """
+    t = Tables(spark, data_dir)
+    periods = consolidation.latest_periods_of_members(t.ledger_members, n)
+    chosen = t.ledger_members.join(
+        members.member_periods(t.ledger_members).join(periods, ["year", "quarter"], "left_semi").select("member_id"),
+        "member_id",
+        "left_semi",
     )
-    return dict(metrics.get)
+    versions = t.ledger_members.join(chosen.select("archive_path").distinct(), "archive_path", "left_semi")
+    return write_consolidation(versions, t.ledger_lines, out_dir)

@@ -2,7 +2,9 @@
 
 Each stage writes its table below the run folder and reads its inputs
 from the tables written before it, so every derived table is computed
-once. Stages are logged; a rerun, or a resume after a failure, skips
+once. Alongside the seven tables the run writes the rejected members,
+the enrichment counts, the star schema's constraint audit and its
+orphan facts. Stages are logged; a rerun, or a resume after a failure, skips
 logged stages and replaces the output of the others, leaving the same
 tables and counts.
 """
@@ -11,10 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators import consolidation, enrichment, members, registry, report, star
+from ledgerlens.operators import enrichment, registry, report, star
+from ledgerlens.plans.ledger import write_consolidation
 from ledgerlens.plans.staging import StageLog, write_table
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import listings
@@ -49,11 +53,27 @@ def run_quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: str,
 
     stage("manifest", lambda: listings.discover_ledger_archives(t.listing_pages))
     if "consolidated" not in done:
-        write_table(members.ingest_rejects(t.ledger_members), f"{out_dir}/rejects")
-    stage("consolidated", lambda: consolidation.consolidate(t.ledger_members, t.ledger_lines),
-          ("year", "quarter"), dynamic=True)
+        # Writes consolidated/ (partitioned by period) and rejects/, counting unparsable amounts.
+        metrics = write_consolidation(t.ledger_members, t.ledger_lines, out_dir)
+        done["consolidated"] = metrics["rows_written"]
+        log.record("consolidated", done["consolidated"])
     stage("registry", lambda: registry.prepare_registry(t.registry_files, t.registry_rows))
-    stage("enriched", lambda: enrichment.enrich(read(path["consolidated"]), read(path["registry"])))
+    if "enriched" not in done:
+        flagged = enrichment.enrich_with_flags(read(path["consolidated"]), read(path["registry"]))
+        metrics = Observation("enrichment")
+        observed = flagged.observe(
+            metrics,
+            F.count(F.lit(1)).alias("processed"),
+            F.count_if(~F.col("matched")).alias("unmatched"),
+            F.count_if(~F.col("cnpj_valid")).alias("invalid_cnpj"),
+        )
+        observed.select(*enrichment.ENRICHED_COLUMNS).write.mode("overwrite").parquet(path["enriched"])
+        counts = metrics.get
+        spark.createDataFrame([tuple(int(counts[c]) for c in ("processed", "unmatched", "invalid_cnpj"))],
+                              "processed bigint, unmatched bigint, invalid_cnpj bigint").coalesce(1).write.mode(
+            "overwrite").parquet(f"{out_dir}/enrichment_counts")
+        done["enriched"] = int(counts["processed"])
+        log.record("enriched", done["enriched"])
     if "report" not in done:
         operator_report = report.operator_report(read(path["enriched"]))
         write_delimited(operator_report, f"{out_dir}/report_text", report.REPORT_HEADERS)
@@ -61,6 +81,10 @@ def run_quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: str,
     stage("operators", lambda: star.build_operators(read(path["enriched"])))
     stage("expenses", lambda: star.build_expenses(read(path["consolidated"]), loaded_at),
           ("year", "quarter"), dynamic=True)
+    if "audit" not in done:
+        operators, expenses = read(path["operators"]), read(path["expenses"])
+        write_table(star.star_constraint_audit(operators, expenses), f"{out_dir}/audit")
+        log.record("audit", write_table(star.orphan_expenses(expenses, operators), f"{out_dir}/orphans"))
     return spark.createDataFrame([(name, done[name]) for name in STAGES], COUNTS_SCHEMA)
 
 

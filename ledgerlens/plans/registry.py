@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.cnpj import cnpj_digits
 from ledgerlens.operators import registry
 from ledgerlens.operators.graph import bipartite_components
+from ledgerlens.plans.staging import StageLog, write_table
 from ledgerlens.sources.tables import Tables
 
 
@@ -78,3 +79,28 @@ def operator_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(sizes, "label").join(ids, "label").select(
         "operator_id", F.col("label").alias("group_id"), "group_size", "cnpjs"
     )
+
+
+def run_registry_history(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Apply every keyed registry snapshot, in publication order, as an upsert into a history table.
+
+    Each application writes a new version of the table (`history/v=N`),
+    read back by the next one, and is logged; a rerun or a resume skips
+    applied snapshots. Returns the latest version.
+    """
+    t = Tables(spark, data_dir)
+    log = StageLog(spark, out_dir)
+    applied = log.done()
+    snaps = registry.keyed_snapshots(t.registry_files).orderBy("snapshot").collect()
+    history = None
+    for snap in snaps:
+        path = f"{out_dir}/history/v={snap['snapshot']}"
+        key = f"file_{snap['file_id']}"
+        if key not in applied:
+            rows = registry.reduce_snapshot(t.registry_rows.where(F.col("file_id") == snap["file_id"]), trim_name=True)
+            updated = registry.apply_registry_snapshot(history, rows, snap["published_at"])
+            log.record(key, write_table(updated, path))
+        history = spark.read.parquet(path)
+    if history is None:
+        return registry.registry_history(t.registry_files, t.registry_rows)
+    return history
