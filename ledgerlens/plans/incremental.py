@@ -1,11 +1,19 @@
 """Incremental load of the star schema, one monthly batch of published ledger members at a time.
 
-For each batch, every period touched by its members is rebuilt from all
-members published up to the end of the batch and replaces that period's
-partition of the expense table as a whole (dynamic partition overwrite).
-Operators not yet in the dimension are appended, dimension before facts.
+Each batch does work in proportion to what it brings:
+
+1. the lines of the members published in the batch are consolidated once
+   and kept in `member_rows/` (partitioned by batch and period);
+2. every period touched by the batch is rebuilt from the stored rows of
+   the current version of each member published so far (a later version,
+   even a rejected one, withdraws the earlier version's rows) and replaces
+   that period's partition of the expense table as a whole;
+3. operators with expenses that are not yet in the dimension are appended
+   to it, dimension before facts.
+
 Applied batches are logged; a rerun or a resume skips them, and a batch
-cut short is redone from scratch with the same result.
+cut short is redone with the same result, since every write replaces
+its own partitions.
 """
 
 from __future__ import annotations
@@ -15,8 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import consolidation, enrichment, registry, star
-from ledgerlens.functions.periods import archive_period
+from ledgerlens.operators import consolidation, members, registry, star
 from ledgerlens.plans.staging import StageLog, read_or_none, write_table
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import Tables
@@ -24,52 +31,60 @@ from ledgerlens.sources.tables import Tables
 FACT_COLUMNS = ("member_id", "line_no", "operator_id", "period_label", "year", "quarter", "amount")
 
 
-def publication_batches(members: DataFrame) -> list[dt.datetime]:
+def publication_batches(members_df: DataFrame) -> list[dt.datetime]:
     """Calendar months with published members, in order (one value per month)."""
-    months = members.select(F.date_trunc("month", "published_at").alias("m")).distinct().orderBy("m")
+    months = members_df.select(F.date_trunc("month", "published_at").alias("m")).distinct().orderBy("m")
     return [r["m"] for r in months.collect()]
 
 
+def _period_filter(periods: list[tuple[int, int]]):
+    test = F.lit(False)
+    for year, quarter in periods:
+        test = test | ((F.col("year") == year) & (F.col("quarter") == quarter))
+    return test
+
+
 def run_load_star_incremental(spark: SparkSession, data_dir: str, out_dir: str,
                               loaded_at: dt.datetime | None = None) -> DataFrame:
     """Apply every monthly batch not yet logged under `out_dir`; return the final expense table."""
     t = Tables(spark, data_dir)
     log = StageLog(spark, out_dir)
     applied = log.done()
-    expenses_path, operators_path = f"{out_dir}/expenses", f"{out_dir}/operators"
-    prepared = registry.prepare_registry(t.registry_files, t.registry_rows)
+    paths = {name: f"{out_dir}/{name}" for name in ("registry", "member_rows", "operators", "expenses")}
+    if "registry" not in applied:
+        log.record("registry", write_table(registry.prepare_registry(t.registry_files, t.registry_rows),
+                                           paths["registry"]))
+    prepared = spark.read.parquet(paths["registry"])
     month = F.date_trunc("month", "published_at")
     all_members = t.ledger_members
     for batch in publication_batches(all_members):
         key = batch.strftime("%Y-%m")
         if key in applied:
             continue
+        arriving = all_members.where(month == F.lit(batch))
+        # Periods are a handful of small values per batch; as literals they prune the stores.
+        touched = [(r.year, r.quarter) for r in members.member_periods(arriving).select("year", "quarter").distinct()
+                   .where(F.col("year").isNotNull() & F.col("quarter").isNotNull()).collect()]
+        rows = consolidation.consolidate(arriving, t.ledger_lines).withColumn("batch", F.lit(key))
+        write_table(rows, paths["member_rows"], ("batch", "year", "quarter"), dynamic=True)
+
         published = all_members.where(month <= F.lit(batch))
-        period = archive_period(F.col("archive_path"))
-        touched = (
-            all_members.where(month == F.lit(batch))
-            .select(period["year"].alias("year"), period["quarter"].alias("quarter"))
-            .distinct()
-        )
-        in_touched = published.join(
-            published.select("archive_path", period["year"].alias("year"), period["quarter"].alias("quarter"))
-            .join(touched, ["year", "quarter"], "left_semi")
-            .select("archive_path"),
-            "archive_path",
-            "left_semi",
-        )
-        # Materialised once in the shared checkpoint folder, then used for both tables.
-        consolidated = consolidation.consolidate(in_touched, t.ledger_lines).checkpoint()
-        current = read_or_none(spark, operators_path)
-        candidates = star.build_operators(enrichment.enrich(consolidated, prepared))
-        new_operators = candidates if current is None else candidates.join(
-            current.select("operator_id"), "operator_id", "left_anti"
-        )
-        new_operators.write.mode("append").parquet(operators_path)
-        facts = star.build_expenses(consolidated, loaded_at)
-        write_table(facts, expenses_path, ("year", "quarter"), dynamic=True)
+        current = members.counted_members(published).where(_period_filter(touched)).select("member_id")
+        stored = read_or_none(spark, paths["member_rows"])
+        if stored is None:
+            log.record(key, 0)
+            continue
+        stored = stored.where(_period_filter(touched) & (F.col("batch") <= key))
+        facts = star.build_expenses(stored.join(current, "member_id", "left_semi").drop("batch"), loaded_at)
+
+        existing = read_or_none(spark, paths["operators"])
+        ids = facts.select("operator_id").distinct()
+        if existing is not None:
+            ids = ids.join(existing.select("operator_id"), "operator_id", "left_anti")
+        star.operators_from_ids(ids, prepared).write.mode("append").parquet(paths["operators"])
+        write_table(facts, paths["expenses"], ("year", "quarter"), dynamic=True)
         log.record(key, 0)
-    final = read_or_none(spark, expenses_path)
+    final = read_or_none(spark, paths["expenses"])
     if final is None:
         return spark.createDataFrame([], "member_id bigint, line_no int, operator_id int, period_label string, "
                                          "year int, quarter int, amount decimal(18,2)")
