@@ -37,3 +37,11 @@ def clean_state(col: Column) -> Column:
     """
     cut = F.when(~col.isin(*STATE_PLACEHOLDERS), F.substring(col, 1, 2))
     return F.when(~cut.isin(*STATE_CUT_PLACEHOLDERS), cut)
+
+
+def operator_id_from_name(col: Column) -> Column:
+    """The number in a 'Reg. ANS <digits>' placeholder name, as int; null when there is none.
+
+    Case-sensitive, as the placeholder is written; 'Reg. ANS 123.0' gives 123.
+    """
+    return F.nullif(F.regexp_extract(col, r"Reg\. ANS ([0-9]+)", 1), F.lit("")).try_cast("int")

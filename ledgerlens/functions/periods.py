@@ -25,3 +25,8 @@ def period_key(year: Column, quarter: Column) -> Column:
 def quarter_index(year: Column, quarter: Column) -> Column:
     """Consecutive quarters give consecutive ints: year * 4 + quarter."""
     return year * 4 + quarter
+
+
+def period_caption(period_label: Column, year: Column) -> Column:
+    """A period as people read it: '<label>/<year>'."""
+    return F.concat_ws("/", period_label, year.cast("string"))

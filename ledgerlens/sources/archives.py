@@ -73,20 +73,33 @@ def _member_is_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
         return False
 
 
+def _delimited_rows(archive_path: str, member_name: str, stream):
+    """Rows of one ';'-separated member read from a binary stream, bound by header name.
+
+    None stands for each canonical column the header lacks; lines longer
+    than the header are skipped, shorter ones are padded.
+    """
+    reader = csv.reader(io.TextIOWrapper(stream, encoding=ENCODING, newline=""), delimiter=";", quotechar='"')
+    header = next(reader, None)
+    if header is None:
+        return
+    names = [h.strip().upper() for h in header]
+    where = [names.index(c) if c in names else None for c in CANONICAL]
+    for line_no, fields in enumerate(reader, start=2):
+        if len(fields) > len(names):
+            continue
+        values = [fields[i] if i is not None and i < len(fields) and fields[i] != "" else None for i in where]
+        yield (archive_path, member_name, line_no, *values, None)
+
+
 def _member_rows(archive_path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo):
-    """Rows of one delimited member, bound by header name; None for each canonical column it lacks."""
     with archive.open(info) as stream:
-        reader = csv.reader(io.TextIOWrapper(stream, encoding=ENCODING, newline=""), delimiter=";", quotechar='"')
-        header = next(reader, None)
-        if header is None:
-            return
-        names = [h.strip().upper() for h in header]
-        where = [names.index(c) if c in names else None for c in CANONICAL]
-        for line_no, fields in enumerate(reader, start=2):
-            if len(fields) > len(names):
-                continue
-            values = [fields[i] if i is not None and i < len(fields) and fields[i] != "" else None for i in where]
-            yield (archive_path, info.filename, line_no, *values, None)
+        yield from _delimited_rows(archive_path, info.filename.rsplit("/", 1)[-1], stream)
+
+
+def _plain_rows(archive_path: str, content: bytes):
+    """Rows of a delimited file delivered on its own (not zipped): the file is its own member."""
+    yield from _delimited_rows(archive_path, archive_path.rsplit("/", 1)[-1], io.BytesIO(content))
 
 
 def _explode(batches):
@@ -95,6 +108,10 @@ def _explode(batches):
         paths = batch.column("archive_path").to_pylist()
         contents = batch.column("content").to_pylist()
         for archive_path, content in zip(paths, contents):
+            if archive_path.lower().endswith(DELIMITED_SUFFIXES):
+                for row in _plain_rows(archive_path, content):
+                    yield from out.add(row)
+                continue
             try:
                 archive = zipfile.ZipFile(io.BytesIO(content))
                 members = archive.infolist()
@@ -129,6 +146,22 @@ def scan_ledger_archives(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInArrow(_explode, ARCHIVE_SCHEMA)
 
 
+def scan_ledger_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like `scan_ledger_archives`, for ';'-separated Latin-1 files delivered unzipped.
+
+    Each '.csv' or '.txt' file is one member with its own header; archive_path
+    and member_name are the file's location and name.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .where(F.lower(F.col("path")).endswith(".csv") | F.lower(F.col("path")).endswith(".txt"))
+        .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("archive_path"), "content")
+    )
+    return files.mapInArrow(_explode, ARCHIVE_SCHEMA)
+
+
 def read_ledger_archives(spark: SparkSession, path: str) -> DataFrame:
     """Lines read from the ledger archives under `path` (reject rows removed)."""
     return scan_ledger_archives(spark, path).where(F.col("problem").isNull()).drop("problem")

@@ -60,3 +60,19 @@ def test_like_contains_folds_and_keeps_wildcards(spark):
     assert hits("100%") == ["Gama 100% Coop"]
     assert hits("k\\s") == ["back\\slash"]
     assert len(hits("")) == 4
+
+
+def test_operator_id_from_name(spark):
+    from ledgerlens.functions import operator_id_from_name
+
+    values = ["Reg. ANS 123456", "Reg. ANS 123456.0", "Reg. ANS nan", "reg. ans 1", "Desconhecida", None]
+    assert column_values(spark, values, operator_id_from_name) == [123456, 123456, None, None, None, None]
+
+
+def test_period_caption_and_json_record(spark):
+    from ledgerlens.functions import json_record, period_caption
+
+    df = spark.createDataFrame([("4T2024.zip", 2024, None)], "label string, year int, state string")
+    row = df.select(period_caption(F.col("label"), F.col("year")), json_record("label", "state")).first()
+    assert row[0] == "4T2024.zip/2024"
+    assert row[1] == '{"label":"4T2024.zip","state":null}'
