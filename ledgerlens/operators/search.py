@@ -105,16 +105,35 @@ def _list_requests(calls: DataFrame) -> DataFrame:
     )
 
 
-def search_matches(searches: DataFrame, operators: DataFrame) -> DataFrame:
+# Largest side, in rows, that the name search broadcasts to every task.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def _bounded(df: DataFrame, max_rows: int) -> bool:
+    """Whether `df` has at most `max_rows` rows, counting no further than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def search_matches(searches: DataFrame, operators: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """(search, operator_id, rn): each distinct search text with its matches ranked by operator number.
 
-    A pattern search cannot be an equi-join, so each distinct search text is
-    tested against the operator dimension, which is broadcast: it holds one
-    row per operator, a bound set by the regulator's register, not by the
-    ledger's size.
+    A pattern search cannot be an equi-join, so one side is broadcast and
+    every pair is tested inside the tasks of the other side. The operator
+    dimension (one row per operator, a number set by the regulator's
+    register) is materialised once and broadcast when its row count is
+    within `max_broadcast_rows`; otherwise the distinct search texts are,
+    if they are within the bound. Two unbounded sides are refused rather
+    than paired.
     """
-    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name")
-    pairs = searches.join(F.broadcast(named), like_contains(F.col("legal_name"), F.col("search")))
+    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name").checkpoint()
+    condition = like_contains(F.col("legal_name"), F.col("search"))
+    if _bounded(named, max_broadcast_rows):
+        pairs = searches.join(F.broadcast(named), condition)
+    else:
+        texts = searches.checkpoint()
+        if not _bounded(texts, max_broadcast_rows):
+            raise ValueError("name search: neither operators nor search texts fit the broadcast bound")
+        pairs = named.join(F.broadcast(texts), condition)
     by_search = Window.partitionBy("search").orderBy("operator_id")
     return pairs.select("search", "operator_id", F.row_number().over(by_search).alias("rn"))
 
