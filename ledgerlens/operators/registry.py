@@ -227,8 +227,8 @@ def registry_history(files: DataFrame, rows: DataFrame) -> DataFrame:
         runs.join(ends, F.col("end_snapshot") == F.col("last_snapshot") + 1, "left")
         .select(
             "operator_id",
-            F.col("first.published_at").alias("valid_from"),
-            "valid_to",
+            F.col("first.published_at").cast("timestamp").alias("valid_from"),
+            F.col("valid_to").cast("timestamp").alias("valid_to"),
             *[F.col(f"first.{c}").alias(c) for c in VERSION_COLUMNS],
             F.col("valid_to").isNull().alias("is_current"),
         )
