@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.star import with_operator_attributes
+
 
 def approx_amount_quantiles(expenses: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, 90th and 99th percentile of non-null amounts per quarter.
@@ -26,13 +28,18 @@ def approx_amount_quantiles(expenses: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def approx_distinct_operators_by_state(expenses: DataFrame, operators: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact line counts and HyperLogLog++ estimates of distinct operators per state."""
-    joined = expenses.select("operator_id").join(operators.select("operator_id", "state"), "operator_id")
+    """Exact line counts and HyperLogLog++ estimates of distinct operators per state.
+
+    Lines are counted per operator before the dimension is attached, so the
+    join sees one row per operator.
+    """
+    per_operator = expenses.groupBy("operator_id").agg(F.count(F.lit(1)).alias("lines"))
+    joined = with_operator_attributes(per_operator, operators, "state")
     return (
         joined.where(F.col("state").isNotNull())
         .groupBy("state")
         .agg(
-            F.count(F.lit(1)).alias("lines"),
+            F.sum("lines").cast("bigint").alias("lines"),
             F.approx_count_distinct("operator_id", rsd).cast("double").alias("approx_operators"),
         )
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.periods import period_key, quarter_index
+from ledgerlens.operators.star import with_operator_attributes
 from ledgerlens.operators.util import side_by_side
 
 TOTAL = "decimal(28,2)"
@@ -74,7 +75,7 @@ def endpoint_sums(expenses: DataFrame, operators: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("pkey") == last_key, F.col("amount_lines"))).alias("last_amount_lines"),
     )
     zero = F.lit(0).cast(TOTAL)
-    return per_operator.join(operators.select("operator_id", "legal_name"), "operator_id").select(
+    return with_operator_attributes(per_operator, operators, "legal_name").select(
         "operator_id",
         "legal_name",
         F.coalesce(F.col("first_amount").cast(TOTAL), zero).alias("first_amount"),
@@ -113,7 +114,7 @@ def top_growth(expenses: DataFrame, operators: DataFrame, k: int = 5, require_bo
 
 def state_totals(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Per non-null state: total, distinct operators with rows and mean per operator."""
-    per_operator = operator_totals(expenses).join(operators.select("operator_id", "state"), "operator_id")
+    per_operator = with_operator_attributes(operator_totals(expenses), operators, "state")
     return (
         per_operator.where(F.col("state").isNotNull())
         .groupBy("state")
@@ -134,7 +135,7 @@ def expenses_by_state(expenses: DataFrame, operators: DataFrame, k: int = 5) ->
 
 def expenses_by_modality(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Per modality ('N/D' included): total, operators and mean per operator."""
-    per_operator = operator_totals(expenses).join(operators.select("operator_id", "modality"), "operator_id")
+    per_operator = with_operator_attributes(operator_totals(expenses), operators, "modality")
     return (
         per_operator.groupBy("modality")
         .agg(F.sum("total").cast(TOTAL).alias("total"), F.count(F.lit(1)).alias("operators"))
@@ -144,7 +145,7 @@ def expenses_by_modality(expenses: DataFrame, operators: DataFrame) -> DataFrame
 
 def state_quarter_totals(expenses: DataFrame, operators: DataFrame) -> DataFrame:
     """Per (state, year, quarter): total, distinct operators and lines."""
-    per = operator_period_totals(expenses).join(operators.select("operator_id", "state"), "operator_id")
+    per = with_operator_attributes(operator_period_totals(expenses), operators, "state")
     return (
         per.where(F.col("state").isNotNull())
         .groupBy("state", "year", "quarter")
@@ -168,8 +169,7 @@ def consistently_above_mean(expenses: DataFrame, operators: DataFrame, min_perio
     above = expenses.where(F.col("amount") * count.cast("decimal(20,0)") > total)
     periods = above.groupBy("operator_id").agg(F.count_distinct("year", "quarter").alias("periods_above"))
     return (
-        periods.where(F.col("periods_above") >= min_periods)
-        .join(operators.select("operator_id", "legal_name", "state"), "operator_id")
+        with_operator_attributes(periods.where(F.col("periods_above") >= min_periods), operators, "legal_name", "state")
         .select("operator_id", "legal_name", "state", "periods_above")
         .orderBy(F.col("periods_above").desc(), F.col("operator_id").asc())
     )
@@ -189,8 +189,7 @@ def overall_statistics(expenses: DataFrame, operators: DataFrame, k: int = 5) ->
         ).alias("mean"),
     )
     by_name = (
-        per_operator
-        .join(operators.select("operator_id", "legal_name"), "operator_id")
+        with_operator_attributes(per_operator, operators, "legal_name")
         .groupBy("legal_name")
         .agg(F.sum("total").cast(TOTAL).alias("total"))
         .orderBy(F.col("total").desc(), F.col("legal_name").asc())
@@ -230,7 +229,7 @@ def top_spenders_per_quarter(expenses: DataFrame, operators: DataFrame, k: int =
     The ranking window is partitioned by period over operator-period
     totals, so each group has at most one row per operator.
     """
-    totals = operator_period_totals(expenses).join(operators.select("operator_id", "legal_name"), "operator_id")
+    totals = with_operator_attributes(operator_period_totals(expenses), operators, "legal_name")
     totals = totals.withColumn("total", F.coalesce(F.col("total"), F.lit(0).cast(TOTAL)))
     rank = Window.partitionBy("year", "quarter").orderBy(F.col("total").desc(), F.col("operator_id").asc())
     return (
@@ -259,7 +258,7 @@ def quarterly_volatility_ranking(expenses: DataFrame, operators: DataFrame, min_
     """Operators ranked by the coefficient of variation of their quarterly totals."""
     stats = _period_stats(expenses, min_periods)
     return (
-        stats.join(operators.select("operator_id", "legal_name"), "operator_id")
+        with_operator_attributes(stats, operators, "legal_name")
         .select(
             "operator_id",
             "legal_name",

@@ -47,6 +47,41 @@ def operators_from_ids(operator_ids: DataFrame, registry: DataFrame) -> DataFram
     )
 
 
+class RegistryAttributes:
+    """Operator attributes taken straight from the prepared registry.
+
+    `attach` gives rows keyed by operator_id the dimension's attributes
+    without building the dimension: a left join to the registry (one row
+    per operator) plus the defaults of an unmatched operator, exactly as
+    `operators_from_ids` computes them. Jobs that start from the raw
+    tables use it so that the ledger is read once, for the facts only.
+    """
+
+    def __init__(self, registry: DataFrame):
+        self.registry = registry
+
+    def attach(self, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+        reg = self.registry.select("operator_id", *[F.col(c).alias(f"_reg_{c}") for c in OPERATOR_COLUMNS[1:]])
+        defaults = {
+            "cnpj": F.coalesce(F.col("_reg_cnpj"), F.lit("N/D")),
+            "legal_name": F.coalesce(F.col("_reg_legal_name"), placeholder_name(F.col("operator_id"))),
+            "modality": F.coalesce(F.col("_reg_modality"), F.lit("N/D")),
+            "state": clean_state(F.coalesce(F.col("_reg_state"), F.lit("N/D"))),
+        }
+        joined = df.join(reg, "operator_id", "left")
+        return joined.select(*df.columns, *[defaults[c].alias(c) for c in columns])
+
+
+def with_operator_attributes(df: DataFrame, operators, *columns: str) -> DataFrame:
+    """Rows of `df` (keyed by operator_id) with the named dimension attributes.
+
+    `operators` is the dimension table (inner join) or `RegistryAttributes`.
+    """
+    if isinstance(operators, RegistryAttributes):
+        return operators.attach(df, columns)
+    return df.join(operators.select("operator_id", *columns), "operator_id")
+
+
 def line_ordinal():
     """Order of 'first' lines: newest year and quarter first, then member_id, then line_no."""
     return F.struct(-F.col("year"), -F.col("quarter"), F.col("member_id"), F.col("line_no"))

@@ -16,61 +16,61 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per operator: expenses in the first and in the last period."""
     m = LedgerModel(spark, data_dir)
-    return expenses.endpoint_sums(m.expenses, m.operators).drop("last_amount_lines")
+    return expenses.endpoint_sums(m.expenses, m.operator_attributes).drop("last_amount_lines")
 
 
 def top_growth(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five operators with the largest growth from the first to the last period."""
     m = LedgerModel(spark, data_dir)
-    return expenses.top_growth(m.expenses, m.operators, k)
+    return expenses.top_growth(m.expenses, m.operator_attributes, k)
 
 
 def top_growth_both_ends(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Top growth among operators with expenses at both ends."""
     m = LedgerModel(spark, data_dir)
-    return expenses.top_growth(m.expenses, m.operators, k, require_both=True)
+    return expenses.top_growth(m.expenses, m.operator_attributes, k, require_both=True)
 
 
 def growth_all_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of every operator that spent in the first period."""
     m = LedgerModel(spark, data_dir)
-    return expenses.growth_all_operators(m.expenses, m.operators)
+    return expenses.growth_all_operators(m.expenses, m.operator_attributes)
 
 
 def expenses_by_state(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five states with the largest totals and their mean per operator."""
     m = LedgerModel(spark, data_dir)
-    return expenses.expenses_by_state(m.expenses, m.operators, k)
+    return expenses.expenses_by_state(m.expenses, m.operator_attributes, k)
 
 
 def state_totals_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, operator counts and mean per operator for every state."""
     m = LedgerModel(spark, data_dir)
-    return expenses.state_totals(m.expenses, m.operators)
+    return expenses.state_totals(m.expenses, m.operator_attributes)
 
 
 def expenses_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, operator counts and mean per operator for every modality."""
     m = LedgerModel(spark, data_dir)
-    return expenses.expenses_by_modality(m.expenses, m.operators)
+    return expenses.expenses_by_modality(m.expenses, m.operator_attributes)
 
 
 def state_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per state and quarter with operator and line counts."""
     m = LedgerModel(spark, data_dir)
-    return expenses.state_quarter_totals(m.expenses, m.operators)
+    return expenses.state_quarter_totals(m.expenses, m.operator_attributes)
 
 
 def consistently_above_mean(spark: SparkSession, data_dir: str, min_periods: int = 2) -> DataFrame:
     """Operators above the global line mean in at least two quarters."""
     m = LedgerModel(spark, data_dir)
-    return expenses.consistently_above_mean(m.expenses, m.operators, min_periods)
+    return expenses.consistently_above_mean(m.expenses, m.operator_attributes, min_periods)
 
 
 def overall_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and mean of all lines, and the five names with the largest totals."""
     m = LedgerModel(spark, data_dir)
-    return expenses.overall_statistics(m.expenses, m.operators)
+    return expenses.overall_statistics(m.expenses, m.operator_attributes)
 
 
 def quarter_over_quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +81,13 @@ def quarter_over_quarter_growth(spark: SparkSession, data_dir: str) -> DataFrame
 def top_spenders_per_quarter(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five largest operators of every quarter."""
     m = LedgerModel(spark, data_dir)
-    return expenses.top_spenders_per_quarter(m.expenses, m.operators, k)
+    return expenses.top_spenders_per_quarter(m.expenses, m.operator_attributes, k)
 
 
 def quarterly_volatility_ranking(spark: SparkSession, data_dir: str, min_periods: int = 4) -> DataFrame:
     """Operators ranked by the relative variation of their quarterly totals."""
     m = LedgerModel(spark, data_dir)
-    return expenses.quarterly_volatility_ranking(m.expenses, m.operators, min_periods)
+    return expenses.quarterly_volatility_ranking(m.expenses, m.operator_attributes, min_periods)
 
 
 def forecast_operator_expenses(spark: SparkSession, data_dir: str, min_periods: int = 4) -> DataFrame:
@@ -103,7 +103,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_operators_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct operators per state."""
     m = LedgerModel(spark, data_dir)
-    return approx.approx_distinct_operators_by_state(m.expenses, m.operators)
+    return approx.approx_distinct_operators_by_state(m.expenses, m.operator_attributes)
 
 
 def approx_heavy_operators(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from ledgerlens.operators.consolidation import consolidate
 from ledgerlens.operators.enrichment import ENRICHED_COLUMNS, enrich_with_flags
 from ledgerlens.operators.registry import prepare_registry
 from ledgerlens.operators.expenses import operator_period_totals
-from ledgerlens.operators.star import build_expenses, operators_from_ids
+from ledgerlens.operators.star import RegistryAttributes, build_expenses, operators_from_ids
 from ledgerlens.sources.tables import Tables
 
 
@@ -55,6 +55,16 @@ class LedgerModel:
         ids = operator_period_totals(self.expenses).select("operator_id").distinct()
         return operators_from_ids(ids, self.registry)
 
+    @cached_property
+    def operator_attributes(self) -> RegistryAttributes:
+        """What analytics attach to per-operator aggregates instead of joining the built dimension.
+
+        Gives the same attributes as `operators` without a second pass over
+        the ledger: the facts are read once, aggregated, then joined to the
+        registry.
+        """
+        return RegistryAttributes(self.registry)
+
     @cached_property
     def expenses(self) -> DataFrame:
         return build_expenses(self.consolidated, self.loaded_at)
