@@ -61,21 +61,29 @@ def lines_of_counted_members(members: DataFrame, lines: DataFrame, *columns: str
     return lines.select("member_id", "line_no", "extra_fields", *columns).join(member_side, "member_id")
 
 
-def consolidate(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Claim-expense lines of all counted members, one row per (member_id, line_no).
+def kept_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Raw lines that consolidation keeps, once each, with their member's period.
 
-    Over-long lines (with extra fields) are dropped, repeats count once, the
-    amount is parsed from Brazilian text (null when unreadable), and the
-    operator number comes from the leading digits of REG_ANS.
+    Over-long lines (with extra fields) are dropped, the account and
+    description filters are applied, then repeats are removed. The filters
+    run before the de-duplication shuffle, so only kept lines are shuffled.
     """
     joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final")
+    account = strip_ws(F.col("cd_conta_contabil"))
     kept = joined.where(
-        F.col("extra_fields").isNull()
-        & expense_filter(strip_ws(F.col("cd_conta_contabil")), F.col("descricao"), F.col("has_description"))
+        F.col("extra_fields").isNull() & expense_filter(account, F.col("descricao"), F.col("has_description"))
     )
-    unique = kept.dropDuplicates(["member_id", "line_no"])
+    return kept.dropDuplicates(["member_id", "line_no"]).withColumn("account", account)
+
+
+def consolidate(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Claim-expense lines of all counted members, one row per (member_id, line_no).
+
+    The amount is parsed from Brazilian text (null when unreadable) and the
+    operator number comes from the leading digits of REG_ANS.
+    """
     operator_id = leading_int(F.col("reg_ans"))
-    return unique.select(
+    return kept_lines(members, lines).select(
         "member_id",
         "line_no",
         F.lit("N/D").alias("cnpj"),
@@ -89,19 +97,17 @@ def consolidate(members: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def consolidate_with_raw(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Consolidated lines that also keep the raw balance text and the account code."""
-    joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final")
-    account = strip_ws(F.col("cd_conta_contabil"))
-    kept = joined.where(
-        F.col("extra_fields").isNull() & expense_filter(account, F.col("descricao"), F.col("has_description"))
-    ).dropDuplicates(["member_id", "line_no"])
-    operator_id = leading_int(F.col("reg_ans"))
-    return kept.select(
-        *[c for c in ("member_id", "line_no", "period_label", "year", "quarter")],
+    """Consolidated lines that also keep the raw balance text and the trimmed account code."""
+    return kept_lines(members, lines).select(
+        "member_id",
+        "line_no",
+        "period_label",
+        "year",
+        "quarter",
         parse_br_amount(F.col("vl_saldo_final")).alias("amount"),
-        operator_id.alias("operator_id"),
+        leading_int(F.col("reg_ans")).alias("operator_id"),
         F.col("vl_saldo_final").alias("raw_amount"),
-        account.alias("account"),
+        "account",
     )
 
 
