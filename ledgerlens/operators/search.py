@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import like_contains
-from ledgerlens.operators.star import OPERATOR_COLUMNS
+from ledgerlens.operators.star import OPERATOR_COLUMNS, with_operator_attributes
 
 LIST_ROUTE = "/api/operadoras"
 DETAIL_ROUTE = "/api/operadoras/{cnpj}"
@@ -51,11 +51,17 @@ def operator_detail(operators: DataFrame, cnpj: str) -> DataFrame:
     return operators.where(F.col("cnpj") == F.lit(cnpj)).select(*OPERATOR_COLUMNS)
 
 
-def expense_history(expenses: DataFrame, operators: DataFrame, cnpj: str) -> DataFrame:
-    """Every expense line of the operators with tax id `cnpj`, newest period first."""
-    chosen = operators.where(F.col("cnpj") == F.lit(cnpj)).select("operator_id")
+def expense_history(expenses: DataFrame, operators, cnpj: str) -> DataFrame:
+    """Every expense line of the operators with tax id `cnpj`, newest period first.
+
+    `operators` is the dimension table or `RegistryAttributes`; either way
+    each line gets its operator's tax id and the lines are filtered on it.
+    """
+    lines = with_operator_attributes(
+        expenses.select("operator_id", "member_id", "line_no", "year", "period_label", "amount"), operators, "cnpj"
+    )
     return (
-        expenses.join(chosen, "operator_id")
+        lines.where(F.col("cnpj") == F.lit(cnpj))
         .select("member_id", "line_no", "year", "period_label", "amount")
         .orderBy(F.col("year").desc(), F.col("period_label").desc(), "member_id", "line_no")
     )
@@ -77,18 +83,19 @@ def operator_detail_calls(calls: DataFrame, operators: DataFrame) -> DataFrame:
     return detail.join(operators, "cnpj").select("call_id", "operator_id", "cnpj", "legal_name", "modality", "state")
 
 
-def expense_history_calls(calls: DataFrame, expenses: DataFrame, operators: DataFrame) -> DataFrame:
+def expense_history_calls(calls: DataFrame, expenses: DataFrame, operators) -> DataFrame:
     """Answer every logged expense-history call with the operator's expense lines.
 
-    Distinct requested tax ids are resolved to operators first, so each
-    expense line is joined once per requested tax id, then fanned out to
-    the calls that asked for it.
+    Lines are tagged with their operator's tax id, kept when some call asked
+    for it (a semi-join with the distinct requested ids), then fanned out to
+    the calls. The final sort is by range, so one call with very many lines
+    is split across tasks rather than gathered in one.
     """
     history = calls_on(calls, HISTORY_ROUTE).select("call_id", "cnpj")
-    asked = history.select("cnpj").distinct().join(operators.select("cnpj", "operator_id"), "cnpj")
-    lines = expenses.select("operator_id", "member_id", "line_no", "year", "period_label", "amount").join(
-        asked, "operator_id"
-    )
+    asked = history.select("cnpj").distinct()
+    lines = with_operator_attributes(
+        expenses.select("operator_id", "member_id", "line_no", "year", "period_label", "amount"), operators, "cnpj"
+    ).join(asked, "cnpj", "left_semi")
     return (
         history.join(lines, "cnpj")
         .select("call_id", "member_id", "line_no", "year", "period_label", "amount")
