@@ -9,7 +9,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import duckdb
 import pytest
 
+from ledgerlens.operators.star import OPERATOR_COLUMNS, build_operators
 from ledgerlens.plans import analytics, registry, star
+from ledgerlens.plans.model import LedgerModel
 
 KEY_ALIASES = ("REGISTRO_OPERADORA", "REG_ANS", "CD_OPERADORA", "REGISTRO", "REGISTRO_ANS")
 FIELDS = ("cnpj", "legal_name", "modality", "state")
@@ -194,3 +196,14 @@ def test_fact_ids_are_stable_and_unique(spark, odd):
     assert len({r.expense_id for r in rows}) == len(rows)
     assert all(r.expense_id == (r.member_id << 32) + r.line_no for r in rows)
     assert len({r.loaded_at for r in rows}) == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_registry_attributes_equal_the_dimension(spark, data_root, folder):
+    """Attributes attached from the registry, the registered dimension, and the dimension built
+    from the first enriched line of each operator are the same rows."""
+    m = LedgerModel(spark, f"{data_root}/{folder}")
+    ids = m.expenses.select("operator_id").distinct()
+    attached = sorted(map(tuple, m.operator_attributes.attach(ids, OPERATOR_COLUMNS[1:]).collect()))
+    assert attached == sorted(map(tuple, m.operators.collect()))
+    assert attached == sorted(map(tuple, build_operators(m.enriched).collect()))
