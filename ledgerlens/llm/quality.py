@@ -51,20 +51,24 @@ def votes(text: str | None) -> list[int]:
 RULES = ("repeated word pairs", "stuttering", "plain words", "capitals", "stray symbols", "word length")
 
 
-def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100, false_alarms: float = 0.01) -> np.ndarray:
     """Probability that each vote pattern (rows of 0, 1, 2) means a good text.
 
     Expectation-maximisation over pattern counts: every rule has its own
     chance of each vote for good and for poor texts; rules are taken to err
     independently. It starts from the belief that poor texts fail in different
-    ways: one vote for poor makes a text doubtful.
+    ways: one vote for poor makes a text doubtful. No rule is believed to call
+    more than a share `false_alarms` of the good texts poor; without that
+    bound, a fault that only one rule sees would pass as a trait of good texts.
     """
     chosen = np.eye(3)[patterns]
     good = np.where((patterns == POOR).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         sides = []
-        for weight in (counts * good, counts * (1 - good)):
+        for side, weight in ((GOOD, counts * good), (POOR, counts * (1 - good))):
             chances = (np.einsum("p,prv->rv", weight, chosen) + 0.5) / (weight.sum() + 1.5)
+            if side == GOOD:
+                chances[:, POOR] = np.minimum(chances[:, POOR], false_alarms)
             sides.append(np.log(weight.sum() + 1) + np.einsum("prv,rv->p", chosen, np.log(chances)))
         good = 1 / (1 + np.exp(np.clip(sides[1] - sides[0], -500, 500)))
     return good
