@@ -1,6 +1,6 @@
 """Document fingerprints as invertible Bloom lookup sketches of passages.
 
-A text's passages (its sentences and lines) are hashed, and each digest is
+A text's passages (lines, long ones cut after a sentence) are hashed, and each digest is
 added by exclusive-or to one cell in each of three tables. Subtracting the
 sketches of two versions cancels what they share. A cell that then holds a
 single digest can be read off; taking that digest out of its other cells
@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import settled
 
 TABLES = 3
-FINGERPRINT_CELLS = 16  # per table
-PASSAGE_END = r"\n|(?<=[.!?])\s+"
+FINGERPRINT_CELLS = 4  # per table
+PASSAGE = r"[^\n]{80,}?[.!?](?=\s)|[^\n]+"
 
 
 def passage_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's passages, none for an empty text."""
-    passages = F.filter(F.split(text, PASSAGE_END), lambda p: p != "")
-    return F.array_distinct(F.transform(passages, lambda p: F.xxhash64(p)))
+    """The distinct 64-bit digests of a text's passages, none for an empty text.
+
+    A passage ends with its line, or with the first sentence that ends after
+    at least 80 characters.
+    """
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def peel(cells: DataFrame, keys: list[str], attempt: int, rounds: int = 4) -> Da
 def compare_versions(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """How many passages differ between `old` and `new` (arrays of digests): `keys` plus n_different.
 
-    `pairs` must be partitioned by one of `keys`; then no step here shuffles.
+    If `pairs` is partitioned by one of `keys`, no step here shuffles.
     Pairs that stay tangled are tried again with tables twice as large. Pairs
     without differences are left out.
     """
@@ -113,9 +116,13 @@ def likeness(n_old: Column, n_new: Column, n_different: Column) -> Column:
 
 
 def fingerprint_text(passages: Column) -> Column:
-    """A sketch of fixed size as text: 16 hexadecimal digits for each cell of the three tables."""
-    n = TABLES * FINGERPRINT_CELLS
-    slots = F.transform(passages, lambda d: F.struct(d.alias("d"), *(
-        (F.pmod(F.xxhash64(F.lit(t), F.lit(0), d), F.lit(FINGERPRINT_CELLS)) + t * FINGERPRINT_CELLS).cast("int").alias(f"c{t}") for t in range(TABLES))))
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.lpad(F.hex(F.aggregate(
-        F.filter(slots, lambda s: (s.c0 == i) | (s.c1 == i) | (s.c2 == i)), F.lit(0).cast("long"), lambda x, s: x.bitwiseXOR(s.d))), 16, "0")), "")
+    """A sketch of fixed size as text: the 64-bit cells of the three tables in base 64."""
+    cell = F.transform(passages, lambda d: F.struct(d.alias("d"), *(
+        F.pmod(F.xxhash64(F.lit(t), F.lit(0), d), F.lit(FINGERPRINT_CELLS)).cast("int").alias(f"c{t}") for t in range(TABLES))))
+
+    def summed(table: int, slot: int) -> Column:
+        inside = F.filter(cell, lambda s: s[f"c{table}"] == slot)
+        return F.lpad(F.hex(F.aggregate(inside, F.lit(0).cast("long"), lambda x, s: x.bitwiseXOR(s.d))), 16, "0")
+
+    cells = [summed(t, i) for t in range(TABLES) for i in range(FINGERPRINT_CELLS)]
+    return F.base64(F.unhex(F.concat(*cells)))

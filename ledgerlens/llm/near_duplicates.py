@@ -8,7 +8,10 @@ into bands; documents that share a band are compared on their full sets.
 Equal sets are one document from the start. Members of a band are first
 compared with the band's first member only, which settles groups of
 thousands of near copies in one comparison each. What is then left in a band
-are pairs between different components, and all of those are compared.
+are pairs between different components. Small bands name those pairs
+directly. Large ones, as a passage quoted by many documents makes, would name
+too many: their documents are paired by their rarest shingles instead, of
+which documents this similar must share one. No link is lost on the way.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import settled
@@ -26,6 +29,7 @@ from ledgerlens.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 40, 6
+SMALL_BAND = 16  # members up to which a band names its pairs itself
 _ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
 
 
@@ -89,11 +93,11 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _shingles_of(text: Column) -> Column:
-    @F.pandas_udf("binary")
+    @F.pandas_udf("array<bigint>")
     def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = _WordHashes()
         for texts in batches:
-            yield pd.Series([shingle_set(t, hashes).tobytes() for t in texts])
+            yield pd.Series([np.sort(shingle_set(t, hashes).view(np.int64)) for t in texts])
 
     return shingles(text)
 
@@ -102,8 +106,7 @@ def _alike(percent: int):
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
-        for a, b in zip(left, right):
-            x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+        for x, y in zip(left, right):
             small, large = (x, y) if len(x) < len(y) else (y, x)
             places = np.minimum(np.searchsorted(large, small), len(large) - 1)
             shared = int((large[places] == small).sum())
@@ -113,6 +116,30 @@ def _alike(percent: int):
     return alike
 
 
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, key) for the rarest shingles of each set: so many that two sets that are similar enough share one."""
+    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
+    holders = each.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(1)), "key"))
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    return each.join(holders, "key", "left").withColumn("place", place).where((F.col("place") <= needed) & F.col("holders").isNotNull()).select("id", "key")
+
+
+def _pairs_between(keyed: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of documents in different components that share a key, without pairing members of one component.
+
+    `keyed` holds id, n_shingles, component and key. Documents are first
+    matched with the other components at their keys, then with the documents
+    there that were matched with theirs.
+    """
+    others = keyed.select("key", F.col("component").alias("other")).distinct()
+    toward = keyed.join(others, "key").where("component <> other").select("id", "n_shingles", "component", "other").distinct()
+    a, b = (toward.select(F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col(mine).alias("one"), F.col(theirs).alias("two"))
+            for x, mine, theirs in (("a", "component", "other"), ("b", "other", "component")))
+    similar_size = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
+    return a.join(b, ["one", "two"]).where((F.col("a") < F.col("b")) & similar_size).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (a, b) of `pairs` whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
@@ -135,21 +162,23 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = banded.groupBy("band", "value").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("members")).where("members > 1")
     members = settled(banded.join(shared.drop("members"), ["band", "value"]))
 
-    similar_size = (F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b"))
     involved = members.select("id").distinct().withColumnRenamed("id", "doc_id")
     texts = docs.select("doc_id", "text").join(involved, "doc_id").dropDuplicates(["doc_id"])
     sets = settled(texts.select(F.col("doc_id").alias("id"), _shingles_of(F.col("text")).alias("shingles")))
 
     stars = members.where("id <> first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b")).distinct()
     links = settled(_confirmed(stars, sets, percent))
-    grouped = settled(members.join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
-        "band", "value", "first_id", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
-    mixed = grouped.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = grouped.join(mixed.select("band", "value"), ["band", "value"])
-    a = open_rows.select("band", "value", "first_id", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("component").alias("of_a"))
-    b = open_rows.select("band", "value", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("component").alias("of_b"))
-    rest = a.join(b, ["band", "value"]).where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & (F.col("a") != F.col("first_id")) & similar_size)
-    links = links.union(_confirmed(rest.select("a", "b").distinct(), sets, percent))
+    grouped = members.join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
+        F.xxhash64("band", "value").alias("key"), "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+    grouped = settled(grouped)
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    unsettled = grouped.join(mixed.select("key", "size"), "key")
+    crowded = unsettled.where(F.col("size") > SMALL_BAND).select("id", "n_shingles", "component").distinct()
+    by_shingle = _rarest_shingles(sets.join(crowded.select("id"), "id", "left_semi"), percent).join(crowded, "id")
+    columns = ["id", "n_shingles", "component", "key"]
+    keyed = unsettled.where(F.col("size") <= SMALL_BAND).select(*columns).union(by_shingle.select(*columns))
+    rest = _pairs_between(keyed, percent).join(stars, ["a", "b"], "left_anti")
+    links = settled(links.union(_confirmed(rest, sets, percent)))
 
     groups = connected_components(links, "a", "b")
     component = same.join(groups, F.col("id") == F.col("node"), "left").select(F.col("content").alias("of"), F.coalesce("component", "id").alias("component"))

@@ -23,7 +23,7 @@ def test_likeness_and_next_document(docs, rows, spark, loose_docs, no_docs):
     assert len(got) == len(rows)
     for i, doc_id in enumerate(order):
         assert got[doc_id].next_text == texts[order[(i + 1) % len(order)]]
-        assert len(got[doc_id].passages) == len({p for p in re.split(r"\n|(?<=[.!?])\s+", texts[doc_id]) if p})
+        assert len(got[doc_id].passages) == len(set(re.findall(r"[^\n]{80,}?[.!?](?=\s)|[^\n]+", texts[doc_id])))
     prints = {}
     for doc_id, text in texts.items():
         assert prints.setdefault(text, got[doc_id].f) == got[doc_id].f
