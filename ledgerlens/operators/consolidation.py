@@ -61,19 +61,27 @@ def lines_of_counted_members(members: DataFrame, lines: DataFrame, *columns: str
     return lines.select("member_id", "line_no", "extra_fields", *columns).join(member_side, "member_id")
 
 
-def kept_lines(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Raw lines that consolidation keeps, once each, with their member's period.
+def kept_lines(members: DataFrame, lines: DataFrame, **columns: Column) -> DataFrame:
+    """Lines that consolidation keeps, once each, with their member's period and the given columns.
 
-    Over-long lines (with extra fields) are dropped, the account and
-    description filters are applied, then repeats are removed. The filters
-    run before the de-duplication shuffle, so only kept lines are shuffled.
+    Over-long lines (with extra fields) are dropped and the account and
+    description filters are applied first. Copies of a line are equal in
+    every column, so repeats go by comparing the parsed values alone: texts
+    are not shuffled, and the step hashes instead of sorting.
     """
     joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final")
-    account = strip_ws(F.col("cd_conta_contabil"))
     kept = joined.where(
-        F.col("extra_fields").isNull() & expense_filter(account, F.col("descricao"), F.col("has_description"))
+        F.col("extra_fields").isNull()
+        & expense_filter(strip_ws(F.col("cd_conta_contabil")), F.col("descricao"), F.col("has_description"))
     )
-    return kept.dropDuplicates(["member_id", "line_no"]).withColumn("account", account)
+    parsed = {
+        "amount": parse_br_amount(F.col("vl_saldo_final")),
+        "operator_id": leading_int(F.col("reg_ans")),
+        **columns,
+    }
+    return kept.select(
+        "member_id", "line_no", "period_label", "year", "quarter", *(value.alias(name) for name, value in parsed.items())
+    ).distinct()
 
 
 def consolidate(members: DataFrame, lines: DataFrame) -> DataFrame:
@@ -82,33 +90,22 @@ def consolidate(members: DataFrame, lines: DataFrame) -> DataFrame:
     The amount is parsed from Brazilian text (null when unreadable) and the
     operator number comes from the leading digits of REG_ANS.
     """
-    operator_id = leading_int(F.col("reg_ans"))
     return kept_lines(members, lines).select(
         "member_id",
         "line_no",
         F.lit("N/D").alias("cnpj"),
-        placeholder_name(operator_id).alias("legal_name"),
+        placeholder_name(F.col("operator_id")).alias("legal_name"),
         "period_label",
         "year",
         "quarter",
-        parse_br_amount(F.col("vl_saldo_final")).alias("amount"),
-        operator_id.alias("operator_id"),
+        "amount",
+        "operator_id",
     )
 
 
 def consolidate_with_raw(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Consolidated lines that also keep the raw balance text and the trimmed account code."""
-    return kept_lines(members, lines).select(
-        "member_id",
-        "line_no",
-        "period_label",
-        "year",
-        "quarter",
-        parse_br_amount(F.col("vl_saldo_final")).alias("amount"),
-        leading_int(F.col("reg_ans")).alias("operator_id"),
-        F.col("vl_saldo_final").alias("raw_amount"),
-        "account",
-    )
+    return kept_lines(members, lines, raw_amount=F.col("vl_saldo_final"), account=strip_ws(F.col("cd_conta_contabil")))
 
 
 def latest_periods_of_members(members: DataFrame, n: int = 3) -> DataFrame:

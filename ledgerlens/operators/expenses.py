@@ -192,6 +192,7 @@ def overall_statistics(expenses: DataFrame, operators: DataFrame, k: int = 5) ->
         with_operator_attributes(per_operator, operators, "legal_name")
         .groupBy("legal_name")
         .agg(F.sum("total").cast(TOTAL).alias("total"))
+        .where(F.col("total").isNotNull())
         .orderBy(F.col("total").desc(), F.col("legal_name").asc())
         .limit(k)
     )

@@ -7,10 +7,10 @@ operator; the search join evaluates each distinct search text against it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import like_contains
+from ledgerlens.functions.text import fold_accents, like_contains
 from ledgerlens.operators.star import OPERATOR_COLUMNS, with_operator_attributes
 
 LIST_ROUTE = "/api/operadoras"
@@ -112,35 +112,30 @@ def _list_requests(calls: DataFrame) -> DataFrame:
     )
 
 
-# Largest side, in rows, that the name search broadcasts to every task.
-MAX_BROADCAST_ROWS = 500_000
+def _letter_groups(name: Column) -> Column:
+    """All runs of one to three characters of a folded name, and the empty text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
+    groups = F.transform(starts, lambda i: F.array(F.lit(""), *(F.substr(name, i, F.lit(n)) for n in (1, 2, 3))))
+    return F.array_distinct(F.flatten(groups))
 
 
-def _bounded(df: DataFrame, max_rows: int) -> bool:
-    """Whether `df` has at most `max_rows` rows, counting no further than max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _search_group(term: Column) -> Column:
+    """The first three characters of a search's longest literal part; empty if it has only wildcards."""
+    parts = F.transform(F.split(fold_accents(term), "[%_]"), lambda p: F.struct(F.length(p).alias("n"), p.alias("part")))
+    return F.substring(F.array_max(parts).getField("part"), 1, 3)
 
 
-def search_matches(searches: DataFrame, operators: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def search_matches(searches: DataFrame, operators: DataFrame) -> DataFrame:
     """(search, operator_id, rn): each distinct search text with its matches ranked by operator number.
 
-    A pattern search cannot be an equi-join, so one side is broadcast and
-    every pair is tested inside the tasks of the other side. The operator
-    dimension (one row per operator, a number set by the regulator's
-    register) is materialised once and broadcast when its row count is
-    within `max_broadcast_rows`; otherwise the distinct search texts are,
-    if they are within the bound. Two unbounded sides are refused rather
-    than paired.
+    A name that matches a search holds the search's literal text, so both
+    meet on a group of up to three of its letters and only those pairs are
+    tested. Neither side needs to be small.
     """
-    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name").checkpoint()
-    condition = like_contains(F.col("legal_name"), F.col("search"))
-    if _bounded(named, max_broadcast_rows):
-        pairs = searches.join(F.broadcast(named), condition)
-    else:
-        texts = searches.checkpoint()
-        if not _bounded(texts, max_broadcast_rows):
-            raise ValueError("name search: neither operators nor search texts fit the broadcast bound")
-        pairs = named.join(F.broadcast(texts), condition)
+    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name")
+    indexed = named.withColumn("letters", F.explode(_letter_groups(fold_accents(F.col("legal_name")))))
+    asked = searches.withColumn("letters", _search_group(F.col("search")))
+    pairs = asked.join(indexed, "letters").where(like_contains(F.col("legal_name"), F.col("search")))
     by_search = Window.partitionBy("search").orderBy("operator_id")
     return pairs.select("search", "operator_id", F.row_number().over(by_search).alias("rn"))
 

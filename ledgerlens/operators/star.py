@@ -115,7 +115,12 @@ def expense_id(member_id, line_no):
 
 
 def build_expenses(consolidated: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """The expense fact: consolidated lines with an operator, a stable id and the load time."""
+    """The expense fact: consolidated lines with an operator, a stable id and the load time.
+
+    A load time without a zone is UTC, wherever the driver runs.
+    """
+    if loaded_at is not None and loaded_at.tzinfo is None:
+        loaded_at = loaded_at.replace(tzinfo=dt.timezone.utc)
     load_time = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.current_timestamp()
     return consolidated.where(F.col("operator_id").isNotNull()).select(
         expense_id(F.col("member_id"), F.col("line_no")).alias("expense_id"),

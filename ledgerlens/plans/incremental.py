@@ -6,8 +6,9 @@ Each batch does work in proportion to what it brings:
    and kept in `member_rows/` (partitioned by batch and period);
 2. every period touched by the batch is rebuilt from the stored rows of
    the current version of each member published so far (a later version,
-   even a rejected one, withdraws the earlier version's rows) and replaces
-   that period's partition of the expense table as a whole;
+   even a rejected one, withdraws the earlier version's rows), written under
+   the batch, and noted in `rebuilt/`. The newest batch that rebuilt a period
+   holds all of it, so a period that lost its last line is empty;
 3. operators with expenses that are not yet in the dimension are appended
    to it, dimension before facts.
 
@@ -44,13 +45,22 @@ def _period_filter(periods: list[tuple[int, int]]):
     return test
 
 
+def current_expenses(spark: SparkSession, expenses: str, rebuilt: str) -> DataFrame | None:
+    """The rows of the newest batch that rebuilt each period; None before the first batch with lines."""
+    stored, periods = read_or_none(spark, expenses), read_or_none(spark, rebuilt)
+    if stored is None or periods is None:
+        return None
+    newest = periods.groupBy("year", "quarter").agg(F.max(F.col("batch").cast("string")).alias("newest"))
+    return stored.join(newest, ["year", "quarter"]).where(F.col("batch").cast("string") == F.col("newest")).drop("batch", "newest")
+
+
 def run_load_star_incremental(spark: SparkSession, data_dir: str, out_dir: str,
                               loaded_at: dt.datetime | None = None) -> DataFrame:
     """Apply every monthly batch not yet logged under `out_dir`; return the final expense table."""
     t = Tables(spark, data_dir)
     log = StageLog(spark, out_dir)
     applied = log.done()
-    paths = {name: f"{out_dir}/{name}" for name in ("registry", "member_rows", "operators", "expenses")}
+    paths = {name: f"{out_dir}/{name}" for name in ("registry", "member_rows", "operators", "expenses", "rebuilt")}
     if "registry" not in applied:
         log.record("registry", write_table(registry.prepare_registry(t.registry_files, t.registry_rows),
                                            paths["registry"]))
@@ -82,9 +92,11 @@ def run_load_star_incremental(spark: SparkSession, data_dir: str, out_dir: str,
         if existing is not None:
             ids = ids.join(existing.select("operator_id"), "operator_id", "left_anti")
         star.operators_from_ids(ids, prepared).write.mode("append").parquet(paths["operators"])
-        write_table(facts, paths["expenses"], ("year", "quarter"), dynamic=True)
+        write_table(facts.withColumn("batch", F.lit(key)), paths["expenses"], ("batch", "year", "quarter"), dynamic=True)
+        rebuilt = spark.createDataFrame([(key, *period) for period in touched], "batch string, year int, quarter int")
+        write_table(rebuilt, paths["rebuilt"], ("batch",), dynamic=True)
         log.record(key, 0)
-    final = read_or_none(spark, paths["expenses"])
+    final = current_expenses(spark, paths["expenses"], paths["rebuilt"])
     if final is None:
         return spark.createDataFrame([], "member_id bigint, line_no int, operator_id int, period_label string, "
                                          "year int, quarter int, amount decimal(18,2)")

@@ -75,4 +75,4 @@ def star_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_time() -> dt.datetime:
     """The load time stamped on a batch of facts: now, to the second, in UTC."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)

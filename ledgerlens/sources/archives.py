@@ -32,6 +32,9 @@ BATCH_ROWS = 8192
 # Executors receive this module's code with the task, so it need not be installed there.
 register_pickle_by_value(sys.modules[__name__])
 
+# What a damaged, encrypted or unusually compressed member raises when it is opened or read.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError)
+
 _FIELDS = [c.lower() for c in CANONICAL]
 ARCHIVE_SCHEMA = (
     "archive_path string, member_name string, line_no int, "
@@ -69,7 +72,7 @@ def _member_is_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
             while stream.read(1 << 20):
                 pass
         return True
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError):
+    except UNREADABLE:
         return False
 
 
@@ -79,6 +82,7 @@ def _delimited_rows(archive_path: str, member_name: str, stream):
     None stands for each canonical column the header lacks; lines longer
     than the header are skipped, shorter ones are padded.
     """
+    csv.field_size_limit(2**31 - 1)  # a stray quote can join many lines into one field
     reader = csv.reader(io.TextIOWrapper(stream, encoding=ENCODING, newline=""), delimiter=";", quotechar='"')
     header = next(reader, None)
     if header is None:
@@ -124,8 +128,11 @@ def _explode(batches):
                 if not _member_is_intact(archive, info):
                     yield from out.add((archive_path, info.filename, None, *([None] * len(_FIELDS)), "corrupt member"))
                     continue
-                for row in _member_rows(archive_path, archive, info):
-                    yield from out.add(row)
+                try:
+                    for row in _member_rows(archive_path, archive, info):
+                        yield from out.add(row)
+                except csv.Error:
+                    yield from out.add((archive_path, info.filename, None, *([None] * len(_FIELDS)), "unreadable text"))
     if out.rows:
         yield out.flush()
 
@@ -138,7 +145,7 @@ def scan_ledger_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
+        .option("pathGlobFilter", "*.[zZ][iI][pP]")
         .option("recursiveFileLookup", "true")
         .load(path)
         .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("archive_path"), "content")

@@ -48,12 +48,17 @@ def write_delimited(df: DataFrame, path: str, headers: tuple[str, ...] | None =
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read ';' text written by `write_delimited` (or a source file) with a declared schema."""
+    """Read ';' text written by `write_delimited` (or a source file) with a declared schema.
+
+    A field without any text is null and a quoted empty one is empty text.
+    The null marker is a character no file holds, so the two stay apart.
+    """
     return (
         spark.read.options(**_COMMON)
         .option("header", "true")
         .option("multiLine", "true")
         .option("emptyValue", "")
+        .option("nullValue", "\u0000")
         .schema(schema)
         .csv(path)
     )

@@ -76,19 +76,3 @@ def test_period_caption_and_json_record(spark):
     row = df.select(period_caption(F.col("label"), F.col("year")), json_record("label", "state")).first()
     assert row[0] == "4T2024.zip/2024"
     assert row[1] == '{"label":"4T2024.zip","state":null}'
-
-
-def test_name_search_broadcast_bound(spark):
-    import pytest
-
-    from ledgerlens.operators.search import search_matches
-
-    # Made-up operators and search texts.
-    operators = spark.createDataFrame([(1, "Alfa Saúde"), (2, "Beta Vida"), (3, "Gama Saude")],
-                                      "operator_id int, legal_name string")
-    one_search = spark.createDataFrame([("saude",)], "search string")
-    got = sorted(tuple(r) for r in search_matches(one_search, operators, max_broadcast_rows=1).collect())
-    assert got == [("saude", 1, 1), ("saude", 3, 2)]
-    two_searches = spark.createDataFrame([("saude",), ("vida",)], "search string")
-    with pytest.raises(ValueError):
-        search_matches(two_searches, operators, max_broadcast_rows=1).collect()
