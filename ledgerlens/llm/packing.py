@@ -38,7 +38,7 @@ class _TokenIds(dict):
     two separate words of the vocabulary and are looked up as such.
     """
 
-    def __init__(self, definition: str, most: int = 600_000):
+    def __init__(self, definition: str, most: int = 900_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
