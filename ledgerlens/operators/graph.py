@@ -4,7 +4,9 @@ Every round points each node's larger neighbours at the smallest node near
 it, first across all neighbours and then across the smaller ones only.
 Distances to a component's smallest node shrink by a constant factor per
 round, so the number of rounds follows the logarithm of the longest chain.
-Rounds run until nothing changes; there is no limit on their number.
+Rounds run until nothing changes; there is no limit on their number. The
+number of tasks follows the number of links left, so that the many small
+steps of a sparse graph do not each leave a file per session partition.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every node named in `links` with the smallest node of its component.
@@ -31,25 +35,27 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if tuple(state) == before:
             break
         before = tuple(state)
-        edges = _small_star(_large_star(edges)).checkpoint()
+        tasks = state[0] // LINKS_PER_TASK + 1
+        edges = _small_star(_large_star(edges.coalesce(tasks), tasks), tasks).checkpoint()
     roots = edges.select(F.col("v").alias("u"), "v")
     return (
         edges.union(roots).union(alone).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Point every larger neighbour of a node at the smallest node among it and its neighbours."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    pointed = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return pointed.coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Point a node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
     moved = edges.join(smallest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return moved.union(smallest.select("u", F.col("m").alias("v"))).distinct()
+    return moved.union(smallest.select("u", F.col("m").alias("v"))).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
