@@ -5,15 +5,14 @@ the hash space both the smallest and the largest shingle are kept, so one
 evaluation yields two values of the signature. Signature values are grouped
 into bands; documents that share a band are compared on their full sets.
 
-Equal sets are one document from the start. Members of a band are first
-compared with leaders only: each document with the smallest of its bands'
-leaders, then, in further turns, with other leaders of components it has not
-joined. That settles groups of thousands of near copies in a few comparisons
-each. What is
-then left in a band are pairs between different components. Small bands name those pairs
-directly. Large ones, as a passage quoted by many documents makes, would name
-too many: their documents are paired by their rarest shingles instead, of
-which documents this similar must share one. No link is lost on the way.
+Equal sets are one document from the start. Each document is first compared
+with one leader only, the smallest document of its bands. That settles most
+of a group of thousands of near copies in one comparison each. What is then
+left in a band are pairs between different components. Small bands name
+those pairs directly. Large ones, as a passage quoted by many documents
+makes, would name too many: their documents are paired by their rarest
+shingles instead, of which documents this similar must share one early on.
+No link is lost on the way.
 """
 
 from __future__ import annotations
@@ -31,9 +30,7 @@ from ledgerlens.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 40, 6
-LEADER_TURNS = 3
-SMALL_BAND = 16  # members up to which a band or a component names its pairs itself
-BLOCK = 1000  # documents compared with as many others in one task
+SMALL_BAND = 16  # members up to which a band names its pairs itself
 _ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
 
 
@@ -121,60 +118,29 @@ def _alike(percent: int):
 
 
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, key) for the rarest shingles of each set: so many that two sets that are similar enough share one."""
+    """(id, key, place) for the rarest shingles of each set: so many that two sets that are similar enough share one.
+
+    `place` counts a set's shingles from the rarest (1) on, in one order for all sets.
+    """
     each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
     holders = each.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(1)), "key"))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return each.join(holders, "key", "left").withColumn("place", place).where((F.col("place") <= needed) & F.col("holders").isNotNull()).select("id", "key")
+    return each.join(holders, "key", "left").withColumn("place", place).where((F.col("place") <= needed) & F.col("holders").isNotNull()).select("id", "key", "place")
 
 
 def _pairs_between(keyed: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of documents of similar size in different components that share a key (columns id, n_shingles, component, key)."""
-    a, b = (keyed.select("key", F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("component").alias(f"of_{x}")) for x in "ab")
-    similar_size = F.lit(100) * F.least("n_a", "n_b") >= F.lit(percent) * F.greatest("n_a", "n_b")
-    return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & similar_size).select("a", "b").distinct()
-
+    """(a, b) of documents in different components that share a key (columns id, n_shingles, component, key, place).
 
-def _links_to_large(keyed: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between members of large components and all documents of components that share a key with them.
-
-    The members stay together in blocks of bounded size, and the other
-    documents come to them in groups of bounded size, so a set travels once
-    per block and not once per pair. `sizes` holds the large components and
-    their numbers of members.
+    The rarest shingle that two sets share bounds what they can share: no more
+    than what is left of either from there on. Similar pairs meet that bound
+    at least there, so other meetings need not be named.
     """
-    found = keyed.select("key", "component").distinct()
-    hosts = found.join(sizes, "component").select("key", F.col("component").alias("host"), "members")
-    large = sizes.select(F.col("component").alias("component"), F.lit(True).alias("large"))
-    visits = (
-        hosts.join(found, "key").select("host", "members", "component").where("host <> component").distinct()
-        .join(large, "component", "left").where("large is null or component < host")
-    )
-    guests = keyed.select("id", "component").distinct().join(visits, "component").select("host", "members", "id")
-    groups = guests.groupBy("host").agg(F.max("members").alias("members"), F.count(F.lit(1)).alias("guests")).select(
-        "host", F.floor(F.col("members") / BLOCK).alias("last_block"), F.floor(F.col("guests") / BLOCK).alias("last_group"))
-    block, group = F.pmod(F.xxhash64("id"), F.col("last_block") + 1), F.pmod(F.xxhash64("id"), F.col("last_group") + 1)
-    at_home = keyed.select(F.col("component").alias("host"), "id").distinct().join(groups, "host").select(
-        "host", "id", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), "last_group")).alias("group"))
-    visiting = guests.drop("members").join(groups, "host").select(
-        F.col("host").alias("visited"), F.col("id").alias("guest"),
-        F.explode(F.sequence(F.lit(0).cast("long"), "last_block")).alias("in_block"), group.alias("in_group"))
-    brought = sets.select(F.col("id").alias("guest"), F.col("shingles").alias("brought"))
-
-    def compare(members: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        links = []
-        if len(members) and len(others):
-            ids, lengths = members["id"].to_numpy(), members["shingles"].map(len).to_numpy()
-            together, starts = np.concatenate(members["shingles"].to_list()), np.concatenate([[0], np.cumsum(lengths)[:-1]])
-            for other, own in zip(others["guest"], others["brought"]):
-                places = np.minimum(np.searchsorted(own, together), len(own) - 1)
-                shared = np.add.reduceat((own[places] == together).astype(np.int64), starts)
-                links += [(int(i), int(other)) for i in ids[100 * shared >= percent * (lengths + len(own) - shared)]]
-        return pd.DataFrame(links, columns=["a", "b"])
-
-    members = at_home.join(sets, "id").groupBy("host", "block", "group")
-    return members.cogroup(visiting.join(brought, "guest").groupBy("visited", "in_block", "in_group")).applyInPandas(compare, "a bigint, b bigint")
+    a, b = (
+        keyed.select("key", F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("component").alias(f"of_{x}"), (F.col("n_shingles") - F.col("place") + 1).alias(f"left_{x}"))
+        for x in "ab")
+    can_share = F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & can_share).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -184,16 +150,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_alike(percent)("left", "right")).select("a", "b")
 
 
-def _with_leaders(grouped: DataFrame, turn: int) -> DataFrame:
-    """Rows of bands that still hold several components, with the band's size and this turn's leader.
+def _relabelled(keyed: DataFrame, links: DataFrame) -> DataFrame:
+    """`keyed` with the components that `links` make."""
+    found = connected_components(links, "a", "b").withColumnRenamed("component", "joined")
+    joined = keyed.join(found, F.col("id") == F.col("node"), "left")
+    return joined.withColumn("component", F.coalesce("joined", "id")).drop("node", "joined")
 
-    The first leader is the smallest id, later ones are drawn by hash.
-    """
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    bands = grouped.groupBy("key").agg(
-        F.min(F.struct(order.alias("order"), "id", "component")).alias("leader"), F.count(F.lit(1)).alias("size"),
-        F.min("component").alias("low"), F.max("component").alias("high"))
-    return grouped.join(bands.where("low < high").drop("low", "high"), "key")
+
+def _several_components(keyed: DataFrame) -> DataFrame:
+    """Rows of keys that several components share, with the key's smallest id (`leader`) and number of rows (`size`)."""
+    keys = keyed.groupBy("key").agg(
+        F.min("id").alias("leader"), F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return keyed.join(keys.where("low < high").drop("low", "high"), "key")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -209,27 +177,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     first = signed.join(same, "content").where("doc_id = id").dropDuplicates(["content"])
     banded = first.select("id", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
         F.xxhash64("band", "value").alias("key"), "id", "n_shingles", F.col("id").alias("component"))
-    unsettled = settled(_with_leaders(banded, 0))
+    unsettled = settled(_several_components(banded))
     texts = docs.select("doc_id", "text").join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     sets = settled(texts.select(F.col("doc_id").alias("id"), _shingles_of(F.col("text")).alias("shingles")))
 
-    links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for turn in range(1, LEADER_TURNS + 1):
-        met = unsettled.where("component <> leader.component").select("id", F.col("leader.id").alias("leader"))
-        met = met.groupBy("id").agg(F.min("leader").alias("leader")) if turn == 1 else met.distinct()
-        stars = met.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
-        links = settled(links.union(_confirmed(stars, sets, percent)))
-        grouped = unsettled.drop("component").join(connected_components(links, "a", "b"), F.col("id") == F.col("node"), "left").select(
-            "key", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
-        unsettled = settled(_with_leaders(grouped, turn))
+    met = unsettled.where("component <> leader").groupBy("id").agg(F.min("leader").alias("leader"))
+    links = settled(_confirmed(met.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets, percent))
+    unsettled = settled(_several_components(_relabelled(unsettled.drop("leader", "size"), links)))
 
     crowded = unsettled.where(F.col("size") > SMALL_BAND).select("id", "n_shingles", "component").distinct()
     by_shingle = _rarest_shingles(sets.join(crowded.select("id"), "id", "left_semi"), percent).join(crowded, "id")
-    columns = ["id", "n_shingles", "component", "key"]
-    keyed = settled(unsettled.where(F.col("size") <= SMALL_BAND).select(*columns).union(by_shingle.select(*columns)))
-    sizes = keyed.groupBy("component").agg(F.count_distinct("id").alias("members")).where(F.col("members") > SMALL_BAND)
-    between_small = _pairs_between(keyed.join(sizes, "component", "left_anti"), percent)
-    links = settled(links.union(_confirmed(between_small, sets, percent)).union(_links_to_large(keyed, sizes, sets, percent)))
+    by_band = unsettled.where(F.col("size") <= SMALL_BAND).drop("leader", "size").withColumn("place", F.lit(1))
+    keyed = settled(by_band.unionByName(by_shingle))
+    links = settled(links.union(_confirmed(_pairs_between(keyed, percent), sets, percent)))
 
     groups = connected_components(links, "a", "b")
     component = same.join(groups, F.col("id") == F.col("node"), "left").select(F.col("content").alias("of"), F.coalesce("component", "id").alias("component"))
