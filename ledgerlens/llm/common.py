@@ -30,17 +30,19 @@ def ascii_lower(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
-def rank_within(df: DataFrame, group: list[str], slices: Column, order: list[str | Column]) -> DataFrame:
+def rank_within(df: DataFrame, group: list[str], slices: Column, order: list[str | Column], counted: DataFrame | None = None) -> DataFrame:
     """Number the rows of each group from 0 (column `rank`) without gathering a group in one task.
 
     Every group is dealt into `slices` slices by a hash of `order`; rows are
     numbered inside their slice and the sizes of earlier slices are added.
     The numbering is gapless and the same on every run; within a slice it
-    follows `order`. Groups match by value, null included.
+    follows `order`. Groups match by value, null included. Sizes are taken
+    from `counted`, if given: the same rows in a table that is cheaper to read.
     """
     keys = [*group, "slice"]
-    dealt = df.withColumn("slice", F.pmod(F.xxhash64(*order), F.greatest(slices, F.lit(1)).cast("long")))
-    sizes = dealt.groupBy(*keys).agg(F.count(F.lit(1)).alias("slice_rows"))
+    slice_of = F.pmod(F.xxhash64(*order), F.greatest(slices, F.lit(1)).cast("long"))
+    dealt = df.withColumn("slice", slice_of)
+    sizes = (dealt if counted is None else counted.withColumn("slice", slice_of)).groupBy(*keys).agg(F.count(F.lit(1)).alias("slice_rows"))
     earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
         *(F.col(k).alias(f"start_{k}") for k in keys), F.coalesce(F.sum("slice_rows").over(earlier), F.lit(0)).alias("slice_start")

@@ -139,16 +139,19 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return runs
 
 
-def pack(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
+def pack(pieces: DataFrame, sequence_length: int = 2048, lengths_of: DataFrame | None = None) -> DataFrame:
     """Give every piece its place: `pieces` plus sequence_id and offset.
 
     `pieces` needs doc_id, piece and length (1 to `sequence_length`); all its
     columns stay, except that its own sequence_id and offset are replaced.
-    Places in a sequence are gapless from 0. The table is read twice: pass a
-    written one. Repeated rows are packed once each.
+    Places in a sequence are gapless from 0. Repeated rows are packed once each.
+    The plan needs only doc_id, piece and length; it reads them twice from
+    `lengths_of`, a written table of the same pieces, or else from `pieces`
+    itself, which should be a written one then.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    planned = pieces if lengths_of is None else lengths_of
+    counts = {row["length"]: row["count"] for row in planned.groupBy("length").count().collect()}
     runs = sorted(plan_best_fit(counts, sequence_length))
     lengths, ranks, copies, firsts, offsets = (np.array(x, dtype=np.int64) for x in zip(*runs)) if runs else [np.zeros(0, np.int64)] * 5
     begins = {length: int(np.searchsorted(lengths, length)) for length in counts}
@@ -169,5 +172,5 @@ def pack(pieces: DataFrame, sequence_length: int = 2048) -> DataFrame:
     if counts:
         known = F.create_map(*(F.lit(x) for item in counts.items() for x in (item[0], item[1] // ROWS_PER_SLICE + 1)))
         slices = F.element_at(known, F.col("length"))
-    ranked = rank_within(pieces, ["length"], slices, ["doc_id", "piece"])
+    ranked = rank_within(pieces, ["length"], slices, ["doc_id", "piece"], planned)
     return ranked.withColumn("slot", place("length", "rank")).select(*pieces.columns, "slot.*")

@@ -39,6 +39,13 @@ def test_sequences_are_gapless_and_few(request, name):
     assert len(sequences) <= total / 64 * 1.05 + 1
 
 
+def test_written_lengths_give_the_same_sequences(docs):
+    pieces = packing.token_pieces(docs, sequence_length=64)
+    lengths = pieces.select("doc_id", "piece", "length")
+    whole, planned = ({(r.doc_id, r.piece): (r.sequence_id, r.offset) for r in packing.pack(pieces, 64, x).collect()} for x in (None, lengths))
+    assert whole == planned and len(whole) == pieces.count()
+
+
 def test_plan_equals_best_fit_over_single_pieces():
     rand = np.random.default_rng(2)
     for capacity in (10, 37, 100):
