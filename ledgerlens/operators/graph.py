@@ -36,7 +36,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             break
         before = tuple(state)
         tasks = state[0] // LINKS_PER_TASK + 1
-        edges = _small_star(_large_star(edges.coalesce(tasks), tasks), tasks).checkpoint()
+        pointed = _large_star(edges.coalesce(tasks), tasks).checkpoint()  # read several times by the next step
+        edges = _small_star(pointed, tasks).checkpoint()
     roots = edges.select(F.col("v").alias("u"), "v")
     return (
         edges.union(roots).union(alone).groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
