@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import format_br
+from ledgerlens.functions.periods import period_caption
 
 TOTAL = "decimal(28,2)"
 REPORT_COLUMNS = ("legal_name", "state", "cnpj", "total", "quarterly_mean", "quarterly_stddev")
@@ -63,3 +64,19 @@ def operator_quarter_totals(enriched: DataFrame) -> DataFrame:
         F.sum("amount").cast(TOTAL).alias("total"),
         F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), F.lit(0)).cast(TOTAL).alias("negative_total"),
     )
+
+
+def fact_sheet_histories(expenses: DataFrame) -> DataFrame:
+    """Per operator its total and its captioned history, newest period first, as text for people.
+
+    Returns (operator_id, total_text, history); history holds one (caption,
+    amount_text) per period with expense lines. Unreadable amounts count as 0.
+    """
+    def money(amount: Column) -> Column:
+        return F.concat(F.lit("R$ "), format_br(amount))
+
+    periods = expenses.groupBy("operator_id", "year", "quarter", "period_label").agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    newest_first = F.array_sort(F.collect_list(F.struct((-F.col("year")).alias("y"), (-F.col("quarter")).alias("q"), "period_label", "year", "amount")))
+    entry = lambda p: F.struct(period_caption(p.period_label, p.year).alias("caption"), money(p.amount).alias("amount_text"))
+    return periods.groupBy("operator_id").agg(
+        money(F.sum("amount")).alias("total_text"), F.transform(newest_first, entry).alias("history"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.registry import apply_registry_snapshot
-from ledgerlens.plans import ledger, registry
+from ledgerlens.plans import exports, ledger, registry, star
 from ledgerlens.session import fresh_dir
 
 
@@ -49,3 +51,21 @@ def test_consolidation_job_reports_its_counts(spark, data_root):
                        "zero_lines_removed": zeros}
     assert spark.read.parquet(f"{out}/consolidated").count() == full.count() - zeros
     assert spark.read.parquet(f"{out}/rejects").count() == ledger.ingest_rejects(spark, data_dir).count()
+
+
+def test_fact_sheets_hold_every_operator_and_period(spark, data_root):
+    odd = f"{data_root}/odd"
+    sums = defaultdict(lambda: defaultdict(Decimal))
+    for r in star.build_expenses(spark, odd).collect():
+        sums[r.operator_id][(-r.year, -r.quarter, r.period_label)] += r.amount or 0
+
+    def money(amount):
+        return "R$ " + f"{amount:,.2f}".translate(str.maketrans(",.", ".,"))
+
+    expected = []
+    for r in star.build_operators(spark, odd).collect():
+        periods = sums[r.operator_id]
+        history = [(f"{label}/{-year}", money(periods[year, quarter, label])) for year, quarter, label in sorted(periods)]
+        expected.append((*r, money(sum(periods.values())), history))
+    got = [(*r[:-1], [tuple(entry) for entry in r.history]) for r in exports.operator_fact_sheets(spark, odd).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr) and got
