@@ -192,6 +192,30 @@ def registry_latest_known(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def attributes_as_of_quarter(totals: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to rows of (operator_id, year, quarter) the attributes that the registry gave at that time.
+
+    Taken is the latest snapshot that lists the operator and was published
+    before the next quarter began, else the earliest later one; of files
+    published together, the one with the larger file_id.
+    An operator that no snapshot lists keeps its rows, with nulls.
+    """
+    snaps = keyed_snapshots(files)
+    listed = reduce_snapshot(rows.join(snaps.select("file_id"), "file_id", "left_semi")).join(snaps, "file_id")
+    version = F.struct("published_at", "file_id", *VERSION_COLUMNS)
+    versions = listed.groupBy("operator_id").agg(F.collect_list(version).alias("versions"))  # one per snapshot at most
+    next_quarter = F.make_date(F.col("year") + F.floor(F.col("quarter") / 4).cast("int"), F.col("quarter") % 4 * 3 + 1, F.lit(1))
+
+    def preference(v):
+        known = F.coalesce(v.published_at < F.col("next_quarter").cast("timestamp"), F.lit(False))
+        at = F.unix_micros(v.published_at.cast("timestamp"))
+        return F.struct(known.alias("known"), F.when(known, at).otherwise(-at).alias("nearest"), v.file_id.alias("file_id"), v.alias("v"))
+
+    dated = totals.join(versions, "operator_id", "left").withColumn("next_quarter", next_quarter)
+    chosen = dated.withColumn("chosen", F.array_max(F.transform("versions", preference)))
+    return chosen.select(*totals.columns, *(F.col(f"chosen.v.{c}").alias(c) for c in ("file_id", *VERSION_COLUMNS)))
+
+
 def _version_changed(prefix_a: str, prefix_b: str):
     test = F.lit(False)
     for c in VERSION_COLUMNS:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import approx, expenses
+from ledgerlens.operators import approx, expenses, registry
 from ledgerlens.plans.model import LedgerModel
 
 
@@ -49,6 +50,14 @@ def state_totals_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return expenses.state_totals(m.expenses, m.operator_attributes)
 
 
+def expenses_as_of_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses per operator and quarter with the registry attributes valid at that time."""
+    model = LedgerModel(spark, data_dir)
+    totals = expenses.operator_period_totals(model.expenses).select(
+        "operator_id", "year", "quarter", F.coalesce("total", F.lit(0)).cast("decimal(28,2)").alias("total"))
+    return registry.attributes_as_of_quarter(totals, model.tables.registry_files, model.tables.registry_rows)
+
+
 def expenses_by_modality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, operator counts and mean per operator for every modality."""
     m = LedgerModel(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
@@ -9,6 +10,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import duckdb
 import pytest
 
+from ledgerlens.operators.registry import attributes_as_of_quarter
 from ledgerlens.operators.star import OPERATOR_COLUMNS, build_operators
 from ledgerlens.plans import analytics, registry, star
 from ledgerlens.plans.model import LedgerModel
@@ -207,3 +209,18 @@ def test_registry_attributes_equal_the_dimension(spark, data_root, folder):
     attached = sorted(map(tuple, m.operator_attributes.attach(ids, OPERATOR_COLUMNS[1:]).collect()))
     assert attached == sorted(map(tuple, m.operators.collect()))
     assert attached == sorted(map(tuple, build_operators(m.enriched).collect()))
+
+
+def test_expenses_take_the_attributes_of_their_time(spark):
+    # Made-up snapshots: operator 1 is renamed, 2 appears late, 3 is never listed; the file without a key does not count.
+    files = spark.createDataFrame(
+        [(1, dt.datetime(2023, 5, 1), ["REGISTRO_ANS"]), (2, dt.datetime(2024, 1, 1), ["REGISTRO_ANS"]), (3, dt.datetime(2024, 1, 1), ["REGISTRO_ANS"]), (4, dt.datetime(2023, 6, 1), ["X"])],
+        "file_id bigint, published_at timestamp, header array<string>")
+    rows = spark.createDataFrame(
+        [(1, 1, "1", "old"), (2, 1, "1", "new"), (3, 1, "1", "newest"), (3, 2, "2", "late"), (2, 2, "2", "first"), (4, 1, "3", "no key")],
+        "file_id bigint, line_no int, reg_key string, razao_social string").selectExpr("*", "null cnpj", "null modalidade", "'SP' uf")
+    totals = spark.createDataFrame([(1, 2022, 4), (1, 2023, 4), (1, 2024, 1), (2, 2023, 1), (3, 2024, 1)], "operator_id int, year int, quarter int")
+    got = {tuple(r)[:3]: (r.file_id, r.legal_name) for r in attributes_as_of_quarter(totals, files, rows).collect()}
+    assert got == {
+        (1, 2022, 4): (1, "old"), (1, 2023, 4): (1, "old"), (1, 2024, 1): (3, "newest"),
+        (2, 2023, 1): (3, "late"), (3, 2024, 1): (None, None)}
