@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 MOST_BYTES = 24  # longer words are read in pieces of this many bytes
-_find_words = re.compile(r"[^\W\d_]+").findall
+TEXTS_AT_ONCE = 256  # texts whose words a worker holds together
+MOST_WORDS = 400_000  # labelled words that a worker remembers before it starts anew
+_words = re.compile(r"[^\W\d_]+")
 
 
 @dataclass
@@ -92,7 +95,7 @@ class ByteNetwork:
     def label_words(self, words: list[str]) -> np.ndarray:
         """Summed log-probabilities of the byte positions of each word, per language, and the number of positions."""
         pieces = [(i, b[j : j + MOST_BYTES]) for i, b in enumerate(w.encode("utf-8", "replace") for w in words) for j in range(0, len(b), MOST_BYTES)]
-        out = np.zeros((len(words), len(self.languages) + 1))
+        out = np.zeros((len(words), len(self.languages) + 1), np.float32)
         pieces.sort(key=lambda p: len(p[1]))
         for at in range(0, len(pieces), 2048):
             part = pieces[at : at + 2048]
@@ -116,7 +119,7 @@ def train(sample: list[tuple[str, str]], hidden: int = 8, batch: int = 256, pass
     languages = sorted({language for language, _ in sample})
     model, random = ByteNetwork.fresh(languages, hidden, seed), np.random.default_rng(seed)
     words = sorted(
-        ((w.encode()[:MOST_BYTES], languages.index(language)) for language, text in sample for w in _find_words(text.lower())),
+        ((w.encode()[:MOST_BYTES], languages.index(language)) for language, text in sample for w in _words.findall(text.lower())),
         key=lambda x: len(x[0]),
     )
     batches = [words[i : i + batch] for i in range(0, len(words), batch)]
@@ -161,20 +164,28 @@ def predict_language(text: Column, model: ByteNetwork) -> Column:
 
     @F.pandas_udf("struct<lang_pred: string, score: double, n_labelled: bigint>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        network, known, table = ByteNetwork(languages, weights), {}, np.zeros((0, len(languages) + 1))
+        network, known, table = ByteNetwork(languages, weights), {}, np.zeros((0, len(languages) + 1), np.float32)
         for texts in batches:
-            if len(known) > 400_000:
-                known, table = {}, table[:0]
-            used = [[known.setdefault(w, len(known)) for w in _find_words((t or "").lower())] if languages else [] for t in texts]
-            if len(known) > len(table):
-                table = np.concatenate([table, network.label_words(list(known)[len(table) :])])
-            yield pd.DataFrame([_pool(table[u].sum(axis=0), languages) if u else (UNKNOWN, 0.0, 0) for u in used],
-                               columns=["lang_pred", "score", "n_labelled"])
+            rows = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                if len(known) > MOST_WORDS:
+                    known, table = {}, table[:0]
+                used = [_numbered(t, known) if languages else () for t in texts[at : at + TEXTS_AT_ONCE]]
+                if len(known) > len(table):
+                    table = np.concatenate([table, network.label_words(list(islice(known, len(table), None)))])
+                rows += [_pool(table, u, languages) if len(u) else (UNKNOWN, 0.0, 0) for u in used]
+            yield pd.DataFrame(rows, columns=["lang_pred", "score", "n_labelled"])
 
     return predict(text)
 
 
-def _pool(sums: np.ndarray, languages: list[str]) -> tuple[str, float, int]:
+def _numbered(text: str | None, known: dict[str, int]) -> np.ndarray:
+    """The numbers of a text's words in `known`, which takes up new words."""
+    return np.fromiter((known.setdefault(m[0], len(known)) for m in _words.finditer((text or "").lower())), np.int32)
+
+
+def _pool(table: np.ndarray, used: np.ndarray, languages: list[str]) -> tuple[str, float, int]:
+    sums = sum(table[used[at : at + 65_536]].sum(axis=0, dtype=np.float64) for at in range(0, len(used), 65_536))
     scores = sums[:-1] - sums[:-1].max()
     best = int(scores.argmax())
     return languages[best], float(1 / np.exp(scores).sum()), int(sums[-1])
