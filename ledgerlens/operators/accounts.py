@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.amounts import parse_br_amount
 from ledgerlens.functions.keys import leading_int
 from ledgerlens.functions.text import strip_ws
-from ledgerlens.operators.consolidation import consolidate_with_raw, distinct_counted_lines
+from ledgerlens.operators.consolidation import consolidate_with_raw, lines_of_counted_members
 
 TOTAL = "decimal(28,2)"
 GROUP = ("member_id", "operator_id")
@@ -56,15 +56,16 @@ def account_rollup_check(members: DataFrame, lines: DataFrame) -> DataFrame:
     Within (member_id, operator_id), the parent of an account is its longest
     proper prefix that is itself an account of the group.
     """
-    raw = distinct_counted_lines(members, lines, "reg_ans", "cd_conta_contabil", "vl_saldo_final").where(
+    raw = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "vl_saldo_final").where(
         F.col("extra_fields").isNull()
     )
     valued = raw.select(
         "member_id",
+        "line_no",
         leading_int(F.col("reg_ans")).alias("operator_id"),
         strip_ws(F.col("cd_conta_contabil")).alias("account"),
         parse_br_amount(F.col("vl_saldo_final")).alias("amount"),
-    ).where(F.col("operator_id").isNotNull() & F.col("amount").isNotNull())
+    ).where(F.col("operator_id").isNotNull() & F.col("amount").isNotNull()).distinct()
     accounts = valued.groupBy(*GROUP, "account").agg(F.sum("amount").alias("amount"))
     candidates = proper_prefixes(accounts.select(*GROUP, F.col("account").alias("child"), F.col("amount")),
                                  "child")

@@ -13,6 +13,7 @@ from ledgerlens.operators.consolidation import (
     consolidate_with_raw,
     description_matches,
     distinct_counted_lines,
+    lines_of_counted_members,
 )
 
 
@@ -54,9 +55,10 @@ def amount_parse_failures(members: DataFrame, lines: DataFrame) -> DataFrame:
 
 def description_filter_audit(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Group-4 lines per (description, member has the column): whether the filter keeps them."""
-    counted = distinct_counted_lines(members, lines, "cd_conta_contabil", "descricao").where(
+    audited = lines_of_counted_members(members, lines, "cd_conta_contabil", "descricao").where(
         F.col("extra_fields").isNull() & strip_ws(F.col("cd_conta_contabil")).startswith(EXPENSE_ACCOUNT_PREFIX)
     )
+    counted = audited.select("member_id", "line_no", "descricao", "has_description").distinct()
     kept = ~F.col("has_description") | F.coalesce(description_matches(F.col("descricao")), F.lit(False))
     return counted.groupBy("descricao", F.col("has_description").alias("has_column")).agg(
         F.first(kept).alias("kept"), F.count(F.lit(1)).alias("lines")

@@ -37,3 +37,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_registry_file_filter_reaches_the_scan(spark, data_root):
     plan = physical_plan(registry.prepare_registry(spark, f"{data_root}/sf0.001"))
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(file_id", plan)
+
+
+@pytest.mark.parametrize("job", [ledger.consolidate_expenses, ledger.description_filter_audit], ids=lambda j: j.__name__)
+def test_repeated_lines_are_removed_by_hashing(spark, data_root, job):
+    assert "SortAggregate" not in physical_plan(job(spark, f"{data_root}/sf0.001"))
