@@ -66,24 +66,25 @@ def nearest_neighbours(
     query's own vec_id is no candidate; ties go to the smaller vec_id; a query
     with fewer than k candidates gets all of them. A row repeated in all
     values counts once. Codes and radius are learned from at most
-    `sample_size` vectors, spread by hash; every vector is indexed.
-    Vectors of another length than the first sampled one take no part.
+    `sample_size` vectors, spread by hash over all ids; every vector is
+    indexed. Vectors of another length than the most frequent one take no part.
     Returns query_id, rank (from 1), vec_id, score.
     """
-    spread = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(sample_size)).alias("b")).agg(
-        F.min(F.struct("vec_id", "embedding")).alias("v"), F.count(F.lit(1)).alias("n"))
-    rows = spread.select("v.vec_id", "v.embedding", "n").orderBy("vec_id").collect()
-    if not rows:
+    lengths = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count(F.lit(1)).alias("n"))
+    usual = lengths.orderBy(F.desc("n"), "width").first()
+    if usual is None:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    width = len(rows[0].embedding)
-    sample = np.array([r.embedding for r in rows if len(r.embedding) == width])
+    fits = F.size("embedding") == usual.width
+    one_of_each = F.struct(F.xxhash64("vec_id", F.lit(1)).alias("h"), "vec_id", "embedding")
+    spread = vectors.where(fits).groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(sample_size)).alias("b")).agg(F.min(one_of_each).alias("v"))
+    sample = np.array([r.embedding for r in spread.select("v.vec_id", "v.embedding").orderBy("vec_id").collect()])
     centre, projection = learn_codes(sample, n_bits)
 
     def encode(points: np.ndarray) -> np.ndarray:
         return np.packbits((points - centre) @ projection > 0, axis=1)
 
     radius = learn_radius(sample, encode(sample), k, recall)
-    blocks = sum(r.n for r in rows) // block_size + 1
+    blocks = usual.n // block_size + 1
     groups = queries.count() // query_group + 1
 
     def search(points: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
@@ -91,7 +92,6 @@ def nearest_neighbours(
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         return _search_block(points, asked, encode, radius, k)
 
-    fits = F.size("embedding") == width
     indexed = vectors.where(fits).distinct().withColumns({
         "block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)), "query_group": F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))})
     asked = queries.where(fits).distinct().withColumns({

@@ -48,3 +48,19 @@ def test_few_and_no_vectors(spark):
     few = [(10, [1.0, 0.0], None), (11, [0.0, 1.0], None), (12, [-1.0, -1.0], None)]
     assert [i for i, _ in _search(spark, few)[10]] == [11, 12]
     assert _search(spark, few[:1]) == {}
+
+
+def test_codes_are_learned_from_all_ids(spark):
+    rand = np.random.default_rng(9)
+    tight = np.repeat(rand.normal(size=(10, 16)), 120, axis=0) + rand.normal(scale=1e-4, size=(1200, 16))
+    rows = [(i, v.tolist(), None) for i, v in enumerate(np.vstack([tight, rand.normal(size=(2800, 16))]))]
+    got = _search(spark, rows, sample_size=128)
+    later = range(1200, 4000, 20)
+    hits = sum(len({i for _, i in _exact(rows[1200:], q)} & {i for i, _ in got[q]}) for q in later)
+    assert hits >= 0.9 * 10 * len(later)
+
+
+def test_one_vector_of_odd_length_leaves_the_others_in(spark):
+    rows = [(0, [1.0, 2.0, 3.0], None)] + [(i, [float(i), 1.0], None) for i in range(1, 31)]
+    got = _search(spark, rows)
+    assert set(got) == {10, 20, 30} and [i for i, _ in got[10]][:2] == [9, 11]
