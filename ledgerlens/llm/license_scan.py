@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -21,81 +22,115 @@ _WORD_BYTES = bytes(
     c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else 0x20 for c in range(256)
 )
 
-# License names as people write them (regular expressions over words), and the label each stands for.
-LICENSES = {
-    "apache-2.0": r"apache(?: software)? license(?: version)? 2 0",
-    "apache-1.1": r"apache(?: software)? license(?: version)? 1 1",
-    "apache": r"apache(?: software)? license",
-    "mit": r"mit license",
-    "isc": r"isc license",
-    "bsd-2-clause": r"(?:bsd 2 clause|simplified bsd|2 clause bsd)(?: license)?",
-    "bsd-3-clause": r"(?:bsd 3 clause|new bsd|modified bsd|3 clause bsd)(?: license)?",
-    "bsd": r"bsd(?: style)? license",
-    "agpl": r"(?:gnu )?affero general public license",
-    "lgpl": r"(?:gnu )?(?:lesser|library) general public license",
-    "gpl-3.0": r"(?:gnu )?general public license(?: version| v)? ?3",
-    "gpl-2.0": r"(?:gnu )?general public license(?: version| v)? ?2",
-    "gfdl": r"(?:gnu )?free documentation license",
-    "mpl-2.0": r"mozilla public license(?: version| v)? ?2(?: 0)?",
-    "mpl": r"mozilla public license",
-    "epl": r"eclipse public license",
-    "cddl": r"common development and distribution license",
-    "cpl": r"common public license",
-    "eupl": r"european union public licen[cs]e",
-    "artistic": r"artistic license",
-    "zlib": r"zlib(?: libpng)? license",
-    "boost": r"boost software license",
-    "unlicense": r"(?:the )?unlicense",
-    "wtfpl": r"do what the fuck you want to public license",
-    "python": r"python software foundation license",
-    "openssl": r"openssl license",
-    "ofl": r"(?:sil )?open font license",
-    "odbl": r"open (?:data commons )?(?:open )?database license",
-    "ms-pl": r"microsoft public license",
-    "upl": r"universal permissive license",
-    "afl": r"academic free license",
-    "osl": r"open software license",
-    "postgresql": r"postgresql license",
-    "php": r"php license",
-    "ruby": r"ruby license",
-    "cc-by-nc-nd": r"creative commons attribution non ?commercial no ?deriv(?:ative|ative work)?s?",
-    "cc-by-nc-sa": r"creative commons attribution non ?commercial share ?alike",
-    "cc-by-nc": r"creative commons attribution non ?commercial",
-    "cc-by-nd": r"creative commons attribution no ?deriv(?:ative|ative work)?s?",
-    "cc-by-sa": r"creative commons attribution share ?alike",
-    "cc-by": r"creative commons attribution",
-    "cc0": r"(?:cc0|creative commons zero|cc zero)",
-}
-
-# Ways of applying a license to a text; {} is the license's name. Earlier ones say more and win.
-NOTICES = (
-    r"(?:is |are )?(?:re)?licen[cs]ed under(?: the)?(?: terms of)?(?: the)? {}",
-    r"(?:re)?distributed under(?: the)?(?: terms of)?(?: the)? {}",
-    r"(?:released|available|published|provided|covered) (?:under|by)(?: the)?(?: terms of)?(?: the)? {}",
-    r"subject to(?: the)?(?: terms of)?(?: the)? {}",
-    r"{}",
-)
-
-# Short identifiers after 'SPDX-License-Identifier:' and in badges, written out as words.
-IDENTIFIERS = {
-    "apache-2.0": "apache 2 0", "mit": "mit", "isc": "isc", "bsd-2-clause": "bsd 2 clause", "bsd-3-clause": "bsd 3 clause",
-    "agpl": r"agpl 3 0", "lgpl": r"lgpl [23] [01]", "gpl-3.0": "gpl 3 0", "gpl-2.0": "gpl 2 0", "mpl-2.0": "mpl 2 0",
-    "epl": r"epl [12] 0", "cc0": "cc0 1 0", "unlicense": "unlicense", "boost": "bsl 1 0", "zlib": "zlib",
-}
-
-# Statements that reserve or waive rights without naming a license.
-STATEMENTS = {
-    "reserved": (r"all rights(?: are)? reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados", "all", "alle", "tous", "todos"),
-    "public-domain": (r"(?:in|into|to) the public domain", "public domain"),
-    "mit": (r"permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby"),
-    "bsd": (r"redistribution and use in source and binary forms", "redistribution and use"),
-    "isc": (r"permission to use copy modify and or distribute this software", "permission to use"),
-    "proprietary": (r"(?:proprietary and confidential|no part of this (?:publication|book|work) may be reproduced)", "proprietary and", "no part of this"),
-    "cc-by-nc-nd": (r"cc by nc nd", "cc by"),
-    "cc-by-nc-sa": (r"cc by nc sa", "cc by"),
-    "cc-by-nc": (r"cc by nc", "cc by"),
-    "cc-by-nd": (r"cc by nd", "cc by"),
-    "cc-by-sa": (r"cc by sa", "cc by"),
+# Notices, names and short forms by the license they stand for, separated by semicolons. (a|b) is one of
+# several wordings, [a|b] may be missing, <2.0> is a version as in '2.0', 'v2' or 'version 2.0'.
+NOTICES = {
+    "apache-2.0": "apache [software] license <2.0>; apache (2 0|v2|v2 0) [license]; apache org licenses license 2 0",
+    "apache-1.1": "apache [software] license <1.1>; apache 1 1",
+    "apache": "apache [software] license; apache (licensed|style license)",
+    "mit": "mit license; mit (licensed|style license|x11 license); (expat|x11) license; opensource org licenses mit; spdx license identifier mit; permission is hereby granted free of charge to any person obtaining a copy; the above copyright notice and this permission notice shall be included in all copies",
+    "mit-0": "mit no attribution [license]; mit 0 license; spdx license identifier mit 0",
+    "isc": "isc (license|licensed); spdx license identifier isc; permission to use copy modify and [or] distribute this software",
+    "bsd-0-clause": "(bsd zero clause|zero clause bsd|0 clause bsd) [license]; 0bsd",
+    "bsd-2-clause": "(bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd) license; (bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)",
+    "bsd-3-clause": "(bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd) [license]; neither the name of the copyright holder nor the names of its contributors",
+    "bsd-4-clause": "(bsd 4 clause|4 clause bsd|four clause bsd|original bsd) [license]; all advertising materials mentioning features or use of this software must display",
+    "bsd": "bsd (license|style license|licensed); redistribution and use in source and binary forms; redistributions of source code must retain the above copyright notice",
+    "agpl-3.0": "[gnu] affero general public license <3.0>; [gnu] (agplv3|agpl3|agpl v3|agpl 3 0|agpl version 3)",
+    "agpl": "[gnu] affero general public license; gnu agpl; agpl license",
+    "lgpl-3.0": "[gnu] lesser general public license <3.0>; [gnu] (lgplv3|lgpl3|lgpl v3|lgpl 3 0|lgpl version 3)",
+    "lgpl-2.1": "[gnu] lesser general public license <2.1>; [gnu] (lgplv2 1|lgpl v2 1|lgpl 2 1|lgpl version 2 1)",
+    "lgpl-2.0": "[gnu] library general public license <2.0>; [gnu] (lgplv2|lgpl v2|lgpl 2 0)",
+    "lgpl": "[gnu] (lesser|library) general public license; gnu lgpl; lgpl license",
+    "gpl-3.0": "[gnu] general public license <3.0>; [gnu] (gplv3|gpl3|gpl v3|gpl 3 0|gpl version 3); version 3 of the [gnu] (general public license|gpl)",
+    "gpl-2.0": "[gnu] general public license <2.0>; [gnu] (gplv2|gpl2|gpl v2|gpl 2 0|gpl version 2); version 2 of the [gnu] (general public license|gpl)",
+    "gpl-1.0": "[gnu] general public license <1.0>; [gnu] (gplv1|gpl v1|gpl 1 0)",
+    "gpl": "gnu (general public license|gpl|public license); (gpl license|gpl licensed)",
+    "gfdl": "[gnu] free documentation license; gfdl",
+    "mpl-2.0": "mozilla public license <2.0>; (mplv2|mpl v2|mpl 2 0); mozilla org mpl 2 0",
+    "mpl-1.1": "mozilla public license <1.1>; mpl 1 1",
+    "mpl": "mozilla public license",
+    "epl-2.0": "eclipse public license <2.0>; (epl v2 0|epl v20|spdx license identifier epl 2 0)",
+    "epl-1.0": "eclipse public license <1.0>; (epl v1 0|epl v10|spdx license identifier epl 1 0)",
+    "epl": "eclipse public license",
+    "edl": "eclipse distribution license",
+    "cddl": "common development and distribution license; cddl",
+    "cpl": "common public license; spdx license identifier cpl 1 0",
+    "cpal": "common public attribution license; cpal 1 0",
+    "ipl": "ibm public license",
+    "eupl": "european union public license; eupl",
+    "cecill-b": "cecill b [license]",
+    "cecill-c": "cecill c [license]",
+    "cecill": "cecill (license|free software license agreement|2 1|2 0)",
+    "artistic-2.0": "artistic license <2.0>; artistic 2 0",
+    "artistic": "artistic license; same terms as perl itself",
+    "zlib": "zlib [libpng] license; spdx license identifier zlib; this software is provided as is without any express or implied warranty in no event will the authors be held liable",
+    "libpng": "libpng license; png reference library license",
+    "boost": "boost software license; spdx license identifier bsl 1 0; boost org license 1 0 txt",
+    "busl": "business source license; busl 1 1",
+    "sspl": "server side public license; sspl",
+    "elastic": "elastic license <2.0>; elastic license",
+    "commons-clause": "commons clause license condition",
+    "polyform": "polyform (noncommercial|small business|shield|strict|perimeter) license",
+    "unlicense": "[the] unlicense; unlicense org; this is free and unencumbered software",
+    "wtfpl": "do what the fuck you want to public license; wtfpl",
+    "beerware": "beer ware license; beerware license",
+    "python": "python software foundation license; (psf license|psfl)",
+    "openssl": "openssl license",
+    "ssleay": "ssleay license",
+    "ofl": "[sil] open font license; (ofl 1 1|scripts sil org ofl)",
+    "ubuntu-font": "ubuntu font license",
+    "odbl": "open (data commons open database|data commons database|database) license; odbl",
+    "odc-by": "open data commons attribution license; odc by",
+    "pddl": "public domain dedication and license; pddl",
+    "cdla-permissive": "community data license agreement permissive; cdla permissive",
+    "cdla-sharing": "community data license agreement sharing; cdla sharing",
+    "ogl-uk": "open government license; ogl uk",
+    "etalab": "(licence ouverte|etalab open license|open license etalab)",
+    "dl-de-by": "datenlizenz deutschland namensnennung; dl de by 2 0",
+    "dl-de-zero": "datenlizenz deutschland zero; dl de zero 2 0",
+    "ms-pl": "microsoft public license; ms pl",
+    "ms-rl": "microsoft reciprocal license; ms rl",
+    "upl": "universal permissive license; upl 1 0",
+    "afl": "academic free license; spdx license identifier afl 3 0",
+    "osl": "open software license; spdx license identifier osl 3 0",
+    "ecl": "educational community license; spdx license identifier ecl 2 0",
+    "ncsa": "university of illinois [ncsa] open source license; ncsa open source license",
+    "postgresql": "postgresql license",
+    "php": "php license",
+    "ruby": "ruby license; same terms as ruby itself",
+    "vim": "vim license",
+    "tcl": "tcl tk license",
+    "curl": "curl license",
+    "w3c": "w3c software [notice and] license; w3c document license",
+    "intel": "intel open source license",
+    "apple": "apple public source license; apsl 2 0",
+    "sun-public": "sun public license",
+    "sissl": "sun industry standards source license",
+    "nasa": "nasa open source agreement",
+    "nokia": "nokia open source license",
+    "qpl": "q public license",
+    "rpl": "reciprocal public license",
+    "lppl": "latex project public license; lppl",
+    "zope": "zope public license; zpl 2 1",
+    "mulan": "mulan (psl|permissive software license); mulanpsl 2 0",
+    "blue-oak": "blue oak model license; blueoak 1 0 0",
+    "hippocratic": "hippocratic license",
+    "openrail": "(bigscience|creativeml) open rail m license; (openrail|creativeml openrail m)",
+    "llama": "llama (2|3|3 1) community license",
+    "cern-ohl": "cern open hardware license; cern ohl",
+    "solderpad": "solderpad hardware license",
+    "free-art": "free art license; licence art libre",
+    "cc-by-nc-nd": "creative commons attribution (noncommercial|non commercial) (noderivatives|no derivatives|noderivs|no derivs|no derivative works); cc by nc nd; creativecommons org licenses by nc nd",
+    "cc-by-nc-sa": "creative commons attribution (noncommercial|non commercial) (sharealike|share alike); cc by nc sa; creativecommons org licenses by nc sa",
+    "cc-by-nc": "creative commons attribution (noncommercial|non commercial); cc by nc; creativecommons org licenses by nc",
+    "cc-by-nd": "creative commons attribution (noderivatives|no derivatives|noderivs|no derivs|no derivative works); cc by nd; creativecommons org licenses by nd",
+    "cc-by-sa": "creative commons attribution (sharealike|share alike); cc by sa; creativecommons org licenses by sa",
+    "cc-by": "creative commons attribution; cc by (4 0|3 0|2 5|2 0); creativecommons org licenses by",
+    "cc0": "creative commons zero; (cc0|cc zero); creativecommons org publicdomain zero",
+    "public-domain": "(in|into|to) the public domain; creativecommons org publicdomain mark; public domain mark; gemeinfrei; dans le domaine public",
+    "reserved": "all rights [are] reserved; alle rechte vorbehalten; tous droits réservés; todos los derechos reservados; tutti i diritti riservati; todos os direitos reservados; alle rechten voorbehouden; wszelkie prawa zastrzeżone; все права защищены",
+    "proprietary": "proprietary and confidential; no part of this (publication|book|work|document) may be reproduced; may not be reproduced without [prior] written permission; unauthorized (copying|reproduction|distribution) of this (file|work|material) is strictly prohibited",
 }
 
 
@@ -108,15 +143,40 @@ class Signature:
     keywords: tuple[str, ...]
 
 
+def _choices(notice: str) -> list[list[str]]:
+    """The possible wordings of each part of a notice; an empty one if the part may be missing."""
+    parts = []
+    for optional, required, version, word in re.findall(r"\[(.*?)\]|\((.*?)\)|<(.*?)>|(\S+)", notice):
+        if version:
+            numbers = {version.replace(".", " "), version.removesuffix(".0").replace(".", " ")}
+            parts.append([lead + number for lead in ("version ", "v ", "v", "") for number in numbers])
+        else:
+            parts.append((optional or required or word).split("|") + [""] * bool(optional))
+    return [sorted({w.replace("license", spelled) for w in part for spelled in ("license", "licence")}, key=lambda w: (-len(w), w)) for part in parts]
+
+
+def wordings(notice: str) -> list[str]:
+    """Every phrase that a notice of `NOTICES` stands for."""
+    return [" ".join(filter(None, chosen)) for chosen in product(*_choices(notice))]
+
+
+def _signature(label: str, notice: str) -> Signature:
+    """The rule for a notice. Its keywords are the longest words of all wordings, so no match is without one."""
+    pattern, begun = "", False
+    for part in _choices(notice):
+        words = "(?:" + "|".join(filter(None, part)) + ")"
+        if "" in part:
+            pattern += f"(?: {words})?" if begun else f"(?:{words} )?"
+        else:
+            pattern, begun = pattern + " " * begun + words, True
+    return Signature(label, pattern, tuple(sorted({f" {max(w.split(), key=len)} " for w in wordings(notice)})))
+
+
 def default_signatures() -> list[Signature]:
-    """All notices for all licenses, then identifiers and statements: a few hundred, most specific first."""
-    rules = [Signature(label, words, tuple(keys)) for label, (words, *keys) in STATEMENTS.items()]
-    rules += [Signature(label, rf"spdx license identifier {name}", ("spdx",)) for label, name in IDENTIFIERS.items()]
-    for notice in NOTICES:
-        for label, name in LICENSES.items():
-            keyword = "commons" if "commons" in name and label != "cc0" else "cc" if label == "cc0" else "licen" if "licen" in name else "bsd"
-            rules.append(Signature(label, notice.format(f"(?:{name})"), (keyword,)))
-    return rules
+    """One rule for each notice, those with more words first."""
+    notices = [(label, notice) for label, several in NOTICES.items() for notice in several.split("; ")]
+    notices.sort(key=lambda n: -max(len(w.split()) for w in wordings(n[1])))
+    return [_signature(label, notice) for label, notice in notices]
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str], signatures: list[Signature] | None = None, text: str = "text") -> DataFrame:

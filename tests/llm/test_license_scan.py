@@ -27,3 +27,23 @@ def test_phrases_match_a_plain_loop_and_signatures_add_labels(spark):
     assert labels[2] == set() and labels[7] == {"apache-2.0"} and labels[8] == {"lgpl"}
     assert labels[9] == {"gpl-3.0", "reserved"} and labels[10] == {"mit"} and labels[13] == {"mit"}
     assert 200 <= len(license_scan.default_signatures())
+
+
+def _labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = license_scan.scan_licenses(docs, {}).collect()
+    return [{d.label for d in r.detections} for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_names_and_short_forms_are_found_alone(spark):
+    expected = {
+        "Open Database License": "odbl", "Creative Commons Zero": "cc0", "Simplified BSD": "bsd-2-clause", "3-clause BSD": "bsd-3-clause",
+        "GPLv3": "gpl-3.0", "Apache-2.0": "apache-2.0", "LGPL-2.1": "lgpl-2.1", "released under the MIT licence": "mit", "Mozilla Public License, v. 2.0": "mpl-2.0",
+    }
+    assert _labels(spark, list(expected)) == [{label} for label in expected.values()]
+
+
+def test_every_wording_of_every_notice_is_found_alone(spark):
+    wanted = [(w, label) for label, notices in license_scan.NOTICES.items() for n in notices.split("; ") for w in license_scan.wordings(n)]
+    got = _labels(spark, [w for w, _ in wanted])
+    assert [(w, found) for (w, label), found in zip(wanted, got) if found != {label}] == []
