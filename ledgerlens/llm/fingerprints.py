@@ -1,6 +1,6 @@
 """Document fingerprints as invertible Bloom lookup sketches of passages.
 
-A text's passages (lines, long ones cut after a sentence) are hashed, and each digest is
+A text's passages (its sentences and lines) are hashed, and each digest is
 added by exclusive-or to one cell in each of three tables. Subtracting the
 sketches of two versions cancels what they share. A cell that then holds a
 single digest can be read off; taking that digest out of its other cells
@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.common import settled
 
 TABLES = 3
-FINGERPRINT_CELLS = 4  # per table
-PASSAGE = r"[^\n]{80,}?[.!?](?=\s)|[^\n]+"
+PASSAGE_END = r"\n|(?<=[.!?])\s+"
 
 
 def passage_digests(text: Column) -> Column:
-    """The distinct 64-bit digests of a text's passages, none for an empty text.
+    """The distinct 64-bit digests of a text's passages, none for an empty text."""
+    passages = F.filter(F.split(text, PASSAGE_END), lambda p: p != "")
+    return F.array_distinct(F.transform(passages, lambda p: F.xxhash64(p)))
 
-    A passage ends with its line, or with the first sentence that ends after
-    at least 80 characters.
-    """
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p)))
+
+def table_slots(n: Column) -> Column:
+    """Cells per table of the fingerprint of `n` passages: a power of two, at least `n` and 8."""
+    return F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(n, F.lit(8))))).cast("long")
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -91,13 +92,15 @@ def compare_versions(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """How many passages differ between `old` and `new` (arrays of digests): `keys` plus n_different.
 
     If `pairs` is partitioned by one of `keys`, no step here shuffles.
+    Adding the passages of both versions to the same cells subtracts their
+    fingerprints, laid out in the tables of the larger one.
     Pairs that stay tangled are tried again with tables twice as large. Pairs
     without differences are left out.
     """
     done, attempt = None, 0
     while True:
-        digests = pairs.select(*keys, F.greatest(F.lit(4), F.size("old") + F.size("new")).alias("n"), F.explode(F.concat("old", "new")).alias("digest"))
-        slots = F.ceil(F.col("n") * (0.5 * 2**attempt)).cast("long")
+        digests = pairs.select(*keys, F.greatest(F.size("old"), F.size("new")).alias("n"), F.explode(F.concat("old", "new")).alias("digest"))
+        slots = table_slots(F.col("n")) * 2**attempt
         peeled = peel(_cells(digests, keys, slots, attempt), keys, attempt)
         result = settled(peeled.groupBy(*keys).agg(
             F.count_if(F.col("table") == -1).alias("n_different"), F.count_if(F.col("table") >= 0).alias("tangled")))
@@ -115,14 +118,40 @@ def likeness(n_old: Column, n_new: Column, n_different: Column) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise((total - apart) / (total + apart))
 
 
-def fingerprint_text(passages: Column) -> Column:
-    """A sketch of fixed size as text: the 64-bit cells of the three tables in base 64."""
-    cell = F.transform(passages, lambda d: F.struct(d.alias("d"), *(
-        F.pmod(F.xxhash64(F.lit(t), F.lit(0), d), F.lit(FINGERPRINT_CELLS)).cast("int").alias(f"c{t}") for t in range(TABLES))))
+def fingerprint_texts(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """`keys` and `fingerprint` for versions with passages (column `passages`); `keys` tell all rows apart.
+
+    The text is base 64 of 20 bytes for each filled cell: its place (table and
+    slot), the digests and their checks. The first 4 bytes are the slots per table.
+    """
+    digests = versions.select(*keys, table_slots(F.size("passages")).alias("n"), F.explode("passages").alias("digest"))
+    place = (F.col("table") * F.col("slots") + F.col("slot")).alias("place")
+    cells = _cells(digests, keys, F.col("n"), 0).select(*keys, "slots", F.struct(place, "digest", "check").alias("cell"))
+    filled = cells.groupBy(*keys).agg(F.max("slots").alias("slots"), F.array_sort(F.collect_list("cell")).alias("cells"))
+    written = F.transform("cells", lambda c: F.concat(_hex(c.place, 8), _hex(c.digest, 16), _hex(c.check, 16)))
+    return filled.select(*keys, F.base64(F.unhex(F.concat(_hex(F.col("slots"), 8), F.array_join(written, "")))).alias("fingerprint"))
+
+
+def no_passages() -> Column:
+    """The fingerprint of a text without passages."""
+    return F.base64(F.unhex(_hex(table_slots(F.lit(0)), 8)))
+
+
+def _hex(number: Column, digits: int) -> Column:
+    return F.lpad(F.hex(number), digits, "0")
+
+
+def read_fingerprints(prints: DataFrame, keys: list[str]) -> DataFrame:
+    """`keys` and `passages`: the digests read off each fingerprint; null if some stay tangled."""
+    digits = F.hex(F.unbase64("fingerprint"))
 
-    def summed(table: int, slot: int) -> Column:
-        inside = F.filter(cell, lambda s: s[f"c{table}"] == slot)
-        return F.lpad(F.hex(F.aggregate(inside, F.lit(0).cast("long"), lambda x, s: x.bitwiseXOR(s.d))), 16, "0")
+    def number(start: Column, length: int) -> Column:
+        return F.conv(F.substring("digits", start, F.lit(length)), 16, -10).cast("long")
 
-    cells = [summed(t, i) for t in range(TABLES) for i in range(FINGERPRINT_CELLS)]
-    return F.base64(F.unhex(F.concat(*cells)))
+    starts = F.filter(F.sequence(F.lit(9), F.length("digits") + 1, F.lit(40)), lambda i: i < F.length("digits"))
+    cells = prints.withColumn("digits", digits).select(*keys, number(F.lit(1), 8).alias("slots"), F.explode(F.transform(
+        starts, lambda i: F.struct(number(i, 8).alias("place"), number(i + 8, 16).alias("digest"), number(i + 24, 16).alias("check")))).alias("c"))
+    placed = cells.select(*keys, "slots", F.floor(F.col("c.place") / F.col("slots")).cast("int").alias("table"), (F.col("c.place") % F.col("slots")).alias("slot"), "c.digest", "c.check")
+    read = peel(placed, keys, 0).groupBy(*keys).agg(F.count_if(F.col("table") >= 0).alias("tangled"), F.collect_list("digest").alias("passages"))
+    filled = prints.select(*keys).join(read, keys, "left")
+    return filled.select(*keys, F.when(F.col("tangled").isNull(), F.array().cast("array<bigint>")).when(F.col("tangled") == 0, F.col("passages")).alias("passages"))

@@ -89,25 +89,26 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), n_chars - third), F.substring("next_text", F.lit(1), third))
     versions = settled(
         paired.select("doc_id", n_chars.cast("long").alias("n_chars"), edited.alias("edited"), "passages", "next_passages")
-        .withColumn("edited_passages", fingerprints.passage_digests(F.col("edited")))
         .select(
-            "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-            fingerprints.fingerprint_text(F.col("passages")).alias("fingerprint"),
-            fingerprints.fingerprint_text(F.col("edited_passages")).alias("edited_fingerprint"),
-            "passages", "edited_passages", "next_passages"))
+            F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+            "passages", fingerprints.passage_digests(F.col("edited")).alias("edited_passages"), "next_passages"))
+    rows = versions.select("row", "passages", "edited_passages", "next_passages").repartition("row")
     versions_of = F.array(
         F.struct(F.lit("edited").alias("other"), F.col("edited_passages").alias("new")),
         F.struct(F.lit("next").alias("other"), F.col("next_passages").alias("new")))
-    rows = versions.select("doc_id", "passages", "edited_passages", "next_passages").repartition("doc_id")
-    pairs = rows.select("doc_id", F.col("passages").alias("old"), F.explode(versions_of).alias("p")).select("doc_id", "old", "p.*")
-    differing = fingerprints.compare_versions(pairs, ["doc_id", "other"])
-    by_document = differing.groupBy("doc_id").agg(
+    pairs = rows.select("row", F.col("passages").alias("old"), F.explode(versions_of).alias("p")).select("row", "old", "p.*")
+    differing = fingerprints.compare_versions(pairs, ["row", "other"])
+    by_document = differing.groupBy("row").agg(
         F.max(F.when(F.col("other") == "edited", F.col("n_different"))).alias("edited_differs"),
         F.max(F.when(F.col("other") == "next", F.col("n_different"))).alias("next_differs"))
+    own = fingerprints.fingerprint_texts(rows.select("row", "passages"), ["row"])
+    changed = fingerprints.fingerprint_texts(rows.select("row", F.col("edited_passages").alias("passages")), ["row"])
     sizes = {f"n_{c}": F.size(c) for c in ("passages", "edited_passages", "next_passages")}
     short = versions.withColumns(sizes).drop("passages", "edited_passages", "next_passages")
-    return short.join(by_document, "doc_id", "left").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    joined = short.join(by_document, "row", "left").join(own, "row", "left").join(changed.withColumnRenamed("fingerprint", "edited_fingerprint"), "row", "left")
+    return joined.select(
+        "doc_id", "n_chars", "edited_sha256",
+        *(F.coalesce(c, fingerprints.no_passages()).alias(c) for c in ("fingerprint", "edited_fingerprint")),
         fingerprints.likeness(F.col("n_passages"), F.col("n_edited_passages"), F.col("edited_differs")).alias("near_edited"),
         fingerprints.likeness(F.col("n_passages"), F.col("n_next_passages"), F.col("next_differs")).alias("near_next"))
 
