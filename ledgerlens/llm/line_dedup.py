@@ -1,8 +1,8 @@
 """Removal of lines that repeat across documents, decided from line hashes alone.
 
 Every line is reduced to a 128-bit hash of its key. Hashes are shuffled to
-their own partitions and sorted there by document, last document first, and
-position; the first holders of each hash stream by, and only those are kept:
+their own partitions and sorted there by document, last document first; the
+first holders of each hash stream by, and only those are kept:
 they tell whether the line is repeated and which document keeps it. Each
 sorted run is cut to its first holders before the shuffle too, so a line that
 every document carries sends a few rows per task. What returns to a document
