@@ -4,66 +4,18 @@ A document is the set of its runs of five words. Under each permutation of
 the hash space both the smallest and the largest shingle are kept, so one
 evaluation yields two values of the signature. Signature values are grouped
 into bands; documents that share a band are compared on their full sets.
-
-Equal sets are one document from the start. Each document is first compared
-with one leader only, the smallest document of its bands. That settles most
-of a group of thousands of near copies in one comparison each. What is then
-left in a band are pairs between different components. Small bands name
-those pairs directly. Large ones, as a passage quoted by many documents
-makes, would name too many: their documents are paired by their rarest
-shingles instead, of which documents this similar must share one early on.
-No link is lost on the way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import settled
-from ledgerlens.operators.graph import connected_components
+from ledgerlens.llm.similar_sets import ODD, mixed, similar_groups
 
 SHINGLE_WORDS = 5
 BANDS, BAND_VALUES = 40, 6
-SMALL_BAND = 16  # members up to which a band names its pairs itself
-_ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
-
-
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered while a worker reads its batches."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(31))) * _ODD[-1]
-    return values ^ (values >> np.uint64(29))
-
-
-def shingle_set(text: str | None, hashes: _WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of a text's five-word runs; with fewer words, one for all of them.
-
-    Words are separated by ASCII white space, and A-Z is lower-cased. Without
-    words the set is empty.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    if len(hashes) > 1_000_000:
-        hashes.clear()
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(len(ids), SHINGLE_WORDS)
-    runs = np.full(len(ids) - width + 1, width, np.uint64)
-    for j in range(width):
-        runs += _mixed(ids[j : j + len(runs)] * _ODD[j])
-    return np.unique(_mixed(runs))
 
 
 def min_max_bands(shingles: np.ndarray) -> np.ndarray:
@@ -71,97 +23,10 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
     half = BANDS * BAND_VALUES // 2
     low, high = np.full(half, 2**64 - 1, np.uint64), np.zeros(half, np.uint64)
     for at in range(0, len(shingles), 8192):
-        permuted = np.multiply.outer(_ODD[:half], shingles[at : at + 8192])
+        permuted = np.multiply.outer(ODD[:half], shingles[at : at + 8192])
         low, high = np.minimum(low, permuted.min(axis=1)), np.maximum(high, permuted.max(axis=1))
-    values = _mixed(np.concatenate([low, high]).reshape(BAND_VALUES, BANDS) * _ODD[half : half + BAND_VALUES, None])
-    return _mixed(values.sum(axis=0, dtype=np.uint64))
-
-
-def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, content, bands): `content` identifies the whole set; both are null for an empty one."""
-
-    @F.pandas_udf("struct<n_shingles: bigint, content: string, bands: array<bigint>>")
-    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                own = shingle_set(text, hashes)
-                rows.append((len(own), xxhash.xxh3_128_hexdigest(own.tobytes()), min_max_bands(own).view(np.int64)) if len(own) else (0, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "content", "bands"])
-
-    return docs.select("doc_id", sign("text").alias("s")).select("doc_id", "s.*")
-
-
-def _shingles_of(text: Column) -> Column:
-    @F.pandas_udf("array<bigint>")
-    def shingles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = _WordHashes()
-        for texts in batches:
-            yield pd.Series([np.sort(shingle_set(t, hashes).view(np.int64)) for t in texts])
-
-    return shingles(text)
-
-
-def _alike(percent: int):
-    @F.pandas_udf("boolean")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for x, y in zip(left, right):
-            small, large = (x, y) if len(x) < len(y) else (y, x)
-            places = np.minimum(np.searchsorted(large, small), len(large) - 1)
-            shared = int((large[places] == small).sum())
-            found.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pd.Series(found, dtype=bool)
-
-    return alike
-
-
-def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """(id, key, place) for the rarest shingles of each set: so many that two sets that are similar enough share one.
-
-    `place` counts a set's shingles from the rarest (1) on, in one order for all sets.
-    """
-    each = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
-    holders = each.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("holders", F.lit(1)), "key"))
-    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    return each.join(holders, "key", "left").withColumn("place", place).where((F.col("place") <= needed) & F.col("holders").isNotNull()).select("id", "key", "place")
-
-
-def _pairs_between(keyed: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of documents in different components that share a key (columns id, n_shingles, component, key, place).
-
-    The rarest shingle that two sets share bounds what they can share: no more
-    than what is left of either from there on. Similar pairs meet that bound
-    at least there, so other meetings need not be named.
-    """
-    a, b = (
-        keyed.select("key", F.col("id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("component").alias(f"of_{x}"), (F.col("n_shingles") - F.col("place") + 1).alias(f"left_{x}"))
-        for x in "ab")
-    can_share = F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & can_share).select("a", "b").distinct()
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those (a, b) of `pairs` whose full sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(_alike(percent)("left", "right")).select("a", "b")
-
-
-def _relabelled(keyed: DataFrame, links: DataFrame) -> DataFrame:
-    """`keyed` with the components that `links` make."""
-    found = connected_components(links, "a", "b").withColumnRenamed("component", "joined")
-    joined = keyed.join(found, F.col("id") == F.col("node"), "left")
-    return joined.withColumn("component", F.coalesce("joined", "id")).drop("node", "joined")
-
-
-def _several_components(keyed: DataFrame) -> DataFrame:
-    """Rows of keys that several components share, with the key's smallest id (`leader`) and number of rows (`size`)."""
-    keys = keyed.groupBy("key").agg(
-        F.min("id").alias("leader"), F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return keyed.join(keys.where("low < high").drop("low", "high"), "key")
+    values = mixed(np.concatenate([low, high]).reshape(BAND_VALUES, BANDS) * ODD[half : half + BAND_VALUES, None])
+    return mixed(values.sum(axis=0, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -170,29 +35,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     Returns one row per row of `docs` that has a doc_id: doc_id, n_shingles,
     component_id (the smallest doc_id of its group) and kept (whether it is
     that document). Documents without words are alone. Of a repeated doc_id
-    every row is returned; they are one node.
+    every row is returned; they are one node. A link of just 75 percent is
+    missed in about 4 of 10,000 cases, a closer one less often.
     """
-    signed = settled(signatures(docs.where("doc_id is not null")))
-    same = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id"))
-    first = signed.join(same, "content").where("doc_id = id").dropDuplicates(["content"])
-    banded = first.select("id", "n_shingles", F.posexplode("bands").alias("band", "value")).select(
-        F.xxhash64("band", "value").alias("key"), "id", "n_shingles", F.col("id").alias("component"))
-    unsettled = settled(_several_components(banded))
-    texts = docs.select("doc_id", "text").join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    sets = settled(texts.select(F.col("doc_id").alias("id"), _shingles_of(F.col("text")).alias("shingles")))
-
-    met = unsettled.where("component <> leader").groupBy("id").agg(F.min("leader").alias("leader"))
-    links = settled(_confirmed(met.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets, percent))
-    unsettled = settled(_several_components(_relabelled(unsettled.drop("leader", "size"), links)))
-
-    crowded = unsettled.where(F.col("size") > SMALL_BAND).select("id", "n_shingles", "component").distinct()
-    by_shingle = _rarest_shingles(sets.join(crowded.select("id"), "id", "left_semi"), percent).join(crowded, "id")
-    by_band = unsettled.where(F.col("size") <= SMALL_BAND).drop("leader", "size").withColumn("place", F.lit(1))
-    keyed = settled(by_band.unionByName(by_shingle))
-    links = settled(links.union(_confirmed(_pairs_between(keyed, percent), sets, percent)))
-
-    groups = connected_components(links, "a", "b")
-    component = same.join(groups, F.col("id") == F.col("node"), "left").select(F.col("content").alias("of"), F.coalesce("component", "id").alias("component"))
-    found = signed.join(component, F.col("content") == F.col("of"), "left")
-    component_id = F.coalesce("component", "doc_id")
-    return found.select("doc_id", "n_shingles", component_id.alias("component_id"), (F.col("doc_id") == component_id).alias("kept"))
+    groups = similar_groups(docs, percent, SHINGLE_WORDS, min_max_bands)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))

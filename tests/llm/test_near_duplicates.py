@@ -5,18 +5,18 @@ import pytest
 from ledgerlens.llm import near_duplicates
 
 
-def _shingles(text):
+def _shingles(text, width):
     words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = [w for w in words.replace("\t", " ").replace("\n", " ").replace("\x0b", " ").replace("\x0c", " ").replace("\r", " ").split(" ") if w]
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
 
 
-def expected_groups(rows):
-    sets = {r[0]: _shingles(r[1]) for r in rows if r[0] is not None}
+def expected_groups(rows, width=5, percent=75):
+    sets = {r[0]: _shingles(r[1], width) for r in rows if r[0] is not None}
     label = {i: i for i in sets}
     ids = sorted(sets)
     changed = True
-    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    links = [(a, b) for a in ids for b in ids if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     while changed:
         changed = False
         for a, b in links:
