@@ -25,6 +25,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` is called so, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def ascii_lower(text: Column) -> Column:
     """`text` with A-Z lower-cased and every other character as it was."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))

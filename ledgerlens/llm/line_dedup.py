@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import ASCII_SPACE, ascii_lower, settled
+from ledgerlens.llm.common import ASCII_SPACE, ascii_lower, settled, unused_name
 
 
 def _lines(text: Column) -> Column:
@@ -76,16 +76,17 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_documents: in
     empty. Rows without doc_id stay whole. Other columns pass through; columns
     named n_lines or n_dropped are replaced.
     """
-    bitmaps = drop_bitmaps(docs, min_length, min_documents).select(
-        F.col("doc_id").alias("dropped_id"), F.col("version").alias("dropped_version"), "dropped")
+    dropped = unused_name(docs, "dropped")
+    bitmaps = drop_bitmaps(docs, min_length, min_documents).select(F.struct("doc_id", "version", "dropped").alias(dropped))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     marked = docs.select(*columns).join(
-        bitmaps, (F.col("doc_id") == F.col("dropped_id")) & (F.xxhash64("text") == F.col("dropped_version")), "left")
+        bitmaps, (F.col("doc_id") == F.col(f"{dropped}.doc_id")) & (F.xxhash64("text") == F.col(f"{dropped}.version")), "left")
+    bitmap = F.col(f"{dropped}.dropped")
     stays = F.filter(
         _lines(F.col("text")),
-        lambda _, i: F.getbit(F.coalesce(F.try_element_at("dropped", F.expr("1L") * F.floor(i / 64)), F.lit(0).cast("long")), i % 64) == 0)
-    n_dropped = F.coalesce(F.aggregate(F.map_values("dropped"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits)), F.lit(0).cast("long"))
-    text = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(stays, "\n"))
+        lambda _, i: F.getbit(F.coalesce(F.try_element_at(bitmap, F.expr("1L") * F.floor(i / 64)), F.lit(0).cast("long")), i % 64) == 0)
+    n_dropped = F.coalesce(F.aggregate(F.map_values(bitmap), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits)), F.lit(0).cast("long"))
+    text = F.when(bitmap.isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(stays, "\n"))
     return marked.select(
         *(text.alias(c) if c == "text" else F.col(c) for c in columns),
         F.size(_lines(F.col("text"))).cast("long").alias("n_lines"), n_dropped.alias("n_dropped"))

@@ -12,7 +12,6 @@ import os
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,19 +30,24 @@ def default_tokenizer() -> str:
 
 
 class _TokenIds(dict):
-    """Token ids (little-endian 32-bit) of the chunks between spaces, kept between tasks of one worker.
+    """Token ids (little-endian 32-bit) of the chunks between spaces, remembered while a task runs.
 
     The vocabulary drops white space and never merges across it, so a text's
     ids are those of its chunks in a row. Letters followed by punctuation are
-    two separate words of the vocabulary and are looked up as such.
+    two separate words of the vocabulary and are looked up as such. Words of
+    small ASCII letters go straight to the vocabulary's model, since nothing
+    before it changes or splits them.
     """
 
-    def __init__(self, definition: str, most: int = 900_000):
+    def __init__(self, definition: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
+        self.model = self.tokenizer.model
 
     def encode(self, text: str) -> bytes:
+        if text.isascii() and text.isalpha() and text.islower():
+            return array("I", [token.id for token in self.model.tokenize(text)]).tobytes()
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
@@ -64,11 +68,6 @@ class _TokenIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=2)
-def _token_ids(definition: str) -> _TokenIds:
-    return _TokenIds(definition)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_length: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenise whole texts and cut documents longer than a sequence into pieces.
 
@@ -83,7 +82,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_le
 
     @F.pandas_udf(PIECES)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known = _token_ids(definition)
+        known = _TokenIds(definition)
         for texts in batches:
             rows = []
             for text in texts:

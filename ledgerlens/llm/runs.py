@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import unused_name
+
 RESULT = "struct<runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>"
 WORDS_AT_ONCE = 200_000  # texts are read in groups of about this many words; a longer text is a group of its own
 
@@ -183,6 +185,6 @@ def periodic_runs(docs: DataFrame, min_length: int = 6, min_exponent: int = 4) -
             yield pd.DataFrame(rows, columns=["runs", "collapsed"])
 
     kept = docs.drop("runs", "collapsed")
-    name = "found" + "_" * max(map(len, docs.columns))  # longer than any column there
+    name = unused_name(kept, "found")
     return kept.withColumn(name, search("text")).select(*kept.columns, f"{name}.*")
 

@@ -51,7 +51,7 @@ def shingle_set(text: str | None, hashes: WordHashes, shingle_words: int) -> np.
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not words:
         return np.zeros(0, np.uint64)
-    if len(hashes) > 1_000_000:
+    if len(hashes) > 250_000:
         hashes.clear()
     ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     width = min(len(ids), shingle_words)
