@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import fingerprints, language, license_scan, line_dedup, mixing, near_duplicates, neighbours, packing, quality, url_rules
+from ledgerlens.llm import fingerprints, language, license_scan, line_dedup, mixing, near_duplicates, neighbours, ngram_join, packing, quality, url_rules
 from ledgerlens.llm.common import settled
 from ledgerlens.sources.tables import read_table
 
@@ -127,3 +127,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from weak labels."""
     return quality.score_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by three-word sequences that overlap by nine tenths or more."""
+    return ngram_join.similar_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"))
