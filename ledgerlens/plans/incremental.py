@@ -1,20 +1,17 @@
-"""Incremental load of the star schema, one monthly batch of published ledger members at a time.
-
-Each batch does work in proportion to what it brings:
-
-1. the lines of the members published in the batch are consolidated once
-   and kept in `member_rows/` (partitioned by batch and period);
-2. every period touched by the batch is rebuilt from the stored rows of
-   the current version of each member published so far (a later version,
-   even a rejected one, withdraws the earlier version's rows), written under
-   the batch, and noted in `rebuilt/`. The newest batch that rebuilt a period
-   holds all of it, so a period that lost its last line is empty;
-3. operators with expenses that are not yet in the dimension are appended
-   to it, dimension before facts.
-
-Applied batches are logged; a rerun or a resume skips them, and a batch
-cut short is redone with the same result, since every write replaces
-its own partitions.
+"""Incremental load of the star schema, one month of publications and recalls at a time.
+
+1. The lines of all members that arrived since the last run are consolidated
+   in one pass over the ledger and kept in `member_rows/`, by month and period.
+2. Month by month, every period that a publication or recall touches is
+   rebuilt from the stored rows of the members that count by then, and
+   replaced as a whole, also by nothing.
+3. Operators with expenses that are not yet in the dimension are appended
+   to it, dimension before facts. They stay, even without expenses.
+
+A member counts if it is the newest version published so far and has not been
+recalled since. A recall voids all versions published up to then for good; a
+later version counts again. Applied months are logged: a rerun or a resume
+skips them, and a month cut short is redone with the same result.
 """
 
 from __future__ import annotations
@@ -24,85 +21,95 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.periods import archive_period
 from ledgerlens.operators import consolidation, members, registry, star
-from ledgerlens.plans.staging import StageLog, read_or_none, write_table
+from ledgerlens.plans.staging import PeriodTable, StageLog, read_or_none, write_table
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources.tables import Tables
 
-FACT_COLUMNS = ("member_id", "line_no", "operator_id", "period_label", "year", "quarter", "amount")
+FACT_SCHEMA = "member_id bigint, line_no int, operator_id int, period_label string, year int, quarter int, amount decimal(18,2)"
+RECALL_SCHEMA = "recall_id bigint, archive_path string, member_name string, recalled_at timestamp"
 
 
-def publication_batches(members_df: DataFrame) -> list[dt.datetime]:
-    """Calendar months with published members, in order (one value per month)."""
-    months = members_df.select(F.date_trunc("month", "published_at").alias("m")).distinct().orderBy("m")
-    return [r["m"] for r in months.collect()]
+def _month(moment: str):
+    return F.date_format(moment, "yyyy-MM")
 
 
-def _period_filter(periods: list[tuple[int, int]]):
+def _in_periods(periods: list[tuple[int, int]]):
     test = F.lit(False)
     for year, quarter in periods:
         test = test | ((F.col("year") == year) & (F.col("quarter") == quarter))
     return test
 
 
-def current_expenses(spark: SparkSession, expenses: str, rebuilt: str) -> DataFrame | None:
-    """The rows of the newest batch that rebuilt each period; None before the first batch with lines."""
-    stored, periods = read_or_none(spark, expenses), read_or_none(spark, rebuilt)
-    if stored is None or periods is None:
-        return None
-    newest = periods.groupBy("year", "quarter").agg(F.max(F.col("batch").cast("string")).alias("newest"))
-    return stored.join(newest, ["year", "quarter"]).where(F.col("batch").cast("string") == F.col("newest")).drop("batch", "newest")
+def members_counting(published: DataFrame, recalls: DataFrame) -> DataFrame:
+    """The members whose lines count after all of these publications and recalls."""
+    void = (F.col("r.archive_path") == F.col("m.archive_path")) & (F.col("r.member_name") == F.col("m.member_name")) & (F.col("recalled_at") >= F.col("published_at"))
+    return members.counted_members(published).alias("m").join(recalls.alias("r"), void, "left_anti")
 
 
-def run_load_star_incremental(spark: SparkSession, data_dir: str, out_dir: str,
-                              loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Apply every monthly batch not yet logged under `out_dir`; return the final expense table."""
-    t = Tables(spark, data_dir)
+def changes_by_month(members_df: DataFrame, recalls: DataFrame) -> dict[str, list[tuple[int, int]]]:
+    """The periods that each month's publications and recalls touch, months in order.
+
+    Small: one entry per archive and month with news about it.
+    """
+    news = members_df.select(_month("published_at").alias("month"), "archive_path").union(recalls.select(_month("recalled_at"), "archive_path"))
+    period = archive_period(F.col("archive_path"))
+    touched: dict[str, list[tuple[int, int]]] = {}
+    for row in news.select("month", period["year"].alias("year"), period["quarter"].alias("quarter")).distinct().orderBy("month", "year", "quarter").collect():
+        touched.setdefault(row["month"], []).extend([(row["year"], row["quarter"])] if row["year"] and row["quarter"] else [])
+    return touched
+
+
+def load_changes(
+    spark: SparkSession, members_df: DataFrame, lines: DataFrame, prepared: DataFrame, recalls: DataFrame, out_dir: str, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Apply every month not yet logged under `out_dir`; return the final expense table."""
     log = StageLog(spark, out_dir)
     applied = log.done()
-    paths = {name: f"{out_dir}/{name}" for name in ("registry", "member_rows", "operators", "expenses", "rebuilt")}
-    if "registry" not in applied:
-        log.record("registry", write_table(registry.prepare_registry(t.registry_files, t.registry_rows),
-                                           paths["registry"]))
-    prepared = spark.read.parquet(paths["registry"])
-    month = F.date_trunc("month", "published_at")
-    all_members = t.ledger_members
-    for batch in publication_batches(all_members):
-        key = batch.strftime("%Y-%m")
-        if key in applied:
-            continue
-        arriving = all_members.where(month == F.lit(batch))
-        # Periods are a handful of small values per batch; as literals they prune the stores.
-        touched = [(r.year, r.quarter) for r in members.member_periods(arriving).select("year", "quarter").distinct()
-                   .where(F.col("year").isNotNull() & F.col("quarter").isNotNull()).collect()]
-        rows = consolidation.consolidate(arriving, t.ledger_lines).withColumn("batch", F.lit(key))
-        write_table(rows, paths["member_rows"], ("batch", "year", "quarter"), dynamic=True)
-
-        published = all_members.where(month <= F.lit(batch))
-        current = members.counted_members(published).where(_period_filter(touched)).select("member_id")
-        stored = read_or_none(spark, paths["member_rows"])
-        if stored is None:
-            log.record(key, 0)
-            continue
-        stored = stored.where(_period_filter(touched) & (F.col("batch") <= key))
-        facts = star.build_expenses(stored.join(current, "member_id", "left_semi").drop("batch"), loaded_at)
-
-        existing = read_or_none(spark, paths["operators"])
-        ids = facts.select("operator_id").distinct()
-        if existing is not None:
-            ids = ids.join(existing.select("operator_id"), "operator_id", "left_anti")
-        star.operators_from_ids(ids, prepared).write.mode("append").parquet(paths["operators"])
-        write_table(facts.withColumn("batch", F.lit(key)), paths["expenses"], ("batch", "year", "quarter"), dynamic=True)
-        rebuilt = spark.createDataFrame([(key, *period) for period in touched], "batch string, year int, quarter int")
-        write_table(rebuilt, paths["rebuilt"], ("batch",), dynamic=True)
-        log.record(key, 0)
-    final = current_expenses(spark, paths["expenses"], paths["rebuilt"])
-    if final is None:
-        return spark.createDataFrame([], "member_id bigint, line_no int, operator_id int, period_label string, "
-                                         "year int, quarter int, amount decimal(18,2)")
-    return final.select(*FACT_COLUMNS)
+    touched = {month: periods for month, periods in changes_by_month(members_df, recalls).items() if month not in applied}
+    expenses = PeriodTable(spark, f"{out_dir}/expenses")
+    rows_path, operators_path = f"{out_dir}/member_rows", f"{out_dir}/operators"
+    if touched:
+        # Under names of their own, all versions of a member are consolidated, superseded ones too.
+        arriving = members_df.where(_month("published_at").isin(*touched)).withColumn("member_name", F.concat_ws("/", "member_id", "member_name"))
+        months = arriving.select("member_id", _month("published_at").alias("month"))
+        rows = consolidation.consolidate(arriving, lines).join(months, "member_id")
+        write_table(rows, rows_path, ("month", "year", "quarter"), dynamic=True)
+    stored = read_or_none(spark, rows_path)
+    for month, periods in touched.items():
+        if stored is not None:
+            counting = members_counting(members_df.where(_month("published_at") <= month), recalls.where(_month("recalled_at") <= month))
+            rows = stored.where(_in_periods(periods) & (F.col("month").cast("string") <= month)).drop("month")
+            facts = star.build_expenses(rows.join(counting.select("member_id"), "member_id", "left_semi"), loaded_at)
+            ids, existing = facts.select("operator_id").distinct(), read_or_none(spark, operators_path)
+            if existing is not None:
+                ids = ids.join(existing.select("operator_id"), "operator_id", "left_anti")
+            star.operators_from_ids(ids, prepared).write.mode("append").parquet(operators_path)
+            expenses.replace(facts, spark.createDataFrame(periods, "year int, quarter int"), month)
+        log.record(month, 0)
+    final = expenses.read()
+    empty = spark.createDataFrame([], FACT_SCHEMA)
+    return empty if final is None else final.select(*empty.columns)
+
+
+def run_load_star_incremental(
+    spark: SparkSession, data_dir: str, out_dir: str, loaded_at: dt.datetime | None = None, with_recalls: bool = False
+) -> DataFrame:
+    """Bring the star schema below `out_dir` up to date with the raw tables; return the expense table."""
+    t = Tables(spark, data_dir)
+    log = StageLog(spark, out_dir)
+    if "registry" not in log.done():
+        log.record("registry", write_table(registry.prepare_registry(t.registry_files, t.registry_rows), f"{out_dir}/registry"))
+    recalls = t.ledger_recalls if with_recalls else spark.createDataFrame([], RECALL_SCHEMA)
+    return load_changes(spark, t.ledger_members, t.ledger_lines, spark.read.parquet(f"{out_dir}/registry"), recalls, out_dir, loaded_at)
 
 
 def load_star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly incremental load into a new folder below the shared folder; the final expense table."""
+    """The monthly load into a new folder below the shared folder, recalls left aside; the final expense table."""
     return run_load_star_incremental(spark, data_dir, fresh_dir(spark, "star_incremental"))
+
+
+def load_star_with_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly load with recalled members taken back, so that periods may end up empty; the final expense table."""
+    return run_load_star_incremental(spark, data_dir, fresh_dir(spark, "star_recalls"), with_recalls=True)

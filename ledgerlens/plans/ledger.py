@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import accounts, consolidation, ledger_audit, members
+from ledgerlens.plans.staging import PeriodTable
 from ledgerlens.sources.tables import Tables
 
+CONSOLIDATED_SCHEMA = (
+    "member_id bigint, line_no int, cnpj string, legal_name string, period_label string, "
+    "year int, quarter int, amount decimal(18,2), operator_id int"
+)
+
 
 def consolidate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim-expense lines of all quarters, with parsed amounts, periods and operator numbers."""
@@ -95,8 +101,8 @@ def account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_consolidation(members_df: DataFrame, lines_df: DataFrame, out_dir: str, drop_zeros: bool = False) -> dict:
     """Consolidate and write the results a quarterly run keeps.
 
-    - `consolidated/`: the lines, partitioned by (year, quarter); only the
-      periods present are replaced, so reloading a quarter leaves the others;
+    - `consolidated/`: the lines (see `read_consolidated`); every period with
+      members is replaced as a whole, also by nothing, and others stay;
     - `rejects/`: members that contribute nothing, with the reason.
 
     Returns the rows written, the lines whose amount could not be parsed,
@@ -112,12 +118,7 @@ def write_consolidation(members_df: DataFrame, lines_df: DataFrame, out_dir: str
         F.count_if(F.col("amount") == 0).alias("zero_lines"),
     )
     kept = consolidation.drop_zero_amounts(observed) if drop_zeros else observed
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "quarter")
-        .parquet(f"{out_dir}/consolidated")
-    )
+    PeriodTable(members_df.sparkSession, f"{out_dir}/consolidated").replace(kept, members.member_periods(members_df))
     members.ingest_rejects(members_df).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     counts = dict(metrics.get)
     removed = counts["zero_lines"] if drop_zeros else 0
@@ -128,6 +129,14 @@ def write_consolidation(members_df: DataFrame, lines_df: DataFrame, out_dir: str
     }
 
 
+def read_consolidated(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The consolidated lines below `out_dir`, each period as its latest run left it."""
+    stored = PeriodTable(spark, f"{out_dir}/consolidated").read()
+    if stored is None:
+        return spark.createDataFrame([], CONSOLIDATED_SCHEMA)
+    return stored.select(*consolidation.CONSOLIDATED_COLUMNS)
+
+
 def run_consolidation(spark: SparkSession, data_dir: str, out_dir: str, drop_zeros: bool = False) -> dict:
     """The consolidation job over every period of the raw tables in `data_dir`."""
     t = Tables(spark, data_dir)

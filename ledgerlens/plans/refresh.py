@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import enrichment, registry, report, star
-from ledgerlens.plans.ledger import write_consolidation
+from ledgerlens.plans.ledger import read_consolidated, write_consolidation
 from ledgerlens.plans.staging import StageLog, write_table
 from ledgerlens.session import fresh_dir
 from ledgerlens.sources import listings
@@ -59,7 +59,7 @@ def run_quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: str,
         log.record("consolidated", done["consolidated"])
     stage("registry", lambda: registry.prepare_registry(t.registry_files, t.registry_rows))
     if "enriched" not in done:
-        flagged = enrichment.enrich_with_flags(read(path["consolidated"]), read(path["registry"]))
+        flagged = enrichment.enrich_with_flags(read_consolidated(spark, out_dir), read(path["registry"]))
         metrics = Observation("enrichment")
         observed = flagged.observe(
             metrics,
@@ -79,7 +79,7 @@ def run_quarterly_refresh(spark: SparkSession, data_dir: str, out_dir: str,
         write_delimited(operator_report, f"{out_dir}/report_text", report.REPORT_HEADERS)
     stage("report", lambda: report.operator_report(read(path["enriched"])))
     stage("operators", lambda: star.build_operators(read(path["enriched"])))
-    stage("expenses", lambda: star.build_expenses(read(path["consolidated"]), loaded_at),
+    stage("expenses", lambda: star.build_expenses(read_consolidated(spark, out_dir), loaded_at),
           ("year", "quarter"), dynamic=True)
     if "audit" not in done:
         operators, expenses = read(path["operators"]), read(path["expenses"])

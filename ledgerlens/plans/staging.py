@@ -73,3 +73,37 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), dy
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(metrics.get.get("rows", 0))
+
+
+class PeriodTable:
+    """A table by (year, quarter) in which every load replaces whole periods, also by nothing.
+
+    A load writes its rows, then the list of periods it covers, both under
+    its own name. The load with the greatest name that covers a period holds
+    all of it, so a period that lost its last row is empty, and a load cut
+    short changes nothing until it is repeated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.rows, self.periods = spark, f"{path}/rows", f"{path}/periods"
+
+    def next_load(self) -> str:
+        """A name greater than those of all finished loads named this way."""
+        known = read_or_none(self.spark, self.periods)
+        last = None if known is None else known.agg(F.max("load")).first()[0]
+        return f"load-{1 if last is None else int(last[5:]) + 1:09d}"
+
+    def replace(self, rows: DataFrame, periods: DataFrame, load: str | None = None) -> None:
+        """Make `rows` the whole content of `periods` (year, quarter)."""
+        load = load or self.next_load()
+        rows.write.mode("overwrite").partitionBy("year", "quarter").parquet(f"{self.rows}/load={load}")
+        listed = periods.select("year", "quarter").distinct().where("year is not null and quarter is not null")
+        listed.coalesce(1).write.mode("overwrite").parquet(f"{self.periods}/load={load}")
+
+    def read(self) -> DataFrame | None:
+        """The rows that count; None if no load had any."""
+        stored, periods = read_or_none(self.spark, self.rows), read_or_none(self.spark, self.periods)
+        if stored is None or periods is None:
+            return None
+        newest = periods.groupBy("year", "quarter").agg(F.max(F.col("load").cast("string")).alias("newest"))
+        return stored.join(newest, ["year", "quarter"]).where(F.col("load").cast("string") == F.col("newest")).drop("load", "newest")

@@ -1,181 +1,199 @@
-"""Quarterly ledger archives as delivered: ZIP files of ';'-separated Latin-1 members.
-
-Spark's CSV reader cannot open ZIP files, so each archive is read as one
-binary row and unpacked on an executor by `mapInArrow`, which streams
-Arrow batches of bounded size back into Spark. Each member's header is
-resolved on its own and columns are bound by name (trimmed, upper-cased),
-so reordered or missing columns are handled. Lines longer than the
-header are dropped, short lines are padded with nulls, and a corrupt
-archive or member is reported as a reject row instead of failing the job.
+"""Files as the regulator delivers them: ';'-separated Latin-1 text, plain or as members of ZIP archives.
+
+Spark's CSV reader cannot open ZIP files, so a data source of its own plans
+the read: the directories of all archives are looked up first, and each
+member becomes one partition that reads only that member's bytes. Archives
+and members of any size therefore load in bounded memory, and a lost task
+repeats one member. Each member's header is resolved on its own and columns
+are bound by name (trimmed, upper-cased), so reordered or missing columns are
+handled. Lines longer than the header are dropped, short ones are padded with
+nulls, and whatever cannot be read is reported as a row with a `problem`.
 Only the decoding runs in Python; every filter and join after it is Spark's.
 """
 
 from __future__ import annotations
 
-import sys
 import csv
 import io
+import json
+import sys
 import zipfile
 import zlib
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 # Canonical ledger columns, in the order the regulator publishes them.
 CANONICAL = ("DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL")
-DELIMITED_SUFFIXES = (".csv", ".txt")
+LEDGER_COLUMNS = {name.lower(): [name] for name in CANONICAL}
 ENCODING = "ISO-8859-1"
 BATCH_ROWS = 8192
+DIRECTORIES_AT_ONCE = 32
 
 # Executors receive this module's code with the task, so it need not be installed there.
 register_pickle_by_value(sys.modules[__name__])
 
 # What a damaged, encrypted or unusually compressed member raises when it is opened or read.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, NotImplementedError)
-
-_FIELDS = [c.lower() for c in CANONICAL]
-ARCHIVE_SCHEMA = (
-    "archive_path string, member_name string, line_no int, "
-    + ", ".join(f"{f} string" for f in _FIELDS)
-    + ", problem string"
-)
-_ARROW_SCHEMA = pa.schema(
-    [("archive_path", pa.string()), ("member_name", pa.string()), ("line_no", pa.int32())]
-    + [(f, pa.string()) for f in _FIELDS]
-    + [("problem", pa.string())]
-)
-
-
-class _Batcher:
-    def __init__(self):
-        self.rows: list[tuple] = []
-
-    def add(self, row: tuple):
-        self.rows.append(row)
-        if len(self.rows) >= BATCH_ROWS:
-            yield self.flush()
-
-    def flush(self) -> pa.RecordBatch:
-        columns = list(zip(*self.rows)) if self.rows else [[] for _ in _ARROW_SCHEMA]
-        batch = pa.RecordBatch.from_arrays([pa.array(c, type=t.type) for c, t in zip(columns, _ARROW_SCHEMA)],
-                                           schema=_ARROW_SCHEMA)
-        self.rows = []
-        return batch
-
-
-def _member_is_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
-    """Decompress the member once, discarding the bytes, to check its CRC before emitting rows."""
-    try:
-        with archive.open(info) as stream:
-            while stream.read(1 << 20):
-                pass
-        return True
-    except UNREADABLE:
-        return False
-
-
-def _delimited_rows(archive_path: str, member_name: str, stream):
-    """Rows of one ';'-separated member read from a binary stream, bound by header name.
-
-    None stands for each canonical column the header lacks; lines longer
-    than the header are skipped, shorter ones are padded.
-    """
-    csv.field_size_limit(2**31 - 1)  # a stray quote can join many lines into one field
-    reader = csv.reader(io.TextIOWrapper(stream, encoding=ENCODING, newline=""), delimiter=";", quotechar='"')
-    header = next(reader, None)
-    if header is None:
-        return
-    names = [h.strip().upper() for h in header]
-    where = [names.index(c) if c in names else None for c in CANONICAL]
-    for line_no, fields in enumerate(reader, start=2):
-        if len(fields) > len(names):
-            continue
-        values = [fields[i] if i is not None and i < len(fields) and fields[i] != "" else None for i in where]
-        yield (archive_path, member_name, line_no, *values, None)
-
-
-def _member_rows(archive_path: str, archive: zipfile.ZipFile, info: zipfile.ZipInfo):
-    with archive.open(info) as stream:
-        yield from _delimited_rows(archive_path, info.filename.rsplit("/", 1)[-1], stream)
-
-
-def _plain_rows(archive_path: str, content: bytes):
-    """Rows of a delimited file delivered on its own (not zipped): the file is its own member."""
-    yield from _delimited_rows(archive_path, archive_path.rsplit("/", 1)[-1], io.BytesIO(content))
-
-
-def _explode(batches):
-    out = _Batcher()
-    for batch in batches:
-        paths = batch.column("archive_path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for archive_path, content in zip(paths, contents):
-            if archive_path.lower().endswith(DELIMITED_SUFFIXES):
-                for row in _plain_rows(archive_path, content):
-                    yield from out.add(row)
-                continue
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                members = archive.infolist()
-            except (zipfile.BadZipFile, OSError):
-                yield from out.add((archive_path, None, None, *([None] * len(_FIELDS)), "corrupt archive"))
-                continue
-            for info in members:
-                if not info.filename.lower().endswith(DELIMITED_SUFFIXES):
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError, NotImplementedError)
+
+
+@dataclass
+class Member(InputPartition):
+    """One delimited file, or what is wrong with it. `place` is its number in the archive's directory."""
+
+    path: str
+    name: str | None
+    place: int | None = None
+    problem: str | None = None
+
+
+def _file_system(location: str) -> tuple[fs.FileSystem, str]:
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + location[len("file:") :].lstrip("/")
+    return fs.FileSystem.from_uri(location) if "://" in location else (fs.LocalFileSystem(), location)
+
+
+class DeliveredReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.location = options["path"]
+        self.columns: dict[str, list[str]] = json.loads(options["columns"])
+        self.first_csv_only = options.get("firstcsvonly", "false") == "true"
+        self.zipped, self.plain = options.get("zipped", "true") == "true", options.get("plain", "true") == "true"
+
+    def partitions(self) -> list[Member]:
+        """All members of all files below the location, from the archives' directories alone."""
+        system, root = _file_system(self.location)
+        paths = sorted(f.path for f in system.get_file_info(fs.FileSelector(root, recursive=True)) if f.is_file)
+        archives = [p for p in paths if self.zipped and p.lower().endswith(".zip")]
+        with ThreadPoolExecutor(DIRECTORIES_AT_ONCE) as pool:
+            found = [member for members in pool.map(lambda p: self._members(system, p), archives) for member in members]
+        return found + [Member(p, p.rsplit("/", 1)[-1]) for p in paths if self.plain and p.lower().endswith((".csv", ".txt"))]
+
+    def _members(self, system: fs.FileSystem, path: str) -> list[Member]:
+        try:
+            with system.open_input_file(path) as file, zipfile.ZipFile(file) as archive:
+                names = [(k, i.filename.rsplit("/", 1)[-1]) for k, i in enumerate(archive.infolist()) if not i.is_dir()]
+        except UNREADABLE:
+            return [Member(path, None, problem="corrupt archive")]
+        if self.first_csv_only:
+            names = [(k, name) for k, name in names if name.lower().endswith(".csv")][:1]
+            return [Member(path, name, k) for k, name in names] or [Member(path, None, problem="no '.csv' member")]
+        return [Member(path, name, k, None if name.lower().endswith((".csv", ".txt")) else "not delimited") for k, name in names]
+
+    def read(self, member: Member | None) -> Iterator[pa.RecordBatch]:
+        """The records of one member; Spark asks once with no member if there are no files."""
+        if getattr(member, "path", None) is None:
+            return
+        short = "/".join(member.path.split("/")[-2:])
+        if member.problem:
+            yield self._batch(short, member.name, [self._empty(member.problem)])
+            return
+        system, _ = _file_system(self.location)
+        with system.open_input_file(member.path) as file:
+            if member.place is None:
+                yield from self._text(short, member.name, file)
+                return
+            with zipfile.ZipFile(file) as archive:
+                info = archive.infolist()[member.place]
+                if not self._is_intact(archive, info):
+                    yield self._batch(short, member.name, [self._empty("corrupt member")])
+                    return
+                with archive.open(info) as stream:
+                    yield from self._text(short, member.name, stream)
+
+    @staticmethod
+    def _is_intact(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bool:
+        """Decompress the member once, discarding the bytes, to check its CRC before any row is given out."""
+        try:
+            with archive.open(info) as stream:
+                while stream.read(1 << 20):
+                    pass
+            return True
+        except UNREADABLE:
+            return False
+
+    def _text(self, path: str, name: str, stream) -> Iterator[pa.RecordBatch]:
+        """The header as a row of its own, then all lines, bound by the header's names."""
+        csv.field_size_limit(2**31 - 1)  # a stray quote can join many lines into one field
+        reader = csv.reader(io.TextIOWrapper(stream, encoding=ENCODING, newline=""), delimiter=";", quotechar='"')
+        header = next(reader, None)
+        if header is None:
+            yield self._batch(path, name, [self._empty("empty file")])
+            return
+        names = [h.strip().upper() for h in header]
+        where = [next((names.index(a) for a in aliases if a in names), -1) for aliases in self.columns.values()]
+        present = sum(1 << k for k, at in enumerate(where) if at >= 0)
+        rows = [(1, present, *[None] * len(where), header, None)]
+        try:
+            for line_no, fields in enumerate(reader, start=2):
+                if len(fields) > len(names):
                     continue
-                if not _member_is_intact(archive, info):
-                    yield from out.add((archive_path, info.filename, None, *([None] * len(_FIELDS)), "corrupt member"))
-                    continue
-                try:
-                    for row in _member_rows(archive_path, archive, info):
-                        yield from out.add(row)
-                except csv.Error:
-                    yield from out.add((archive_path, info.filename, None, *([None] * len(_FIELDS)), "unreadable text"))
-    if out.rows:
-        yield out.flush()
+                rows.append((line_no, present, *((fields[i] or None) if 0 <= i < len(fields) else None for i in where), None, None))
+                if len(rows) >= BATCH_ROWS:
+                    yield self._batch(path, name, rows)
+                    rows = []
+        except csv.Error:
+            rows.append(self._empty("unreadable text"))
+        yield self._batch(path, name, rows)
 
+    def _empty(self, problem: str) -> tuple:
+        return (None, None, *[None] * len(self.columns), None, problem)
 
-def scan_ledger_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every delimited member of the ZIP files under `path`, plus reject rows.
+    def _batch(self, path: str, name: str | None, rows: list[tuple]) -> pa.RecordBatch:
+        types = [pa.int32(), pa.int32(), *[pa.string()] * len(self.columns), pa.list_(pa.string()), pa.string()]
+        values = [pa.array(column, type=t) for column, t in zip(zip(*rows), types)] if rows else [pa.array([], type=t) for t in types]
+        who = [pa.array([text] * len(rows), type=pa.string()) for text in (path, name)]
+        return pa.RecordBatch.from_arrays([*who, *values], names=["archive_path", "member_name", "line_no", "present", *self.columns, "header", "problem"])
 
-    archive_path is the archive's location relative to the archive folder,
-    'YYYY/QTYYYY.zip'. Reject rows carry a `problem` and no line.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.[zZ][iI][pP]")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("archive_path"), "content")
-    )
-    return files.mapInArrow(_explode, ARCHIVE_SCHEMA)
 
+class DeliveredFiles(DataSource):
+    """Options: `columns` (JSON: output name to the header names that may hold it, best first), `firstCsvOnly`, `zipped`, `plain`."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "delivered"
 
-def scan_ledger_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like `scan_ledger_archives`, for ';'-separated Latin-1 files delivered unzipped.
+    def schema(self) -> str:
+        columns = "".join(f"{c} string, " for c in json.loads(self.options["columns"]))
+        return f"archive_path string, member_name string, line_no int, present int, {columns}header array<string>, problem string"
 
-    Each '.csv' or '.txt' file is one member with its own header; archive_path
-    and member_name are the file's location and name.
+    def reader(self, schema) -> DeliveredReader:
+        return DeliveredReader({k.lower(): v for k, v in self.options.items()})
+
+
+def scan_delivered(spark: SparkSession, path: str, columns: dict[str, list[str]], **options: bool) -> DataFrame:
+    """Every record of every delimited file and ZIP member below `path`, with its file and place.
+
+    archive_path is a file's folder and name, as 'YYYY/QTYYYY.zip'. Line 1 is
+    a member's header, listed in `header` as it stands; the other lines hold
+    the named columns, an empty field as null. `present` has bit k set if the
+    member has column k. What cannot be read has a `problem` and no lines,
+    but for text that breaks off: there, the lines before the break stay.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .where(F.lower(F.col("path")).endswith(".csv") | F.lower(F.col("path")).endswith(".txt"))
-        .select(F.regexp_extract("path", r"([^/]+/[^/]+)$", 1).alias("archive_path"), "content")
-    )
-    return files.mapInArrow(_explode, ARCHIVE_SCHEMA)
+    spark.dataSource.register(DeliveredFiles)
+    given = {"firstCsvOnly": False, "zipped": True, "plain": True, **options}
+    return spark.read.format("delivered").options(columns=json.dumps(columns), **{k: str(v).lower() for k, v in given.items()}).load(path)
+
+
+def has_column(columns: dict[str, list[str]], name: str):
+    """Whether the member that a record comes from has the column `name`."""
+    return F.col("present").bitwiseAND(1 << list(columns).index(name)) != 0
 
 
 def read_ledger_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Lines read from the ledger archives under `path` (reject rows removed)."""
-    return scan_ledger_archives(spark, path).where(F.col("problem").isNull()).drop("problem")
+    """All lines of the ledger archives (ZIP files) below `path`, with the canonical columns."""
+    records = scan_delivered(spark, path, LEDGER_COLUMNS, plain=False).where("line_no > 1")
+    return records.select("archive_path", "member_name", "line_no", *LEDGER_COLUMNS)
 
 
-def archive_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """Corrupt archives and members found under `path`."""
-    return scan_ledger_archives(spark, path).where(F.col("problem").isNotNull()).select(
-        "archive_path", "member_name", "problem"
-    )
+def read_ledger_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_ledger_archives`, for ledger files delivered unzipped; each is its own member."""
+    records = scan_delivered(spark, path, LEDGER_COLUMNS, zipped=False).where("line_no > 1")
+    return records.select("archive_path", "member_name", "line_no", *LEDGER_COLUMNS)

@@ -10,6 +10,7 @@ RAW_TABLES = (
     "registry_rows",
     "ledger_members",
     "ledger_lines",
+    "ledger_recalls",
     "api_calls",
 )
 

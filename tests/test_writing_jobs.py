@@ -49,7 +49,7 @@ def test_consolidation_job_reports_its_counts(spark, data_root):
     metrics = ledger.run_consolidation(spark, data_dir, out, drop_zeros=True)
     assert metrics == {"rows_written": full.count() - zeros, "unparsable_amounts": unparsable,
                        "zero_lines_removed": zeros}
-    assert spark.read.parquet(f"{out}/consolidated").count() == full.count() - zeros
+    assert ledger.read_consolidated(spark, out).count() == full.count() - zeros
     assert spark.read.parquet(f"{out}/rejects").count() == ledger.ingest_rejects(spark, data_dir).count()
 
 
@@ -69,3 +69,18 @@ def test_fact_sheets_hold_every_operator_and_period(spark, data_root):
         expected.append((*r, money(sum(periods.values())), history))
     got = [(*r[:-1], [tuple(entry) for entry in r.history]) for r in exports.operator_fact_sheets(spark, odd).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr) and got
+
+
+def test_a_period_without_lines_is_emptied(spark):
+    # Made-up members of two quarters; the second run finds the first quarter's only member unreadable.
+    members = "member_id bigint, archive_path string, member_name string, header array<string>, readable boolean, published_at timestamp"
+    header, day = ["CD_CONTA_CONTABIL", "VL_SALDO_FINAL", "REG_ANS"], dt.datetime(2024, 8, 1)
+    lines = spark.createDataFrame(
+        [(1, 2, None, "7", "41", None, None, "1,00", None), (2, 2, None, "7", "41", None, None, "2,00", None)],
+        "member_id bigint, line_no int, data string, reg_ans string, cd_conta_contabil string, descricao string, "
+        "vl_saldo_inicial string, vl_saldo_final string, extra_fields string")
+    out = fresh_dir(spark, "emptied-test")
+    for readable, left in ((True, [(2024, 1), (2024, 2)]), (False, [(2024, 2)]), (True, [(2024, 1), (2024, 2)])):
+        listed = spark.createDataFrame([(1, "2024/1T2024.zip", "a.csv", header, readable, day), (2, "2024/2T2024.zip", "a.csv", header, True, day)], members)
+        assert ledger.write_consolidation(listed, lines, out)["rows_written"] == len(left)
+        assert sorted((r.year, r.quarter) for r in ledger.read_consolidated(spark, out).collect()) == left
