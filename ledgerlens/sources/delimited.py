@@ -62,3 +62,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType) -> DataFr
         .schema(schema)
         .csv(path)
     )
+
+
+def delimited_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of ';' text written by `write_delimited`, without the byte-order mark."""
+    first = spark.read.options(**_COMMON).option("header", "true").option("multiLine", "true").csv(path).columns
+    return [name.lstrip(BOM) for name in first]
