@@ -41,3 +41,14 @@ def test_targets_and_repeats(request, name):
         own = [r for r in got if r.source == source]
         taken = sum(r.copies * r["size"] for r in own)
         assert abs(taken - target[source]) <= max(r["size"] for r in own)
+
+
+def test_a_source_with_one_very_large_document_meets_its_target(spark):
+    # Invented sizes: one document holds a quarter of its source, the others are of all lengths.
+    rows = [(i, f"s{i % 4}", "w " * (3000 if i < 4 else 20 + i * 37 % 900)) for i in range(100)]
+    taken, target = {}, {}
+    for r in mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, source string, text string")).collect():
+        taken[r.source] = taken.get(r.source, 0) + r["copies"] * r["size"]
+        target[r.source] = r.target
+        assert 0 <= r["copies"] <= 2
+    assert all(abs(taken[s] - target[s]) < 0.02 * target[s] for s in taken)
