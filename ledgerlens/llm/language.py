@@ -10,6 +10,7 @@ labels, so each is read once per worker and counted as often as it occurs.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -23,7 +24,8 @@ UNKNOWN = "und"
 MOST_BYTES = 24  # longer words are read in pieces of this many bytes
 TEXTS_AT_ONCE = 256  # texts whose words a worker holds together
 MOST_WORDS = 400_000  # labelled words that a worker remembers before it starts anew
-_words = re.compile(r"[^\W\d_]+")
+_signs = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())  # as ½ and ²
+_words = re.compile(rf"[^\W\d_{_signs}]+")
 
 
 @dataclass
@@ -94,7 +96,7 @@ class ByteNetwork:
 
     def label_words(self, words: list[str]) -> np.ndarray:
         """Summed log-probabilities of the byte positions of each word, per language, and the number of positions."""
-        pieces = [(i, b[j : j + MOST_BYTES]) for i, b in enumerate(w.encode("utf-8", "replace") for w in words) for j in range(0, len(b), MOST_BYTES)]
+        pieces = [(i, piece) for i, word in enumerate(words) for piece in _pieces(word)]
         out = np.zeros((len(words), len(self.languages) + 1), np.float32)
         pieces.sort(key=lambda p: len(p[1]))
         for at in range(0, len(pieces), 2048):
@@ -107,6 +109,18 @@ class ByteNetwork:
         return out
 
 
+def _pieces(word: str) -> list[bytes]:
+    """The word's bytes, in pieces of up to MOST_BYTES that end between characters."""
+    whole = word.encode("utf-8", "replace")
+    cuts = [0]
+    while len(whole) - cuts[-1] > MOST_BYTES:
+        end = cuts[-1] + MOST_BYTES
+        while whole[end] & 0xC0 == 0x80:
+            end -= 1
+        cuts.append(end)
+    return [whole[a:b] for a, b in zip(cuts, [*cuts[1:], None])]
+
+
 def _padded(words: list[bytes]) -> np.ndarray:
     codes = np.full((len(words), max(map(len, words))), 256, np.int64)
     for row, word in zip(codes, words):
@@ -119,7 +133,7 @@ def train(sample: list[tuple[str, str]], hidden: int = 8, batch: int = 256, pass
     languages = sorted({language for language, _ in sample})
     model, random = ByteNetwork.fresh(languages, hidden, seed), np.random.default_rng(seed)
     words = sorted(
-        ((w.encode()[:MOST_BYTES], languages.index(language)) for language, text in sample for w in _words.findall(text.lower())),
+        ((piece, languages.index(language)) for language, text in sample for w in _words.findall(text.lower()) for piece in _pieces(w)),
         key=lambda x: len(x[0]),
     )
     batches = [words[i : i + batch] for i in range(0, len(words), batch)]
@@ -138,13 +152,14 @@ def train(sample: list[tuple[str, str]], hidden: int = 8, batch: int = 256, pass
 
 
 def training_sample(labelled: DataFrame, per_language: int = 400, characters: int = 500) -> list[tuple[str, str]]:
-    """Up to `per_language` documents of each language, spread by a hash of doc_id, with `characters` of text each.
+    """Up to `per_language` documents of each language, spread by a hash of doc_id, with a stretch of `characters` of each text.
 
     `labelled` holds doc_id, text and lang; rows without text or language are
     not used. This bounded sample only fits the network; predictions read
     whole texts.
     """
-    snippet = F.struct(F.xxhash64("doc_id", F.lit(1)).alias("h"), F.substring("text", 1, characters).alias("text"))
+    start = 1 + F.pmod(F.xxhash64("doc_id", F.lit(2)), 1 + F.greatest(F.char_length("text") - characters, F.lit(0)))
+    snippet = F.struct(F.xxhash64("doc_id", F.lit(1)).alias("h"), F.substring("text", start.cast("int"), F.lit(characters)).alias("text"))
     spread = (
         labelled.where("text is not null and lang is not null")
         .groupBy("lang", F.pmod(F.xxhash64("doc_id"), F.lit(per_language)).alias("bucket"))

@@ -54,3 +54,15 @@ def test_gradients_match_finite_differences():
 def test_nothing_to_learn_from(no_docs, docs):
     model = language.train(language.training_sample(no_docs))
     assert {r.p.lang_pred for r in docs.select(language.predict_language(F.col("text"), model).alias("p")).collect()} == {"und"}
+
+
+def test_numeric_signs_are_no_letters(spark, docs):
+    model = language.train(language.training_sample(docs))
+    texts = spark.createDataFrame([("½ ² ½",), ("① Ⅷ²",), ("½ word",), ("日" * 50,)], "text string")
+    got = [r.p.lang_pred for r in texts.select(language.predict_language(F.col("text"), model).alias("p")).collect()]
+    assert got[0] == "und" and "und" not in got[2:]
+
+
+def test_long_words_are_cut_between_characters():
+    pieces = language._pieces("日é" * 40)
+    assert b"".join(pieces).decode() == "日é" * 40 and all(len(p) <= language.MOST_BYTES and p.decode() for p in pieces)
