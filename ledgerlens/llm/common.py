@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # White space and letters as the corpus operators define them: ASCII only.
@@ -11,20 +13,36 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's `spark.checkpoint.dir`; where none is set, a folder below the warehouse, which all executors share."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return context.getCheckpointDir()
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Write `df` to the cluster's checkpoint folder and go on from the written rows.
 
     Later steps neither repeat the work nor depend on executors that may be
-    lost. The folder is the session's `spark.checkpoint.dir`; where none is
-    set, one below the warehouse, which all executors share, is used.
+    lost.
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        context.setCheckpointDir(configured or f"{df.sparkSession.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Like `settled`, but as Parquet files, whose size the planner knows.
+
+    A join then broadcasts these rows only if they are below the session's
+    limit for that, and shuffles both sides otherwise.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/measured/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until no column of `df` is called so, whatever the case."""
     taken = {c.lower() for c in df.columns}

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from ledgerlens.llm.similar_sets import ODD, mixed, similar_groups
 
-PARTS = 3  # parts of a group, of which one is left out
+PARTS = 2  # parts of a group, of which one is left out; more parts make rarer signatures, but more of them
 
 
 def size_bands(percent: int, largest: int = 2**40) -> list[int]:

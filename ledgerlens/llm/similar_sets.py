@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import settled
+from ledgerlens.llm.common import measured, settled
 from ledgerlens.operators.graph import connected_components
 
 SKETCH_LONGS = 8
@@ -126,16 +126,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _relabelled(keyed: DataFrame, links: DataFrame) -> DataFrame:
-    """`keyed` with the components that `links` make."""
+    """`keyed` (key, id) with the components that `links` make."""
     found = connected_components(links, "a", "b").withColumnRenamed("component", "joined")
     joined = keyed.join(found, F.col("id") == F.col("node"), "left")
-    return joined.withColumn("component", F.coalesce("joined", "id")).drop("node", "joined")
+    return joined.select("key", "id", F.coalesce("joined", "id").alias("component"))
 
 
 def _several_components(keyed: DataFrame) -> DataFrame:
-    """Rows of keys that several components share, with the key's smallest id (`leader`)."""
-    keys = keyed.groupBy("key").agg(F.min("id").alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return keyed.join(keys.where("low < high").drop("low", "high"), "key")
+    """Rows of keys that several components share, with the smallest of these components (`leader`)."""
+    keys = keyed.groupBy("key").agg(F.min("component").alias("leader"), F.max("component").alias("last"))
+    return keyed.join(keys.where("leader < last").select("key", "leader"), "key")
 
 
 def similar_groups(docs: DataFrame, percent: int, shingle_words: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -149,16 +149,17 @@ def similar_groups(docs: DataFrame, percent: int, shingle_words: int, keys_of: C
     """
     signed = settled(signed_sets(docs.where("doc_id is not null"), shingle_words, keys_of))
     same = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id"))
-    first = signed.join(same, "content").where("doc_id = id").dropDuplicates(["content"])
-    keyed = first.select(F.explode("keys").alias("key"), "id", "n_shingles", F.col("id").alias("component"))
-    unsettled = settled(_several_components(keyed))
-    texts = docs.select("doc_id", "text").join(unsettled.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    first = signed.select("doc_id", "content", "keys").join(same, (signed["content"] == same["content"]) & (F.col("doc_id") == F.col("id")), "left_semi")
+    keyed = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("component"))
+    unsettled = settled(_several_components(keyed).withColumnRenamed("component", "id"))
+    texts = docs.select("doc_id", "text").join(measured(unsettled.select(F.col("id").alias("doc_id")).distinct()), "doc_id")
     sets = settled(texts.select(F.col("doc_id").alias("id"), _sets_of(F.col("text"), shingle_words).alias("s")).select("id", "s.*"))
 
-    met = unsettled.where("component <> leader").groupBy("id").agg(F.min("leader").alias("leader"))
+    met = unsettled.where("id <> leader").groupBy("id").agg(F.min("leader").alias("leader"))
     links = settled(_confirmed(met.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets, percent))
-    left = _several_components(_relabelled(unsettled.drop("leader"), links)).drop("leader")
-    pairs = settled(_pairs_between(settled(left.join(sets.select("id", "sketch"), "id")), percent))
+    left = _several_components(_relabelled(unsettled, links)).drop("leader")
+    sketches = sets.select("id", F.size("shingles").alias("n_shingles"), "sketch")
+    pairs = settled(_pairs_between(settled(left.join(sketches, "id")), percent))
     links = settled(links.union(_confirmed(pairs, sets, percent)))
 
     groups = connected_components(links, "a", "b")
