@@ -1,7 +1,8 @@
-"""Command line: run the quarterly refresh, the incremental load, or one job and print its rows.
+"""Command line: run the quarterly refresh, the incremental load, the report from delivered files, or one job.
 
     python -m ledgerlens refresh DATA_DIR OUT_DIR
     python -m ledgerlens incremental DATA_DIR OUT_DIR
+    python -m ledgerlens report ARCHIVES REGISTRY_FILES OUT_DIR
     python -m ledgerlens job NAME DATA_DIR [--rows N] [--out PATH]
 
 With --out, a job's result is written as Parquet to PATH instead of printed.
@@ -13,6 +14,7 @@ import argparse
 import inspect
 
 from ledgerlens.plans import analytics, api, exports, ledger, listings, registry, star
+from ledgerlens.plans.delivered import report_delivered
 from ledgerlens.plans.incremental import run_load_star_incremental
 from ledgerlens.plans.refresh import run_quarterly_refresh
 from ledgerlens.session import build_session
@@ -40,6 +42,10 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(command)
         p.add_argument("data_dir")
         p.add_argument("out_dir")
+    p = sub.add_parser("report")
+    p.add_argument("archives")
+    p.add_argument("registry_files")
+    p.add_argument("out_dir")
     p = sub.add_parser("job")
     p.add_argument("name", choices=sorted(jobs()))
     p.add_argument("data_dir")
@@ -52,6 +58,8 @@ def main(argv: list[str] | None = None) -> None:
         run_quarterly_refresh(spark, args.data_dir, args.out_dir).show(truncate=False)
     elif args.command == "incremental":
         print(run_load_star_incremental(spark, args.data_dir, args.out_dir).count(), "expense rows loaded")
+    elif args.command == "report":
+        report_delivered(spark, args.archives, args.registry_files, args.out_dir).show(truncate=False)
     else:
         result = jobs()[args.name](spark, args.data_dir)
         if args.out:
