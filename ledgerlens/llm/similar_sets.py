@@ -2,10 +2,11 @@
 
 Operators differ in the keys they make; what follows is the same for all.
 Equal sets are one document from the start. Each document is first compared
-with one leader only, the smallest document of its keys. That settles most
-of a group of thousands of near copies in one comparison each. What is then
-left under a key are pairs between different components. They are named only
-if their sketches allow them to be similar, and compared on their full sets.
+with one leader only, a document of the smallest component under one of its
+keys, in turns as long as enough of them find a link. That settles most of a
+group of thousands of near copies in a few comparisons each. What is then left under a
+key are pairs between different components. They are named only if their
+sketches allow them to be similar, and compared on their full sets.
 
 A sketch holds one bit for every value of a hash: whether an odd number of
 the set's shingles has it. Two sets differ in at least as many shingles as
@@ -26,6 +27,7 @@ from ledgerlens.llm.common import measured, settled
 from ledgerlens.operators.graph import connected_components
 
 SKETCH_LONGS = 8
+WORTHWHILE = 200  # another turn of leaders follows if more than one in so many comparisons found a link
 ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
 
 
@@ -133,9 +135,16 @@ def _relabelled(keyed: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _several_components(keyed: DataFrame) -> DataFrame:
-    """Rows of keys that several components share, with the smallest of these components (`leader`)."""
-    keys = keyed.groupBy("key").agg(F.min("component").alias("leader"), F.max("component").alias("last"))
-    return keyed.join(keys.where("leader < last").select("key", "leader"), "key")
+    """Rows of keys that several components share, with the smallest id of the smallest component (`leader`)."""
+    first = F.min(F.struct("component", "id")).alias("first")
+    keys = keyed.groupBy("key").agg(first, F.max("component").alias("last")).where("first.component < last")
+    return keyed.join(keys.select("key", F.col("first.component").alias("smallest"), F.col("first.id").alias("leader")), "key")
+
+
+def _with_leaders(contested: DataFrame, turn: int) -> DataFrame:
+    """(a, b): every document outside the smallest component of a key with one of its leaders, another one each turn."""
+    drawn = F.min_by("leader", F.xxhash64("leader", F.lit(turn)))
+    return contested.where("component <> smallest").groupBy(F.col("id").alias("b")).agg(drawn.alias("a")).select("a", "b")
 
 
 def similar_groups(docs: DataFrame, percent: int, shingle_words: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -150,14 +159,21 @@ def similar_groups(docs: DataFrame, percent: int, shingle_words: int, keys_of: C
     signed = settled(signed_sets(docs.where("doc_id is not null"), shingle_words, keys_of))
     same = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id"))
     first = signed.select("doc_id", "content", "keys").join(same, (signed["content"] == same["content"]) & (F.col("doc_id") == F.col("id")), "left_semi")
-    keyed = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("component"))
-    unsettled = settled(_several_components(keyed).withColumnRenamed("component", "id"))
+    keyed = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
+    unsettled = settled(keyed.join(shared, "key"))
     texts = docs.select("doc_id", "text").join(measured(unsettled.select(F.col("id").alias("doc_id")).distinct()), "doc_id")
     sets = settled(texts.select(F.col("doc_id").alias("id"), _sets_of(F.col("text"), shingle_words).alias("s")).select("id", "s.*"))
 
-    met = unsettled.where("id <> leader").groupBy("id").agg(F.min("leader").alias("leader"))
-    links = settled(_confirmed(met.select(F.col("leader").alias("a"), F.col("id").alias("b")), sets, percent))
-    left = _several_components(_relabelled(unsettled, links)).drop("leader")
+    contested, links, turn = _several_components(unsettled.withColumn("component", F.col("id"))), None, 0
+    while True:
+        compared = settled(_with_leaders(contested, turn))
+        found = settled(_confirmed(compared, sets, percent))
+        links, turn = found if links is None else links.union(found), turn + 1
+        contested = settled(_several_components(_relabelled(unsettled, links)))
+        if found.count() * WORTHWHILE <= compared.count():
+            break
+    left = contested.select("key", "id", "component")
     sketches = sets.select("id", F.size("shingles").alias("n_shingles"), "sketch")
     pairs = settled(_pairs_between(settled(left.join(sketches, "id")), percent))
     links = settled(links.union(_confirmed(pairs, sets, percent)))
