@@ -23,6 +23,7 @@ from ledgerlens.llm.common import rank_within
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 ROWS_PER_SLICE = 500
+TEXTS_AT_ONCE = 500  # token ids of more texts are never held together
 
 
 def default_tokenizer() -> str:
@@ -84,14 +85,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_le
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = _TokenIds(definition)
         for texts in batches:
-            rows = []
-            for text in texts:
-                ids = known.of(text or "") + end
-                rows.append([
-                    {"piece": k, "start": k * sequence_length, "length": len(part) // 4, "ids": part}
-                    for k, part in enumerate(ids[i : i + 4 * sequence_length] for i in range(0, len(ids), 4 * sequence_length))
-                ])
-            yield pd.Series(rows)
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                rows = []
+                for text in texts[at : at + TEXTS_AT_ONCE]:
+                    ids = known.of(text or "") + end
+                    rows.append([
+                        {"piece": k, "start": k * sequence_length, "length": len(part) // 4, "ids": part}
+                        for k, part in enumerate(ids[i : i + 4 * sequence_length] for i in range(0, len(ids), 4 * sequence_length))
+                    ])
+                yield pd.Series(rows)
 
     return docs.select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*")
 

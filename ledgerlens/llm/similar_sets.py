@@ -27,6 +27,7 @@ from ledgerlens.llm.common import measured, settled
 from ledgerlens.operators.graph import connected_components
 
 SKETCH_LONGS = 8
+TEXTS_AT_ONCE = 500  # shingle sets of more texts are never held together
 WORTHWHILE = 200  # another turn of leaders follows if more than one in so many comparisons found a link
 ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
 
@@ -90,8 +91,9 @@ def _sets_of(text: Column, shingle_words: int) -> Column:
     def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for texts in batches:
-            own = [shingle_set(t, hashes, shingle_words) for t in texts]
-            yield pd.DataFrame({"shingles": [np.sort(s.view(np.int64)) for s in own], "sketch": list(map(sketch, own))})
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                own = [shingle_set(t, hashes, shingle_words) for t in texts[at : at + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"shingles": [np.sort(s.view(np.int64)) for s in own], "sketch": list(map(sketch, own))})
 
     return sets(text)
 
