@@ -27,6 +27,11 @@ def quarter_index(year: Column, quarter: Column) -> Column:
     return year * 4 + quarter
 
 
+def next_quarter_start(year: Column, quarter: Column) -> Column:
+    """The first day after a quarter."""
+    return F.make_date(year + F.floor(quarter / 4).cast("int"), quarter % 4 * 3 + 1, F.lit(1))
+
+
 def period_caption(period_label: Column, year: Column) -> Column:
     """A period as people read it: '<label>/<year>'."""
     return F.concat_ws("/", period_label, year.cast("string"))

@@ -7,13 +7,13 @@ number of characters), never by pairing all accounts of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import parse_br_amount
 from ledgerlens.functions.keys import leading_int
 from ledgerlens.functions.text import strip_ws
-from ledgerlens.operators.consolidation import consolidate_with_raw, lines_of_counted_members
+from ledgerlens.operators.consolidation import kept_lines, lines_of_counted_members
 
 TOTAL = "decimal(28,2)"
 GROUP = ("member_id", "operator_id")
@@ -29,24 +29,71 @@ def proper_prefixes(df: DataFrame, account: str = "account") -> DataFrame:
     ).withColumn("prefix", F.substring(F.col(account), F.lit(1), F.col("prefix_len")))
 
 
-def leaf_account_expenses(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per (operator_id, year, quarter): all lines and totals, and those of leaf accounts only.
+def with_leaf_flag(members: DataFrame, lines: DataFrame, **columns: Column) -> DataFrame:
+    """Consolidated lines with an operator, their account, the given columns and `is_leaf`.
 
     A line is not a leaf when another line of the same member and operator
     has a longer account starting with its account, i.e. its account is a
     proper prefix of some account of the group.
     """
-    kept = consolidate_with_raw(members, lines).where(F.col("operator_id").isNotNull())
+    kept = kept_lines(members, lines, account=strip_ws(F.col("cd_conta_contabil")), **columns).where(F.col("operator_id").isNotNull())
     parents = proper_prefixes(kept.select(*GROUP, "account")).select(
         *GROUP, F.col("prefix").alias("account")
     ).distinct()
     flagged = kept.join(parents.withColumn("is_parent", F.lit(True)), [*GROUP, "account"], "left")
-    leaf = F.col("is_parent").isNull()
-    return flagged.groupBy("operator_id", "year", "quarter").agg(
+    return flagged.withColumn("is_leaf", F.col("is_parent").isNull()).drop("is_parent")
+
+
+def leaf_account_expenses(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per (operator_id, year, quarter): all lines and totals, and those of leaf accounts only."""
+    return with_leaf_flag(members, lines).groupBy("operator_id", "year", "quarter").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(leaf).alias("leaf_lines"),
+        F.count_if("is_leaf").alias("leaf_lines"),
         F.sum("amount").cast(TOTAL).alias("all_total"),
-        F.sum(F.when(leaf, F.col("amount"))).cast(TOTAL).alias("leaf_total"),
+        F.sum(F.when(F.col("is_leaf"), F.col("amount"))).cast(TOTAL).alias("leaf_total"),
+    )
+
+
+def quarter_movements(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each operator spent within each quarter: closing minus opening balances of its leaf accounts.
+
+    Lines without a readable opening or closing balance are counted, not summed.
+    """
+    leaves = with_leaf_flag(members, lines, opening=parse_br_amount(F.col("vl_saldo_inicial"))).where("is_leaf")
+    movement = F.col("amount") - F.col("opening")
+    return leaves.groupBy("operator_id", "year", "quarter").agg(
+        F.count(F.lit(1)).alias("leaf_lines"),
+        F.count_if(movement.isNull()).alias("incomplete_lines"),
+        F.coalesce(F.sum(movement), F.lit(0)).cast(TOTAL).alias("movement"),
+    )
+
+
+def expenses_by_account(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """Quarterly totals of every account, with its parent account and its most frequent description.
+
+    The ledger is read once: its sums per account, description, quarter and
+    operator are written to the checkpoint folder, and all else comes from them.
+    """
+    kept = kept_lines(members, lines, account=strip_ws(F.col("cd_conta_contabil")), description=F.col("descricao"))
+    sums = kept.groupBy("account", "description", "year", "quarter", "operator_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("total")
+    ).checkpoint()
+    totals = (
+        sums.groupBy("account", "year", "quarter", "operator_id").agg(F.sum("total").alias("total"))
+        .groupBy("account", "year", "quarter")
+        .agg(F.count("operator_id").alias("operators"), F.coalesce(F.sum("total"), F.lit(0)).cast(TOTAL).alias("total"))
+    )
+    texts = sums.where("description is not null").groupBy("account", "description").agg(F.sum("lines").alias("lines"))
+    usual = texts.groupBy("account").agg(F.min_by("description", F.struct(-F.col("lines"), "description")).alias("description"))
+    accounts = sums.select("account").distinct()
+    parents = (
+        proper_prefixes(accounts)
+        .join(accounts.select(F.col("account").alias("prefix")), "prefix")
+        .groupBy("account")
+        .agg(F.max_by("prefix", "prefix_len").alias("parent"))
+    )
+    return totals.join(usual, "account", "left").join(parents, "account", "left").select(
+        "account", "year", "quarter", "parent", "description", "operators", "total"
     )
 
 

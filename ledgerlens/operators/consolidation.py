@@ -69,7 +69,7 @@ def kept_lines(members: DataFrame, lines: DataFrame, **columns: Column) -> DataF
     every column, so repeats go by comparing the parsed values alone: texts
     are not shuffled, and the step hashes instead of sorting.
     """
-    joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final")
+    joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
     kept = joined.where(
         F.col("extra_fields").isNull()
         & expense_filter(strip_ws(F.col("cd_conta_contabil")), F.col("descricao"), F.col("has_description"))

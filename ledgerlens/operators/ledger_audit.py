@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import parse_br_amount
@@ -13,6 +15,7 @@ from ledgerlens.operators.consolidation import (
     consolidate_with_raw,
     description_matches,
     distinct_counted_lines,
+    kept_lines,
     lines_of_counted_members,
 )
 
@@ -136,3 +139,36 @@ def restatement_changes(members: DataFrame, lines: DataFrame) -> DataFrame:
         parse_br_amount(F.col("old_raw")).alias("old_amount"),
         parse_br_amount(F.col("new_raw")).alias("new_amount"),
     )
+
+
+def unusual_amounts(members: DataFrame, lines: DataFrame, min_lines: int = 8) -> DataFrame:
+    """Lines whose amount lies far outside what the same operator reports on the same account.
+
+    Bounds are 1.5 times the distance between the exact quartiles below the
+    first and above the third. Groups of fewer than `min_lines` lines are
+    not judged. One operator and account has a line per member at most a few
+    times, so its group is small however long the ledger is.
+    """
+    kept = kept_lines(members, lines, account=strip_ws(F.col("cd_conta_contabil"))).where("operator_id is not null and amount is not null")
+    group = Window.partitionBy("operator_id", "account")
+    ranked = kept.select(
+        "*",
+        (F.row_number().over(group.orderBy("amount", "member_id", "line_no")) - 1).alias("place"),
+        (F.count(F.lit(1)).over(group) - 1).alias("last"),
+    ).where(F.col("last") >= min_lines - 1)
+
+    def four_times_quartile(k: int) -> Column:
+        """Four times the k-th quartile: exact, since it lies a number of quarters between two amounts."""
+        below, quarters = F.floor(k * F.col("last") / 4), k * F.col("last") % 4
+        low = F.max(F.when(F.col("place") == below, F.col("amount"))).over(group)
+        high = F.max(F.when(F.col("place") == F.least(below + 1, F.col("last")), F.col("amount"))).over(group)
+        return (low * (4 - quarters).cast("decimal(1,0)") + high * quarters.cast("decimal(1,0)")).cast("decimal(24,2)")
+
+    eighth = F.lit(Decimal("0.125"))
+    first, third = F.col("first"), F.col("third")
+    bounded = ranked.select("*", four_times_quartile(1).alias("first"), four_times_quartile(3).alias("third")).select(
+        "member_id", "line_no", "operator_id", "account", "year", "quarter", "amount",
+        ((first * F.lit(Decimal(5)) - third * F.lit(Decimal(3))) * eighth).cast("decimal(28,5)").alias("lower"),
+        ((third * F.lit(Decimal(5)) - first * F.lit(Decimal(3))) * eighth).cast("decimal(28,5)").alias("upper"),
+    )
+    return bounded.where("amount < lower or amount > upper")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.cnpj import cnpj_digits, cnpj_valid
 from ledgerlens.functions.keys import clean_state, strict_int
+from ledgerlens.functions.periods import next_quarter_start
 from ledgerlens.functions.text import normalize_name, strip_ws
 
 # Header names that may hold the operator number, in order of preference.
@@ -204,14 +205,13 @@ def attributes_as_of_quarter(totals: DataFrame, files: DataFrame, rows: DataFram
     listed = reduce_snapshot(rows.join(snaps.select("file_id"), "file_id", "left_semi")).join(snaps, "file_id")
     version = F.struct("published_at", "file_id", *VERSION_COLUMNS)
     versions = listed.groupBy("operator_id").agg(F.collect_list(version).alias("versions"))  # one per snapshot at most
-    next_quarter = F.make_date(F.col("year") + F.floor(F.col("quarter") / 4).cast("int"), F.col("quarter") % 4 * 3 + 1, F.lit(1))
 
     def preference(v):
         known = F.coalesce(v.published_at < F.col("next_quarter").cast("timestamp"), F.lit(False))
         at = F.unix_micros(v.published_at.cast("timestamp"))
         return F.struct(known.alias("known"), F.when(known, at).otherwise(-at).alias("nearest"), v.file_id.alias("file_id"), v.alias("v"))
 
-    dated = totals.join(versions, "operator_id", "left").withColumn("next_quarter", next_quarter)
+    dated = totals.join(versions, "operator_id", "left").withColumn("next_quarter", next_quarter_start(F.col("year"), F.col("quarter")))
     chosen = dated.withColumn("chosen", F.array_max(F.transform("versions", preference)))
     return chosen.select(*totals.columns, *(F.col(f"chosen.v.{c}").alias(c) for c in ("file_id", *VERSION_COLUMNS)))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.cnpj import cnpj_digits
 from ledgerlens.functions.text import fold_accents, like_contains
 from ledgerlens.operators.star import OPERATOR_COLUMNS, with_operator_attributes
 
@@ -103,6 +104,24 @@ def expense_history_calls(calls: DataFrame, expenses: DataFrame, operators) -> D
     )
 
 
+def unanswered_lookups(calls: DataFrame, operators: DataFrame) -> DataFrame:
+    """Tax ids that calls asked for as no operator has them, and the operators that have just their digits.
+
+    One row per tax id as typed: the number of its calls, and operator
+    numbers in ascending order, none if the text holds no digits.
+    """
+    lookups = calls.where(F.col("route").isin(DETAIL_ROUTE, HISTORY_ROUTE) & F.col("cnpj").isNotNull())
+    typed = lookups.dropDuplicates(["call_id"]).groupBy("cnpj").agg(F.count(F.lit(1)).alias("calls"))
+    unanswered = typed.join(operators.select("cnpj"), "cnpj", "left_anti")
+    meant = operators.select("operator_id", F.col("cnpj").alias("digits")).where("digits <> ''")
+    return (
+        unanswered.withColumn("digits", cnpj_digits(F.col("cnpj")))
+        .join(meant, "digits", "left")
+        .groupBy("cnpj", "calls")
+        .agg(F.sort_array(F.collect_set("operator_id")).alias("operator_ids"))
+    )
+
+
 def _list_requests(calls: DataFrame) -> DataFrame:
     return calls_on(calls, LIST_ROUTE).select(
         "call_id",

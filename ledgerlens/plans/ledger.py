@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import accounts, consolidation, ledger_audit, members
+from ledgerlens.operators import accounts, consolidation, filings, ledger_audit, members, revisions
 from ledgerlens.plans.staging import PeriodTable
 from ledgerlens.sources.tables import Tables
 
@@ -92,6 +92,36 @@ def leaf_account_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.leaf_account_expenses(t.ledger_members, t.ledger_lines)
 
 
+def quarter_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each operator spent within each quarter, by the balances of its most detailed accounts."""
+    t = Tables(spark, data_dir)
+    return accounts.quarter_movements(t.ledger_members, t.ledger_lines)
+
+
+def expenses_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly totals of every account, with its parent and usual description."""
+    t = Tables(spark, data_dir)
+    return accounts.expenses_by_account(t.ledger_members, t.ledger_lines)
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str, min_lines: int = 8) -> DataFrame:
+    """Lines far outside what their operator usually reports on the account."""
+    t = Tables(spark, data_dir)
+    return ledger_audit.unusual_amounts(t.ledger_members, t.ledger_lines, min_lines)
+
+
+def expense_total_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every total that an operator's quarter ever had, and when it held."""
+    t = Tables(spark, data_dir)
+    return revisions.expense_total_revisions(t.ledger_members, t.ledger_lines, t.ledger_recalls)
+
+
+def missing_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered operators without ledger lines in a quarter."""
+    t = Tables(spark, data_dir)
+    return filings.missing_filings(t.ledger_members, t.ledger_lines, t.registry_files, t.registry_rows)
+
+
 def account_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose balance differs from the sum of their direct sub-accounts."""
     t = Tables(spark, data_dir)

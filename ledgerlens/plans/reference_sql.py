@@ -253,6 +253,73 @@ SELECT operator_id, year, quarter, count(*) AS lines, count_if(NOT is_parent) AS
   CAST(sum(CASE WHEN NOT is_parent THEN amount END) AS DECIMAL(28,2)) AS leaf_total
 FROM flag GROUP BY operator_id, year, quarter"""
 
+QUARTER_MOVEMENTS = f"""WITH {COUNTED_LINES_CTE},
+k AS (SELECT *, {_parse_amount('vl_saldo_inicial')} AS opening FROM kept WHERE operator_id IS NOT NULL),
+leaf AS (SELECT * FROM k WHERE NOT EXISTS (
+  SELECT 1 FROM k AS o WHERE o.member_id = k.member_id AND o.operator_id = k.operator_id
+    AND length(o.account) > length(k.account) AND starts_with(o.account, k.account)))
+SELECT operator_id, year, quarter, count(*) AS leaf_lines, count_if(amount IS NULL OR opening IS NULL) AS incomplete_lines,
+  CAST(coalesce(sum(amount - opening), 0) AS DECIMAL(28,2)) AS movement
+FROM leaf GROUP BY operator_id, year, quarter"""
+
+EXPENSES_BY_ACCOUNT = f"""WITH {COUNTED_LINES_CTE},
+a AS (SELECT DISTINCT account FROM kept),
+p AS (SELECT a.account, arg_max(o.account, length(o.account)) AS parent
+      FROM a JOIN a AS o ON starts_with(a.account, o.account) AND a.account <> o.account GROUP BY a.account),
+d AS (SELECT account, descricao, row_number() OVER (PARTITION BY account ORDER BY count(*) DESC, descricao) AS rn
+      FROM kept WHERE descricao IS NOT NULL GROUP BY account, descricao)
+SELECT k.account, k.year, k.quarter, any_value(p.parent) AS parent, any_value(d.descricao) AS description,
+  count(DISTINCT k.operator_id) AS operators, CAST(coalesce(sum(k.amount), 0) AS DECIMAL(28,2)) AS total
+FROM kept k LEFT JOIN p ON p.account = k.account LEFT JOIN d ON d.account = k.account AND d.rn = 1
+GROUP BY k.account, k.year, k.quarter"""
+
+UNUSUAL_AMOUNTS = f"""WITH {COUNTED_LINES_CTE},
+k AS (SELECT * FROM kept WHERE operator_id IS NOT NULL AND amount IS NOT NULL),
+g AS (SELECT operator_id, account, list_sort(list(amount)) AS v, count(*) - 1 AS last FROM k GROUP BY ALL HAVING count(*) >= 8),
+q AS (SELECT operator_id, account,
+        v[last // 4 + 1] + (last % 4) * (v[least(last // 4 + 2, last + 1)] - v[last // 4 + 1]) * 0.25 AS q1,
+        v[3 * last // 4 + 1] + (3 * last % 4) * (v[least(3 * last // 4 + 2, last + 1)] - v[3 * last // 4 + 1]) * 0.25 AS q3
+      FROM g),
+b AS (SELECT operator_id, account, CAST(q1 - 1.5 * (q3 - q1) AS DECIMAL(28,5)) AS lower, CAST(q3 + 1.5 * (q3 - q1) AS DECIMAL(28,5)) AS upper FROM q)
+SELECT member_id, line_no, operator_id, account, year, quarter, amount, lower, upper
+FROM k JOIN b USING (operator_id, account) WHERE amount < lower OR amount > upper"""
+
+EXPENSE_TOTAL_REVISIONS = f"""WITH {MEMBER_STATUS_CTE},
+own AS (SELECT * FROM member_status WHERE readable AND (lower(member_name) LIKE '%.csv' OR lower(member_name) LIKE '%.txt')
+          AND list_contains(nh, 'CD_CONTA_CONTABIL') AND list_contains(nh, 'VL_SALDO_FINAL')),
+s AS (SELECT member_id, {_leading_int('reg_ans')} AS operator_id, year, quarter, coalesce(sum({_parse_amount('vl_saldo_final')}), 0) AS total
+      FROM (SELECT DISTINCT * FROM ledger_lines) JOIN own USING (member_id)
+      WHERE extra_fields IS NULL AND starts_with({_trim_ws('cd_conta_contabil')}, '4')
+        AND (NOT has_desc OR coalesce(upper(descricao) LIKE '%EVENTO%' OR upper(descricao) LIKE '%SINISTRO%', false))
+      GROUP BY ALL HAVING {_leading_int('reg_ans')} IS NOT NULL),
+m AS (SELECT moment, row_number() OVER (ORDER BY moment) AS i FROM (SELECT published_at AS moment FROM ledger_members UNION SELECT recalled_at FROM ledger_recalls)),
+newest AS (SELECT m.i, m.moment, v.*, row_number() OVER (PARTITION BY m.i, archive_path, member_name ORDER BY published_at DESC, member_id DESC) AS n
+           FROM m JOIN ledger_members v ON v.published_at <= m.moment),
+counting AS (SELECT * FROM newest c WHERE n = 1 AND NOT EXISTS (
+  SELECT 1 FROM ledger_recalls r WHERE r.archive_path = c.archive_path AND r.member_name = c.member_name
+    AND r.recalled_at >= c.published_at AND r.recalled_at <= c.moment)),
+t AS (SELECT i, operator_id, year, quarter, sum(total) AS total FROM counting JOIN s USING (member_id) GROUP BY ALL),
+runs AS (SELECT *, i - row_number() OVER (PARTITION BY operator_id, year, quarter, total ORDER BY i) AS run FROM t),
+r AS (SELECT operator_id, year, quarter, total, min(i) AS first, max(i) + 1 AS after FROM runs GROUP BY operator_id, year, quarter, total, run)
+SELECT operator_id, year, quarter, f.moment AS valid_from, e.moment AS valid_to, CAST(total AS DECIMAL(28,2)) AS total
+FROM r JOIN m f ON f.i = r.first LEFT JOIN m e ON e.i = r.after"""
+
+MISSING_FILINGS = f"""WITH {COUNTED_LINES_CTE},
+{REGISTRY_FILES_CTE},
+filed AS (SELECT DISTINCT {_leading_int('reg_ans')} AS operator_id, year, quarter FROM counted_lines WHERE extra_fields IS NULL),
+snap AS (SELECT q.year, q.quarter, f.file_id, row_number() OVER (PARTITION BY q.year, q.quarter ORDER BY f.published_at DESC, f.file_id DESC) AS n
+         FROM (SELECT DISTINCT year, quarter FROM filed) q JOIN registry_keyed_files f
+           ON f.key_header IS NOT NULL AND f.published_at < make_date(q.year, 3 * q.quarter - 2, 1) + INTERVAL 3 MONTH),
+listed AS (SELECT file_id, {_strict_int('reg_key')} AS operator_id, arg_min(struct_pack(name := razao_social), line_no) AS first
+           FROM registry_rows GROUP BY ALL),
+gone AS (SELECT l.operator_id, s.year, s.quarter, l.first.name AS legal_name FROM snap s JOIN listed l USING (file_id)
+         WHERE s.n = 1 AND l.operator_id IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM filed f WHERE f.operator_id = l.operator_id AND f.year = s.year AND f.quarter = s.quarter))
+SELECT g.operator_id, g.year, g.quarter, any_value(g.legal_name) AS legal_name,
+  max(f.year * 10 + f.quarter) // 10 AS last_year, max(f.year * 10 + f.quarter) % 10 AS last_quarter
+FROM gone g LEFT JOIN filed f ON f.operator_id = g.operator_id AND f.year * 10 + f.quarter < g.year * 10 + g.quarter
+GROUP BY g.operator_id, g.year, g.quarter"""
+
 ACCOUNT_ROLLUP_CHECK = f"""WITH {COUNTED_LINES_CTE},
 v AS (
   SELECT member_id, {_leading_int('reg_ans')} AS operator_id, account, {_parse_amount('vl_saldo_final')} AS amount
@@ -513,6 +580,14 @@ SELECT coalesce((SELECT list({{'operator_id': operator_id, 'cnpj': cnpj, 'legal_
   FROM (SELECT * FROM m ORDER BY operator_id LIMIT 10 OFFSET 0)), []) AS data,
   (SELECT count(*) FROM m) AS total, CAST(1 AS INTEGER) AS page, CAST(10 AS INTEGER) AS "limit" """
 
+UNANSWERED_LOOKUPS = f"""WITH {STAR_CTE},
+c AS (SELECT DISTINCT call_id, cnpj FROM api_calls
+      WHERE route IN ('/api/operadoras/{{cnpj}}', '/api/operadoras/{{cnpj}}/despesas') AND cnpj IS NOT NULL)
+SELECT c.cnpj, count(*) AS calls,
+  coalesce((SELECT list(operator_id ORDER BY operator_id) FROM operators o
+            WHERE {_digits('c.cnpj')} <> '' AND o.cnpj = {_digits('c.cnpj')}), []) AS operator_ids
+FROM c WHERE c.cnpj NOT IN (SELECT cnpj FROM operators WHERE cnpj IS NOT NULL) GROUP BY c.cnpj"""
+
 SEARCH_OPERATORS = f"""WITH {STAR_CTE}
 SELECT operator_id, legal_name FROM operators WHERE {_contains_like('legal_name', "''")}"""
 
@@ -599,6 +674,18 @@ manifest AS (SELECT year, quarter, period_label, url FROM (
 
 DISCOVER_LEDGER_ARCHIVES = f"WITH {_MANIFEST} SELECT * FROM manifest"
 
+ARCHIVES_TO_FETCH = f"""WITH {_MANIFEST},
+{MEMBER_STATUS_CTE},
+d AS (SELECT year, quarter, readable, EXISTS (SELECT 1 FROM ledger_recalls r WHERE r.archive_path = m.archive_path
+        AND r.member_name = m.member_name AND r.recalled_at >= m.published_at) AS recalled
+      FROM member_status m WHERE vrank = 1 AND (lower(member_name) LIKE '%.csv' OR lower(member_name) LIKE '%.txt')),
+judged AS (SELECT a.*, CASE
+    WHEN NOT EXISTS (SELECT 1 FROM d WHERE d.year = a.year AND d.quarter = a.quarter) THEN 'not loaded'
+    WHEN EXISTS (SELECT 1 FROM d WHERE d.year = a.year AND d.quarter = a.quarter AND d.recalled) THEN 'recalled'
+    WHEN EXISTS (SELECT 1 FROM d WHERE d.year = a.year AND d.quarter = a.quarter AND NOT d.readable) THEN 'unreadable'
+  END AS reason FROM manifest a)
+SELECT * FROM judged WHERE reason IS NOT NULL"""
+
 LATEST_PERIODS = f"""WITH {_MANIFEST}
 SELECT CAST(row_number() OVER (ORDER BY year DESC, quarter DESC) AS INTEGER) AS rank, year, quarter, period_label, url
 FROM manifest ORDER BY year DESC, quarter DESC LIMIT 3"""
@@ -670,4 +757,11 @@ REFERENCE_SQL = {
     "discover_ledger_archives": DISCOVER_LEDGER_ARCHIVES,
     "latest_periods": LATEST_PERIODS,
     "pick_registry_link": PICK_REGISTRY_LINK,
+    "quarter_movements": QUARTER_MOVEMENTS,
+    "expenses_by_account": EXPENSES_BY_ACCOUNT,
+    "unusual_amounts": UNUSUAL_AMOUNTS,
+    "expense_total_revisions": EXPENSE_TOTAL_REVISIONS,
+    "missing_filings": MISSING_FILINGS,
+    "unanswered_lookups": UNANSWERED_LOOKUPS,
+    "archives_to_fetch": ARCHIVES_TO_FETCH,
 }
