@@ -9,6 +9,7 @@ suppressed, so 'gnu lesser general public license' is not reported as two.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -224,11 +225,15 @@ def _detect(line: bytes, phrases: list, gated: dict) -> list[dict]:
         for keyword, rules in gated.items() if keyword in line
         for order, label, pattern in rules for match in pattern.finditer(line)
     }
-    accepted: list[tuple[int, int]] = []
+    # Accepted spans that no other one contains: both their starts and their ends ascend.
+    starts: list[int] = []
+    ends: list[int] = []
     for _, start, end, label in sorted(hits):
-        if not any(a <= start and end <= b for a, b in accepted):
-            accepted.append((start, end))
+        before = bisect_right(starts, start)
+        if not before or ends[before - 1] < end:
             spans.append((start, end, label, False))
+            first, last = bisect_left(starts, start), bisect_right(ends, end)
+            starts[first:last], ends[first:last] = [start], [end]
     out, words, done = [], 0, 0
     for start, end, label, phrase in sorted(spans):
         words, done = words + line.count(b" ", done, start), start

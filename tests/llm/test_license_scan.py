@@ -47,3 +47,23 @@ def test_every_wording_of_every_notice_is_found_alone(spark):
     wanted = [(w, label) for label, notices in license_scan.NOTICES.items() for n in notices.split("; ") for w in license_scan.wordings(n)]
     got = _labels(spark, [w for w, _ in wanted])
     assert [(w, found) for (w, label), found in zip(wanted, got) if found != {label}] == []
+
+
+def test_suppression_equals_a_search_of_all_accepted_spans():
+    # Made-up rules that match nested, equal and overlapping stretches.
+    phrases = ["a b", "b c d", "a b c", "c", "d a", "b c", "d a b c d", "a b c d"]
+    gated = {b" ": [(i, str(i), re.compile(f" {p}(?= )".encode())) for i, p in enumerate(phrases)]}
+    line = (" a b c d a b c c d b a b d a b c d" * 3 + " ").encode()
+    hits = sorted((i, m.start(), m.end(), label) for i, label, p in gated[b" "] for m in p.finditer(line))
+    accepted = []
+    for _, start, end, label in hits:
+        if not any(a <= start and end <= b for a, b, _ in accepted):
+            accepted.append((start, end, label))
+    expected = [(line.count(b" ", 0, start), label) for start, _, label in sorted(accepted)]
+    assert [(d["first_word"], d["label"]) for d in license_scan._detect(line, [], gated)] == expected
+
+
+def test_many_notices_in_one_text_take_time_in_proportion(spark):
+    text = "Licensed under the Apache License, Version 2.0. All rights reserved. MIT License. " * 12000
+    row = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id int, text string"), {}).first()
+    assert len(row.detections) == 36000
