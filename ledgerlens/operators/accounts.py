@@ -101,7 +101,8 @@ def account_rollup_check(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Accounts whose balance differs from the sum of their direct sub-accounts.
 
     Within (member_id, operator_id), the parent of an account is its longest
-    proper prefix that is itself an account of the group.
+    proper prefix that is itself an account of the group. The balances per
+    account are written to the checkpoint folder, so the ledger is read once.
     """
     raw = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "vl_saldo_final").where(
         F.col("extra_fields").isNull()
@@ -113,7 +114,7 @@ def account_rollup_check(members: DataFrame, lines: DataFrame) -> DataFrame:
         strip_ws(F.col("cd_conta_contabil")).alias("account"),
         parse_br_amount(F.col("vl_saldo_final")).alias("amount"),
     ).where(F.col("operator_id").isNotNull() & F.col("amount").isNotNull()).distinct()
-    accounts = valued.groupBy(*GROUP, "account").agg(F.sum("amount").alias("amount"))
+    accounts = valued.groupBy(*GROUP, "account").agg(F.sum("amount").alias("amount")).checkpoint()
     candidates = proper_prefixes(accounts.select(*GROUP, F.col("account").alias("child"), F.col("amount")),
                                  "child")
     existing = accounts.select(*GROUP, F.col("account").alias("prefix"))

@@ -139,8 +139,3 @@ def consolidate_latest(members: DataFrame, lines: DataFrame, n: int = 3) -> Data
 def drop_zero_amounts(consolidated: DataFrame) -> DataFrame:
     """Remove zero balances; negative reversals and unparsed (null) amounts stay."""
     return consolidated.where(~F.col("amount").eqNullSafe(F.lit(0)))
-
-
-def distinct_counted_lines(members: DataFrame, lines: DataFrame, *columns: str) -> DataFrame:
-    """Each line of a counted member once, whatever the filters say."""
-    return lines_of_counted_members(members, lines, *columns).dropDuplicates(["member_id", "line_no"])

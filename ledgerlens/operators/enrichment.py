@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.cnpj import cnpj_check_failure
-from ledgerlens.operators.util import side_by_side
+from ledgerlens.functions.keys import placeholder_name
 
 ENRICHED_COLUMNS = (
     "member_id",
@@ -70,21 +70,50 @@ def enrich(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
     return enrich_with_flags(consolidated, registry).select(*ENRICHED_COLUMNS)
 
 
-def enrichment_quality_counts(consolidated: DataFrame, flagged: DataFrame) -> DataFrame:
-    """One-row summary of an enrichment run, from two single-pass aggregates."""
-    before = consolidated.agg(
-        F.count(F.lit(1)).alias("consolidated"),
-        F.count_if(F.col("operator_id").isNull()).alias("without_operator"),
+def enriched_quarter_sums(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
+    """The enriched lines summed per operator and quarter: its name, state, tax id and amount.
+
+    Lines are summed before the registry joins, so the join sees one row
+    per operator and quarter.
+    """
+    sums = consolidated.where(F.col("operator_id").isNotNull()).groupBy("operator_id", "year", "quarter").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount")
     )
-    after = flagged.agg(
-        F.count(F.lit(1)).alias("processed"),
-        F.count_if(~F.col("matched")).alias("unmatched"),
-        F.count_if(~F.col("cnpj_valid")).alias("invalid_cnpj"),
-        F.count_if(F.col("amount_was_null")).alias("null_amount"),
-        F.count_if(F.col("amount") == 0).alias("zero_amount"),
+    reg = registry.select("operator_id", *[F.col(c).alias(f"reg_{c}") for c in ("legal_name", "state", "cnpj")])
+    return sums.join(reg, "operator_id", "left").select(
+        F.coalesce("reg_legal_name", placeholder_name(F.col("operator_id"))).alias("legal_name"),
+        F.coalesce("reg_state", F.lit("N/D")).alias("state"),
+        F.coalesce("reg_cnpj", F.lit("N/D")).alias("cnpj"),
+        "year", "quarter", "amount",
+    )
+
+
+def enrichment_quality_counts(consolidated: DataFrame, registry: DataFrame) -> DataFrame:
+    """One-row summary of an enrichment run.
+
+    Lines are counted per operator first, so the ledger is read once and
+    the registry joins one row per operator. An unreadable amount counts as
+    null and, being replaced by 0, as zero.
+    """
+    per_operator = consolidated.groupBy("operator_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("amount").isNull()).alias("null_lines"),
+        F.count_if(F.coalesce(F.col("amount"), F.lit(0)) == 0).alias("zero_lines"),
     )
-    return side_by_side(before, after).select(
-        *[F.col(c).cast("bigint").alias(c) for c in before.columns + after.columns]
+    known = registry.select("operator_id", F.lit(True).alias("known"), cnpj_check_failure(F.col("cnpj")).alias("failure"))
+    keyed, unmatched = F.col("operator_id").isNotNull(), F.col("known").isNull()
+
+    def total(lines: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(lines))), F.lit(0)).cast("bigint")
+
+    return per_operator.join(known, "operator_id", "left").agg(
+        total("lines", F.lit(True)).alias("consolidated"),
+        total("lines", ~keyed).alias("without_operator"),
+        total("lines", keyed).alias("processed"),
+        total("lines", keyed & unmatched).alias("unmatched"),
+        total("lines", keyed & (unmatched | F.col("failure").isNotNull())).alias("invalid_cnpj"),
+        total("null_lines", keyed).alias("null_amount"),
+        total("zero_lines", keyed).alias("zero_amount"),
     )
 
 

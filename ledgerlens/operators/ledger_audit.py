@@ -14,7 +14,7 @@ from ledgerlens.operators.consolidation import (
     EXPENSE_ACCOUNT_PREFIX,
     consolidate_with_raw,
     description_matches,
-    distinct_counted_lines,
+    expense_filter,
     kept_lines,
     lines_of_counted_members,
 )
@@ -69,30 +69,28 @@ def description_filter_audit(members: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def ledger_quality_counts(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per period: lines read, over-long lines dropped, kept, zero, negative, unparsed and keyless."""
-    read = (
-        distinct_counted_lines(members, lines)
-        .groupBy("year", "quarter")
-        .agg(
-            F.count(F.lit(1)).alias("lines_read"),
-            F.count_if(F.col("extra_fields").isNotNull()).alias("overlong_dropped"),
-        )
-    )
-    kept = (
-        consolidate_with_raw(members, lines)
-        .groupBy("year", "quarter")
-        .agg(
-            F.count(F.lit(1)).alias("kept"),
-            F.count_if(F.col("amount") == 0).alias("zero_amount"),
-            F.count_if(F.col("amount") < 0).alias("negative_amount"),
-            F.count_if(F.col("amount").isNull()).alias("null_amount"),
-            F.count_if(F.col("operator_id").isNull()).alias("null_operator"),
-        )
-    )
-    counts = ("kept", "zero_amount", "negative_amount", "null_amount", "null_operator")
-    return read.join(kept, ["year", "quarter"], "left").select(
-        "year", "quarter", "lines_read", "overlong_dropped",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    """Per period: lines read, over-long lines dropped, kept, zero, negative, unparsed and keyless.
+
+    Lines are flagged as consolidation would treat them before repeats are
+    removed, so one pass over the ledger gives all counts.
+    """
+    joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_final")
+    overlong = F.col("extra_fields").isNotNull()
+    passes = expense_filter(strip_ws(F.col("cd_conta_contabil")), F.col("descricao"), F.col("has_description"))
+    kept = ~overlong & F.coalesce(passes, F.lit(False))
+    flagged = joined.select(
+        "member_id", "line_no", "year", "quarter", overlong.alias("overlong"), kept.alias("kept"),
+        F.when(kept, parse_br_amount(F.col("vl_saldo_final"))).alias("amount"),
+        F.when(kept, leading_int(F.col("reg_ans"))).alias("operator_id"),
+    ).distinct()
+    return flagged.groupBy("year", "quarter").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if("overlong").alias("overlong_dropped"),
+        F.count_if("kept").alias("kept"),
+        F.count_if(F.col("amount") == 0).alias("zero_amount"),
+        F.count_if(F.col("amount") < 0).alias("negative_amount"),
+        F.count_if(F.col("kept") & F.col("amount").isNull()).alias("null_amount"),
+        F.count_if(F.col("kept") & F.col("operator_id").isNull()).alias("null_operator"),
     )
 
 

@@ -17,7 +17,7 @@ REPORT_HEADERS = ("RazaoSocial", "UF", "CNPJ", "DespesaTotal", "MediaTrimestral"
 def operator_report(enriched: DataFrame) -> DataFrame:
     """Total per (name, state, tax id) with mean and sample deviation of quarterly totals per (name, state).
 
-    One pass over the enriched lines aggregates to (name, state, tax id,
+    Takes enriched lines, or sums of them per quarter. One pass aggregates to (name, state, tax id,
     period); both grains are derived from that small result. Tax ids that
     share a name and state get the same pooled statistics.
     """

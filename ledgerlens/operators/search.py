@@ -21,6 +21,9 @@ HISTORY_ROUTE = "/api/operadoras/{cnpj}/despesas"
 DEFAULT_PAGE = 1
 DEFAULT_LIMIT = 10
 
+# Operator numbers that one count covers when a page is looked for.
+IDS_PER_RANGE = 1024
+
 
 def search_operators(operators: DataFrame, term: str = "") -> DataFrame:
     """Operators whose name contains `term`, folding case and accents; '%' and '_' are wildcards."""
@@ -31,22 +34,49 @@ def list_operators(operators: DataFrame, page: int = DEFAULT_PAGE, limit: int =
                    search: str = "") -> DataFrame:
     """One page of operators ordered by operator number, with the total match count.
 
-    One row: data (the page as structs, in order), total, page, limit. The
-    page is a top-(offset + limit) sort; the count is a scalar subquery.
+    One row: data (the page as structs, in order), total, page, limit.
+    Matches are counted per range of operator numbers. The counts tell in
+    which ranges the page lies, and only rows of those are sorted, however
+    deep the page is.
     """
     if page < 1 or limit < 0:
         raise ValueError("page must be at least 1 and limit at least 0")
-    matches = operators.where(like_contains(F.col("legal_name"), F.lit(search)))
-    paged = matches.orderBy("operator_id").offset((page - 1) * limit).limit(limit)
+    before, last = (page - 1) * limit, page * limit
+    matches = operators.where(like_contains(F.col("legal_name"), F.lit(search))).withColumn(
+        "id_range", F.floor(F.col("operator_id") / IDS_PER_RANGE)
+    )
+    counts = matches.groupBy("id_range").agg(F.count(F.lit(1)).alias("n"))
+    # One row per range of numbers, so this running sum stays small.
+    earlier = F.sum("n").over(Window.orderBy("id_range")) - F.col("n")
+    on_page = counts.select("id_range", "n", earlier.alias("earlier")).where(
+        (F.col("earlier") < last) & (F.col("earlier") + F.col("n") > before)
+    )
+    place = F.col("earlier") + F.row_number().over(Window.partitionBy("id_range").orderBy("operator_id"))
+    paged = matches.join(on_page, "id_range").withColumn("place", place).where(
+        (F.col("place") > before) & (F.col("place") <= last)
+    )
     data = paged.agg(F.sort_array(F.collect_list(F.struct(*OPERATOR_COLUMNS))).alias("data"))
     return data.select(
         "data",
-        matches.agg(F.count(F.lit(1))).scalar().alias("total"),
+        counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar().alias("total"),
         F.lit(page).cast("int").alias("page"),
         F.lit(limit).cast("int").alias("limit"),
     )
 
 
+def has_tax_id(operator_id: Column, registry: DataFrame, cnpj: str) -> Column:
+    """Whether the operator with this number has the tax id `cnpj`, as a filter for ledger lines.
+
+    The operator numbers come from the prepared registry in a subquery: lines
+    need no join, so others are dropped where they are read. 'N/D' is the
+    tax id of operators for which the registry has none.
+    """
+    missing = cnpj == "N/D"
+    listed = registry.where(F.col("cnpj") != F.lit(cnpj) if missing else F.col("cnpj") == F.lit(cnpj))
+    found = F.array_contains(listed.agg(F.collect_set("operator_id")).scalar(), operator_id)
+    return ~found if missing else found
+
+
 def operator_detail(operators: DataFrame, cnpj: str) -> DataFrame:
     """Operators whose tax id equals `cnpj` exactly (no cleaning)."""
     return operators.where(F.col("cnpj") == F.lit(cnpj)).select(*OPERATOR_COLUMNS)
@@ -61,10 +91,13 @@ def expense_history(expenses: DataFrame, operators, cnpj: str) -> DataFrame:
     lines = with_operator_attributes(
         expenses.select("operator_id", "member_id", "line_no", "year", "period_label", "amount"), operators, "cnpj"
     )
-    return (
-        lines.where(F.col("cnpj") == F.lit(cnpj))
-        .select("member_id", "line_no", "year", "period_label", "amount")
-        .orderBy(F.col("year").desc(), F.col("period_label").desc(), "member_id", "line_no")
+    return newest_first(lines.where(F.col("cnpj") == F.lit(cnpj)))
+
+
+def newest_first(expenses: DataFrame) -> DataFrame:
+    """Expense lines as a history shows them."""
+    return expenses.select("member_id", "line_no", "year", "period_label", "amount").orderBy(
+        F.col("year").desc(), F.col("period_label").desc(), "member_id", "line_no"
     )
 
 

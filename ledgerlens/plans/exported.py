@@ -27,7 +27,7 @@ EXPORTED_EXPENSES = T.StructType([
 
 def write_expense_export(consolidated: DataFrame, path: str) -> None:
     """Write consolidated lines as the exported expense file, in as many parts as there are tasks."""
-    write_delimited(consolidated.select(*EXPORT_COLUMNS.values()), path, tuple(EXPORT_COLUMNS), single_file=False)
+    write_delimited(consolidated.select(*EXPORT_COLUMNS.values()), path, tuple(EXPORT_COLUMNS))
 
 
 def expenses_from_export(spark: SparkSession, path: str, loaded_at: dt.datetime | None = None) -> DataFrame:

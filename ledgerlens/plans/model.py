@@ -12,11 +12,14 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.keys import leading_int
 from ledgerlens.operators.consolidation import consolidate
 from ledgerlens.operators.enrichment import ENRICHED_COLUMNS, enrich_with_flags
 from ledgerlens.operators.registry import prepare_registry
 from ledgerlens.operators.expenses import operator_period_totals
+from ledgerlens.operators.search import has_tax_id
 from ledgerlens.operators.star import RegistryAttributes, build_expenses, operators_from_ids
 from ledgerlens.sources.tables import Tables
 
@@ -33,6 +36,13 @@ class LedgerModel:
     def consolidated(self) -> DataFrame:
         return consolidate(self.tables.ledger_members, self.tables.ledger_lines)
 
+    def of_tax_id(self, cnpj: str) -> LedgerModel:
+        """The same tables, derived only from the lines of operators with the tax id `cnpj`."""
+        model = LedgerModel(self.spark, self.tables.base_dir, self.loaded_at)
+        lines = self.tables.ledger_lines.where(has_tax_id(leading_int(F.col("reg_ans")), self.registry, cnpj))
+        model.consolidated = consolidate(self.tables.ledger_members, lines)
+        return model
+
     @cached_property
     def registry(self) -> DataFrame:
         return prepare_registry(self.tables.registry_files, self.tables.registry_rows)

@@ -18,7 +18,7 @@ def enrich_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrichment_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the enrichment run."""
     m = LedgerModel(spark, data_dir)
-    return enrichment.enrichment_quality_counts(m.consolidated, m.flagged)
+    return enrichment.enrichment_quality_counts(m.consolidated, m.registry)
 
 
 def cnpj_invalid_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def operator_quarter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name, state and tax id: total, quarterly mean and deviation; largest first."""
-    return report.operator_report(LedgerModel(spark, data_dir).enriched)
+    m = LedgerModel(spark, data_dir)
+    return report.operator_report(enrichment.enriched_quarter_sums(m.consolidated, m.registry))
 
 
 def format_report_br(spark: SparkSession, data_dir: str) -> DataFrame:

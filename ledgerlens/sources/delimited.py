@@ -24,21 +24,18 @@ _COMMON = {
 }
 
 
-def write_delimited(df: DataFrame, path: str, headers: tuple[str, ...] | None = None, single_file: bool = True) -> None:
+def write_delimited(df: DataFrame, path: str, headers: tuple[str, ...] | None = None) -> None:
     """Write `df` as ';' text with a header, replacing earlier output at `path`.
 
     Fields holding the separator, quotes or line breaks are quoted with
     doubled inner quotes; empty strings are written as "" so that they stay
-    distinct from nulls. `single_file` writes one part, for reports whose
-    size is bounded (one row per operator).
+    distinct from nulls. A sorted `df` is written in parallel as parts whose
+    names follow its order; a small one ends up in a single part.
     """
     names = list(headers or df.columns)
     names[0] = BOM + names[0]
-    out = df.toDF(*names)
-    if single_file:
-        out = out.coalesce(1)
     (
-        out.write.mode("overwrite")
+        df.toDF(*names).write.mode("overwrite")
         .options(**_COMMON)
         .option("header", "true")
         .option("quoteAll", "false")

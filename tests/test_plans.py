@@ -42,3 +42,31 @@ def test_registry_file_filter_reaches_the_scan(spark, data_root):
 @pytest.mark.parametrize("job", [ledger.consolidate_expenses, ledger.description_filter_audit], ids=lambda j: j.__name__)
 def test_repeated_lines_are_removed_by_hashing(spark, data_root, job):
     assert "SortAggregate" not in physical_plan(job(spark, f"{data_root}/sf0.001"))
+
+
+@pytest.mark.parametrize("job", [
+    ledger.ledger_quality_counts, star.enrichment_quality_counts, star.operator_report,
+], ids=lambda j: j.__name__)
+def test_ledger_is_read_once(spark, data_root, job):
+    df = job(spark, f"{data_root}/sf0.001")
+    df.collect()
+    final = physical_plan(df).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*reg_ans", final)) == 1
+
+
+def optimized_plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_report_joins_sums_to_the_registry(spark, data_root):
+    plan = optimized_plan(star.operator_report(spark, f"{data_root}/sf0.001"))
+    sides = plan[plan.index("Join LeftOuter, (operator_id"):].splitlines()
+    assert "Aggregate [operator_id" in sides[1]
+
+
+def test_lookup_drops_other_lines_before_any_shuffle(spark, data_root):
+    plan = optimized_plan(api.expense_history(spark, f"{data_root}/sf0.001", "11222333000181"))
+    tree = re.sub(r"#\d+L?", "", plan).splitlines()
+    filtered = next(i for i, line in enumerate(tree) if "array_contains(scalar-subquery" in line)
+    assert "Filter" in tree[filtered] and any("Relation [member_id,line_no" in line for line in tree[filtered:])
+    assert any("Aggregate [line_no" in line for line in tree[:filtered])
