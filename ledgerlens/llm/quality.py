@@ -111,8 +111,8 @@ def score_quality(docs: DataFrame, sample_size: int = 4096, characters: int = 30
 
     Votes and their counts come from all documents; there are at most 3**6
     different combinations. The scorer is fitted to at most `sample_size`
-    documents, spread by hash, with `characters` of text each, and reads whole
-    texts. A text without words has score 0 and is not kept. Other columns are
+    different texts, spread by hash, with up to `characters` from any part of
+    each and the label of the whole text. It reads whole texts. A text without words has score 0 and is not kept. Other columns are
     not used; repeated rows are judged alike.
     """
     base = 3 ** np.arange(len(RULES))
@@ -121,15 +121,19 @@ def score_quality(docs: DataFrame, sample_size: int = 4096, characters: int = 30
     def vote(texts: pd.Series) -> pd.Series:
         return pd.Series([int(np.dot(votes(t), base)) for t in texts], dtype="int32")
 
-    voted = settled(docs.select("doc_id", vote("text").alias("pattern")))
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    voted = settled(docs.select(text_hash.alias("h"), vote("text").alias("pattern")))
     counted = voted.groupBy("pattern").count().orderBy("pattern").collect()
     patterns = np.array([[r["pattern"] // b % 3 for b in base] for r in counted]).reshape(-1, len(RULES))
     posterior = {r["pattern"]: float(p) for r, p in zip(counted, fit_votes(patterns, np.array([r["count"] for r in counted], float)))} if counted else {0: 0.5}
 
-    snippet = F.struct(F.xxhash64("doc_id", F.lit(2)).alias("h"), "doc_id", F.substring("text", 1, characters).alias("text"))
-    sample = docs.where("text is not null").groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(sample_size)).alias("b")).agg(F.min(snippet).alias("s"))
-    rows = sample.select("s.text").orderBy("b").collect()
-    weights = train_scorer([(r.text, posterior.get(int(np.dot(votes(r.text), base)), 0.5)) for r in rows])
+    bucket = F.pmod("h", F.lit(sample_size))
+    chosen = voted.where("h is not null").groupBy(bucket.alias("b")).agg(F.min(F.struct(F.xxhash64("h").alias("order"), "h", "pattern")).alias("s"))
+    begin = F.pmod(F.xxhash64("h", F.lit(1)), F.greatest(F.char_length("text") - characters, F.lit(0)) + 1).cast("int") + 1
+    # At most `sample_size` rows of three numbers, so they can go to every task.
+    texts = docs.select("text").join(F.broadcast(chosen.select("b", "s.h", "s.pattern")), F.xxhash64("text") == F.col("h"))
+    parts = texts.where("text is not null").groupBy("b", "pattern").agg(F.min(F.substring("text", begin, F.lit(characters))).alias("part"))
+    weights = train_scorer([(r.part, posterior[r.pattern]) for r in parts.orderBy("b").collect()])
     shipped = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.pandas_udf("struct<pattern: int, score: double>")

@@ -32,3 +32,13 @@ def test_damaged_texts_are_found(spark, docs, no_docs):
     assert len(odd) == docs.count() and all(0 <= r.score <= 1 and r.weak_label is not None for r in odd.values())
     assert not odd[180].kept and odd[180].score == 0
     assert quality.score_quality(no_docs).collect() == []
+
+
+def test_damage_far_into_a_text_counts(spark):
+    # Made-up prose; every fourth text is full of stray symbols after its first 300 characters.
+    texts = invented_texts(2400, seed=5)
+    whole = [" ".join(texts[i::300]) for i in range(300)]
+    rows = [(i, t[:300] + t[300:].replace(" ", "$%& ") if i % 4 == 0 else t) for i, t in enumerate(whole)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.kept for r in quality.score_quality(frame, characters=300).collect()}
+    assert sum(got[i] == (i % 4 != 0) for i, _ in rows) >= 0.95 * len(rows)
