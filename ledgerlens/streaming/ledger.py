@@ -54,6 +54,11 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def batch_limit(files: int | None) -> dict[str, int]:
+    """The reader option for at most so many files per batch; None is no limit."""
+    return {} if files is None else {"maxFilesPerTrigger": files}
+
+
 def current_versions(versions: DataFrame) -> DataFrame:
     """member_id of the latest version of every (archive_path, member_name) seen."""
     latest = Window.partitionBy("archive_path", "member_name").orderBy(
@@ -97,15 +102,17 @@ class LedgerStream:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch_members = batch.select(*MEMBER_COLUMNS).dropDuplicates(["member_id"])
+        # All lines of a member carry the same metadata: whole rows are compared first, which hashes and doesn't sort.
+        arrived = _batch_path(f"{self.out_dir}/versions", batch_id)
+        batch.select(*MEMBER_COLUMNS).distinct().dropDuplicates(["member_id"]).write.mode("overwrite").parquet(arrived)
+        batch_members = self.spark.read.schema(T.StructType(MEMBER_FIELDS)).parquet(arrived)
         batch_lines = batch.where(F.col("line_no").isNotNull()).select(*LINE_COLUMNS)
         earlier = self.versions(before_batch=batch_id)
-        known = batch_members if earlier is None else batch_members.unionByName(earlier)
+        known = batch_members if earlier is None else batch_members.unionByName(earlier).dropDuplicates(["member_id"])
         # Status and supersession are judged against every version seen so far;
         # only this batch's members have lines here, so only they yield rows.
         rows = consolidation.consolidate(known, batch_lines)
         rejects = members.ingest_rejects(known).join(batch_members.select("member_id"), "member_id", "left_semi")
-        batch_members.write.mode("overwrite").parquet(_batch_path(f"{self.out_dir}/versions", batch_id))
         # Partitioned by period inside the batch folder, so rebuilding the periods a
         # batch touches reads only those periods' files.
         rows.write.mode("overwrite").partitionBy("year", "quarter").parquet(_batch_path(f"{self.out_dir}/rows", batch_id))
@@ -151,16 +158,15 @@ def consolidation_schema() -> T.StructType:
 
 
 def run_ledger_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                      maintain_totals: bool = False, files_per_batch: int = 1) -> LedgerStream:
+                      maintain_totals: bool = False, files_per_batch: int | None = 1) -> LedgerStream:
     """Consolidate every delivery file under `source_dir` not yet processed, then stop.
 
     Progress is kept in `checkpoint_dir`; running again after a stop resumes
-    with the next unprocessed file.
+    with the next unprocessed file. With `files_per_batch` None, all files
+    that are there make one batch, as for a delivery of several files.
     """
     handler = LedgerStream(spark, out_dir, maintain_totals)
-    deliveries = (
-        spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    )
+    deliveries = spark.readStream.schema(DELIVERY_SCHEMA).options(**batch_limit(files_per_batch)).parquet(source_dir)
     query = (
         deliveries.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_dir)

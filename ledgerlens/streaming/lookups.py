@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators.search import DETAIL_ROUTE
 from ledgerlens.plans.staging import read_or_none
+from ledgerlens.streaming.ledger import batch_limit
 
 CALL_SCHEMA = T.StructType(
     [
@@ -59,10 +60,13 @@ class DetailLookups:
 
 
 def run_detail_lookups(spark: SparkSession, calls_dir: str, operators_path: str, out_dir: str,
-                       checkpoint_dir: str, files_per_batch: int = 1) -> DetailLookups:
-    """Answer every call file under `calls_dir` not yet processed, then stop; resumable."""
+                       checkpoint_dir: str, files_per_batch: int | None = 1) -> DetailLookups:
+    """Answer every call file under `calls_dir` not yet processed, then stop; resumable.
+
+    With `files_per_batch` None, all files that are there make one batch.
+    """
     handler = DetailLookups(spark, operators_path, out_dir)
-    calls = spark.readStream.schema(CALL_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(calls_dir)
+    calls = spark.readStream.schema(CALL_SCHEMA).options(**batch_limit(files_per_batch)).parquet(calls_dir)
     query = (
         calls.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_dir)
