@@ -7,7 +7,7 @@ number of characters), never by pairing all accounts of a group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.amounts import parse_br_amount
@@ -97,12 +97,26 @@ def expenses_by_account(members: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def with_parent(accounts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Add `parent`, the longest proper prefix of an account that is itself an account of its group.
+
+    `accounts` has every account of a group once, and `lengths` lists how
+    long accounts are. In text order, whatever stands between a parent and
+    its sub-account starts with the parent too. So the parent is, for one of
+    the lengths, the last account of that length before the sub-account.
+    """
+    earlier = Window.partitionBy(*GROUP).orderBy("account").rowsBetween(Window.unboundedPreceding, -1)
+    of_length = {f"last_{n}": F.last(F.when(F.length("account") == n, F.col("account")), ignorenulls=True).over(earlier) for n in sorted(lengths, reverse=True)}
+    starts = [F.when((F.length(name) < F.length("account")) & F.col("account").startswith(F.col(name)), F.col(name)) for name in of_length]
+    return accounts.withColumns(of_length).withColumn("parent", F.coalesce(*starts, F.lit(None))).drop(*of_length)
+
+
 def account_rollup_check(members: DataFrame, lines: DataFrame) -> DataFrame:
     """Accounts whose balance differs from the sum of their direct sub-accounts.
 
     Within (member_id, operator_id), the parent of an account is its longest
-    proper prefix that is itself an account of the group. The balances per
-    account are written to the checkpoint folder, so the ledger is read once.
+    proper prefix that is itself an account of the group. Lines are dealt by
+    that group once, and every later step works within it.
     """
     raw = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "vl_saldo_final").where(
         F.col("extra_fields").isNull()
@@ -113,28 +127,17 @@ def account_rollup_check(members: DataFrame, lines: DataFrame) -> DataFrame:
         leading_int(F.col("reg_ans")).alias("operator_id"),
         strip_ws(F.col("cd_conta_contabil")).alias("account"),
         parse_br_amount(F.col("vl_saldo_final")).alias("amount"),
-    ).where(F.col("operator_id").isNotNull() & F.col("amount").isNotNull()).distinct()
-    accounts = valued.groupBy(*GROUP, "account").agg(F.sum("amount").alias("amount")).checkpoint()
-    candidates = proper_prefixes(accounts.select(*GROUP, F.col("account").alias("child"), F.col("amount")),
-                                 "child")
-    existing = accounts.select(*GROUP, F.col("account").alias("prefix"))
-    parent_of = (
-        candidates.join(existing, [*GROUP, "prefix"])
-        .groupBy(*GROUP, "child")
-        .agg(F.max_by("prefix", "prefix_len").alias("account"), F.first("amount").alias("child_amount"))
-    )
-    children = parent_of.groupBy(*GROUP, "account").agg(
-        F.sum("child_amount").alias("children_amount"), F.count(F.lit(1)).alias("children")
+    ).where("operator_id is not null and amount is not null and account <> ''")
+    balances = valued.repartition(*GROUP).distinct().groupBy(*GROUP, "account").agg(F.sum("amount").alias("amount"))
+    length = F.length(strip_ws(F.col("cd_conta_contabil")))
+    lengths = [r.n for r in lines.select(length.alias("n")).where("n > 0").distinct().collect()]
+    roles = F.array(
+        F.struct("account", F.col("amount").alias("own"), F.lit(None).cast(TOTAL).alias("child")),
+        F.struct(F.col("parent").alias("account"), F.lit(None).cast(TOTAL).alias("own"), F.col("amount").alias("child")),
     )
-    return (
-        accounts.join(children, [*GROUP, "account"])
-        .where(F.col("amount") != F.col("children_amount"))
-        .select(
-            "member_id",
-            "operator_id",
-            "account",
-            F.col("amount").cast(TOTAL).alias("parent_amount"),
-            F.col("children_amount").cast(TOTAL).alias("children_amount"),
-            "children",
-        )
+    both = with_parent(balances, lengths).select(*GROUP, F.inline(roles)).where("account is not null").groupBy(*GROUP, "account").agg(
+        F.max("own").cast(TOTAL).alias("parent_amount"),
+        F.sum("child").cast(TOTAL).alias("children_amount"),
+        F.count("child").alias("children"),
     )
+    return both.where("parent_amount <> children_amount")
