@@ -171,23 +171,38 @@ def _letter_groups(name: Column) -> Column:
     return F.array_distinct(F.flatten(groups))
 
 
-def _search_group(term: Column) -> Column:
-    """The first three characters of a search's longest literal part; empty if it has only wildcards."""
-    parts = F.transform(F.split(fold_accents(term), "[%_]"), lambda p: F.struct(F.length(p).alias("n"), p.alias("part")))
-    return F.substring(F.array_max(parts).getField("part"), 1, 3)
+def _search_groups(term: Column) -> Column:
+    """Letter groups that every match of a search holds: the runs of three characters of its literal parts.
 
+    If no part is that long, the longest one; empty if there are only wildcards.
+    """
+    parts = F.split(fold_accents(term), "[%_]")
+    runs = F.transform(parts, lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.length(p) - 2, F.lit(1))), lambda i: F.substr(p, i, F.lit(3))))
+    longest = F.array_max(F.transform(parts, lambda p: F.struct(F.length(p).alias("n"), p.alias("part"))))
+    long_runs = F.filter(F.flatten(runs), lambda r: F.length(r) == 3)
+    return F.array_distinct(F.when(longest.getField("n") < 3, F.array(longest.getField("part"))).otherwise(long_runs))
 
-def search_matches(searches: DataFrame, operators: DataFrame) -> DataFrame:
-    """(search, operator_id, rn): each distinct search text with its matches ranked by operator number.
 
-    A name that matches a search holds the search's literal text, so both
-    meet on a group of up to three of its letters and only those pairs are
-    tested. Neither side needs to be small.
+def search_candidates(searches: DataFrame, operators: DataFrame) -> DataFrame:
+    """(search, operator_id, legal_name) of the names that hold the rarest letter group of a search.
+
+    A name that matches a search holds all of the search's literal text. So
+    they meet on the group that the fewest names have, and a search with a
+    group that no name has is left out. Names are written to the checkpoint
+    folder first, since they are counted and joined.
     """
-    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name")
+    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name").checkpoint()
     indexed = named.withColumn("letters", F.explode(_letter_groups(fold_accents(F.col("legal_name")))))
-    asked = searches.withColumn("letters", _search_group(F.col("search")))
-    pairs = asked.join(indexed, "letters").where(like_contains(F.col("legal_name"), F.col("search")))
+    frequency = indexed.groupBy("letters").agg(F.count(F.lit(1)).alias("names"))
+    grouped = searches.select("search", F.explode(_search_groups(F.col("search"))).alias("letters")).join(frequency, "letters", "left")
+    rarest = F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "letters")).alias("rarest")
+    asked = grouped.groupBy("search").agg(rarest).where("rarest.names > 0").select("search", "rarest.letters")
+    return asked.join(indexed, "letters").drop("letters")
+
+
+def search_matches(searches: DataFrame, operators: DataFrame) -> DataFrame:
+    """(search, operator_id, rn): each distinct search text with its matches ranked by operator number."""
+    pairs = search_candidates(searches, operators).where(like_contains(F.col("legal_name"), F.col("search")))
     by_search = Window.partitionBy("search").orderBy("operator_id")
     return pairs.select("search", "operator_id", F.row_number().over(by_search).alias("rn"))
 
