@@ -74,3 +74,10 @@ def test_name_search_finds_the_same_as_a_scan(spark, term, found):
 def test_repeats_are_removed_by_hashing(spark, data_root):
     plan = ledger.consolidate_expenses(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_searches_meet_only_names_with_their_rarest_letters(spark):
+    names = spark.createDataFrame([(i, f"Saúde Operadora {i}") for i in range(100, 200)], "operator_id int, legal_name string")
+    asked = spark.createDataFrame([(f"saude operadora {i}",) for i in range(100, 200)] + [("saude coletiva",)], "search string")
+    assert search.search_candidates(asked, names).count() <= 300
+    assert search.search_matches(asked, names).count() == 100
