@@ -69,13 +69,14 @@ class _TokenIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_length: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_length: int = 2048, end_id: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tokenise whole texts and cut documents longer than a sequence into pieces.
 
     A document is its token ids followed by `end_id`. Returns one row per
     piece: doc_id, piece (from 0), start (ids of the document before it),
-    length and ids (unsigned 32-bit, little-endian). A null or empty text is
-    the end id alone; other columns of `docs` are not used.
+    length and ids (unsigned 32-bit, little-endian), then the columns named in
+    `keep`. A null or empty text is the end id alone; other columns of `docs`
+    are not used.
     """
     with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
@@ -95,7 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_le
                     ])
                 yield pd.Series(rows)
 
-    return docs.select("doc_id", F.explode(cut("text")).alias("p")).select("doc_id", "p.*")
+    return docs.select("doc_id", *keep, F.explode(cut("text")).alias("p")).select("doc_id", "p.*", *keep)
 
 
 def plan_best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
