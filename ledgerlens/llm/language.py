@@ -13,7 +13,7 @@ import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,8 @@ UNKNOWN = "und"
 MOST_BYTES = 24  # longer words are read in pieces of this many bytes
 TEXTS_AT_ONCE = 256  # texts whose words a worker holds together
 MOST_WORDS = 400_000  # labelled words that a worker remembers before it starts anew
+MOST_CHUNKS = 200_000  # the same for chunks of text between spaces
+LONGEST_CHUNK = 64  # longer chunks seldom come back and are not remembered
 _signs = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())  # as ½ and ²
 _words = re.compile(rf"[^\W\d_{_signs}]+")
 
@@ -179,24 +181,41 @@ def predict_language(text: Column, model: ByteNetwork) -> Column:
 
     @F.pandas_udf("struct<lang_pred: string, score: double, n_labelled: bigint>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        network, known, table = ByteNetwork(languages, weights), {}, np.zeros((0, len(languages) + 1), np.float32)
+        network, known, table = ByteNetwork(languages, weights), _Numbers(), np.zeros((0, len(languages) + 1), np.float32)
         for texts in batches:
             rows = []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
-                if len(known) > MOST_WORDS:
-                    known, table = {}, table[:0]
-                used = [_numbered(t, known) if languages else () for t in texts[at : at + TEXTS_AT_ONCE]]
-                if len(known) > len(table):
-                    table = np.concatenate([table, network.label_words(list(islice(known, len(table), None)))])
+                if len(known.words) > MOST_WORDS:
+                    known, table = _Numbers(), table[:0]
+                used = [known.of(t) if languages else () for t in texts[at : at + TEXTS_AT_ONCE]]
+                if len(known.words) > len(table):
+                    table = np.concatenate([table, network.label_words(list(islice(known.words, len(table), None)))])
                 rows += [_pool(table, u, languages) if len(u) else (UNKNOWN, 0.0, 0) for u in used]
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "n_labelled"])
 
     return predict(text)
 
 
-def _numbered(text: str | None, known: dict[str, int]) -> np.ndarray:
-    """The numbers of a text's words in `known`, which takes up new words."""
-    return np.fromiter((known.setdefault(m[0], len(known)) for m in _words.finditer((text or "").lower())), np.int32)
+class _Numbers(dict):
+    """The numbers of the words in each chunk between spaces; `words` numbers the words as they come up.
+
+    No word crosses white space, so a text's words are those of its chunks in
+    a row, and a chunk that comes back is not searched for words again.
+    """
+
+    def __init__(self):
+        self.words: dict[str, int] = {}
+
+    def __missing__(self, chunk: str) -> tuple[int, ...]:
+        numbers = tuple([self.words.setdefault(word, len(self.words)) for word in _words.findall(chunk)])
+        if len(chunk) <= LONGEST_CHUNK:
+            self[chunk] = numbers
+        return numbers
+
+    def of(self, text: str | None) -> np.ndarray:
+        if len(self) > MOST_CHUNKS:
+            self.clear()
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, (text or "").lower().split())), np.int32)
 
 
 def _pool(table: np.ndarray, used: np.ndarray, languages: list[str]) -> tuple[str, float, int]:

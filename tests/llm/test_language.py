@@ -66,3 +66,19 @@ def test_numeric_signs_are_no_letters(spark, docs):
 def test_long_words_are_cut_between_characters():
     pieces = language._pieces("日é" * 40)
     assert b"".join(pieces).decode() == "日é" * 40 and all(len(p) <= language.MOST_BYTES and p.decode() for p in pieces)
+
+
+def test_a_chunk_that_comes_back_is_searched_for_words_once(monkeypatch):
+    searched = []
+
+    class Counting:
+        def findall(self, chunk):
+            searched.append(chunk)
+            return plain.findall(chunk)
+
+    plain, text = language._words, "It's ½half, NAÏVE\x1cΣΑΣ 日本語, it's\u00a0x1y " * 500 + "é" * 90
+    monkeypatch.setattr(language, "_words", Counting())
+    known = language._Numbers()
+    numbers = known.of(text)
+    assert [list(known.words)[i] for i in numbers] == plain.findall(text.lower())
+    assert len(searched) == len(set(text.lower().split()))
