@@ -11,6 +11,11 @@ sketches allow them to be similar, and compared on their full sets.
 A sketch holds one bit for every value of a hash: whether an odd number of
 the set's shingles has it. Two sets differ in at least as many shingles as
 their sketches do in bits, so no similar pair is passed over.
+
+Written rows are read by as many tasks as the number of sets calls for. Every
+task of every step leaves files, and the turns are many small steps. Joins keep
+the session's partitions, since a task that ran several would hold the buffers
+of all.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from ledgerlens.llm.common import measured, settled
 from ledgerlens.operators.graph import connected_components
 
 SKETCH_LONGS = 8
+SETS_PER_TASK = 500  # shingle sets, or pairs of them, that one task compares
 TEXTS_AT_ONCE = 500  # shingle sets of more texts are never held together
 WORTHWHILE = 200  # another turn of leaders follows if more than one in so many comparisons found a link
 ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
@@ -164,21 +170,24 @@ def similar_groups(docs: DataFrame, percent: int, shingle_words: int, keys_of: C
     keyed = first.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
     shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     unsettled = settled(keyed.join(shared, "key"))
-    texts = docs.select("doc_id", "text").join(measured(unsettled.select(F.col("id").alias("doc_id")).distinct()), "doc_id")
+    named = measured(unsettled.select(F.col("id").alias("doc_id")).distinct())
+    texts = docs.select("doc_id", "text").join(named, "doc_id")
     sets = settled(texts.select(F.col("doc_id").alias("id"), _sets_of(F.col("text"), shingle_words).alias("s")).select("id", "s.*"))
 
+    tasks = named.count() // SETS_PER_TASK + 1
+    unsettled, sets = unsettled.coalesce(tasks), sets.coalesce(tasks)
     contested, links, turn = _several_components(unsettled.withColumn("component", F.col("id"))), None, 0
     while True:
-        compared = settled(_with_leaders(contested, turn))
-        found = settled(_confirmed(compared, sets, percent))
-        links, turn = found if links is None else links.union(found), turn + 1
-        contested = settled(_several_components(_relabelled(unsettled, links)))
+        compared = settled(_with_leaders(contested, turn)).coalesce(tasks)
+        found = settled(_confirmed(compared, sets, percent)).coalesce(tasks)
+        links, turn = found if links is None else links.union(found).coalesce(tasks), turn + 1
+        contested = settled(_several_components(_relabelled(unsettled, links))).coalesce(tasks)
         if found.count() * WORTHWHILE <= compared.count():
             break
     left = contested.select("key", "id", "component")
     sketches = sets.select("id", F.size("shingles").alias("n_shingles"), "sketch")
     pairs = settled(_pairs_between(settled(left.join(sketches, "id")), percent))
-    links = settled(links.union(_confirmed(pairs, sets, percent)))
+    links = settled(links.union(_confirmed(pairs, sets, percent))).coalesce(tasks)
 
     groups = connected_components(links, "a", "b")
     component = same.join(groups, F.col("id") == F.col("node"), "left").select(F.col("content").alias("of"), F.coalesce("component", "id").alias("component"))

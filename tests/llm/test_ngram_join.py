@@ -49,3 +49,27 @@ def test_similar_sets_always_share_a_signature(percent):
                 linked += 1
                 assert len(np.intersect1d(ngram_join.signatures(a, percent, bands), ngram_join.signatures(b, percent, bands)))
     assert linked > 20
+
+
+def test_small_steps_take_few_tasks_however_many_partitions_the_session_has(spark):
+    # Invented texts: copies of a few texts, each with some words changed.
+    rand = random.Random(4)
+    texts = [[f"w{rand.randint(0, 300)}" for _ in range(60)] for _ in range(3)]
+    rows = [(i, " ".join(texts[i % 3][: 55 + i % 6] + [f"end{i % 4}"])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    held = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in held}
+    try:
+        for name, value in held.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("few-tasks", "few tasks")
+        got = sorted(tuple(r) for r in ngram_join.similar_documents(docs).collect())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert got == [r[:3] for r in expected_groups(rows, 3, 90)]
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("few-tasks")]
+    stages = [tracker.getStageInfo(stage) for stage in {s for job in jobs if job for s in job.stageIds}]
+    assert sum(stage.numTasks for stage in stages if stage) < 2200  # with one task per partition in every step: 3119
