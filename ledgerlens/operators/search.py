@@ -24,6 +24,10 @@ DEFAULT_LIMIT = 10
 # Operator numbers that one count covers when a page is looked for.
 IDS_PER_RANGE = 1024
 
+# Names are found by their runs of so many characters; a search goes by the longest that its text has.
+RUN_LENGTHS = (1, 2, 3, 8, 32)
+NAMES_PER_TASK = 2000
+
 
 def search_operators(operators: DataFrame, term: str = "") -> DataFrame:
     """Operators whose name contains `term`, folding case and accents; '%' and '_' are wildcards."""
@@ -164,23 +168,31 @@ def _list_requests(calls: DataFrame) -> DataFrame:
     )
 
 
+def _runs(text: Column, length: int, step: int = 1) -> Column:
+    """The runs of `length` characters that start at every `step`th place of a text, and its last one; none if it is shorter."""
+    last = F.greatest(F.length(text) - (length - 1), F.lit(1))
+    starts = F.concat(F.sequence(F.lit(1), last, F.lit(step)), F.array(last))
+    return F.when(F.length(text) >= length, F.transform(starts, lambda i: F.substr(text, i, F.lit(length)))).otherwise(F.array())
+
+
 def _letter_groups(name: Column) -> Column:
-    """All runs of one to three characters of a folded name, and the empty text."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1)))
-    groups = F.transform(starts, lambda i: F.array(F.lit(""), *(F.substr(name, i, F.lit(n)) for n in (1, 2, 3))))
-    return F.array_distinct(F.flatten(groups))
+    """All runs of a folded name, of every length in `RUN_LENGTHS`, and the empty text."""
+    return F.array_distinct(F.concat(F.array(F.lit("")), *(_runs(name, n) for n in RUN_LENGTHS)))
 
 
 def _search_groups(term: Column) -> Column:
-    """Letter groups that every match of a search holds: the runs of three characters of its literal parts.
+    """Letter groups that every match of a search holds: runs of its literal parts, as long as the longest part allows.
 
-    If no part is that long, the longest one; empty if there are only wildcards.
+    Long runs are rare even where all names and searches are made of the same
+    words; those side by side are enough, so a long search has few. Just the empty text if there are only wildcards.
     """
     parts = F.split(fold_accents(term), "[%_]")
-    runs = F.transform(parts, lambda p: F.transform(F.sequence(F.lit(1), F.greatest(F.length(p) - 2, F.lit(1))), lambda i: F.substr(p, i, F.lit(3))))
-    longest = F.array_max(F.transform(parts, lambda p: F.struct(F.length(p).alias("n"), p.alias("part"))))
-    long_runs = F.filter(F.flatten(runs), lambda r: F.length(r) == 3)
-    return F.array_distinct(F.when(longest.getField("n") < 3, F.array(longest.getField("part"))).otherwise(long_runs))
+    longest = F.array_max(F.transform(parts, F.length))
+    groups = F.when(longest < 1, F.array(F.lit("")))
+    runs = [F.flatten(F.transform(parts, lambda part: _runs(part, n, n))) for n in RUN_LENGTHS]
+    for own, longer in zip(runs, RUN_LENGTHS[1:]):
+        groups = groups.when(longest < longer, own)
+    return F.array_distinct(groups.otherwise(runs[-1]))
 
 
 def search_candidates(searches: DataFrame, operators: DataFrame) -> DataFrame:
@@ -189,10 +201,12 @@ def search_candidates(searches: DataFrame, operators: DataFrame) -> DataFrame:
     A name that matches a search holds all of the search's literal text. So
     they meet on the group that the fewest names have, and a search with a
     group that no name has is left out. Names are written to the checkpoint
-    folder first, since they are counted and joined.
+    folder first, since they are counted and joined, and split into letter
+    groups by as many tasks as there are names for.
     """
-    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name").checkpoint()
-    indexed = named.withColumn("letters", F.explode(_letter_groups(fold_accents(F.col("legal_name")))))
+    named = operators.where(F.col("legal_name").isNotNull()).select("operator_id", "legal_name", fold_accents(F.col("legal_name")).alias("folded")).checkpoint()
+    named = named.repartition(named.count() // NAMES_PER_TASK + 1, "operator_id")
+    indexed = named.withColumn("letters", F.explode(_letter_groups(F.col("folded")))).drop("folded")
     frequency = indexed.groupBy("letters").agg(F.count(F.lit(1)).alias("names"))
     grouped = searches.select("search", F.explode(_search_groups(F.col("search"))).alias("letters")).join(frequency, "letters", "left")
     rarest = F.min(F.struct(F.coalesce("names", F.lit(0)).alias("names"), "letters")).alias("rarest")

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.search import IDS_PER_RANGE, list_operators
+from ledgerlens.operators.search import IDS_PER_RANGE, list_operators, search_candidates, search_matches
 from ledgerlens.plans import api, lookup_tables, star
 from ledgerlens.plans.model import LedgerModel
 
@@ -76,3 +76,15 @@ def test_deep_pages_equal_slices_of_the_sorted_list(spark):
         assert [o.operator_id for o in row.data] == named[(page - 1) * limit : page * limit]
         assert (row.total, row.page, row.limit) == (len(named), page, limit)
     assert list_operators(operators.limit(0)).first().total == 0
+
+
+def test_long_searches_meet_few_of_the_names_made_of_the_same_words(spark):
+    words = ["glosa", "rede", "nota", "carteira", "repasse", "parcela"]
+    names = [(i, " ".join(words[i // 6**k % 6] for k in range(4)) + " saúde") for i in range(6**4)]
+    operators = spark.createDataFrame(names, "operator_id int, legal_name string")
+    asked = [name.upper() for _, name in names[::20]] + ["glosa%saude", "nota nota nota nota s_u", "rede rede", "ed", "", "%", "glosa glosa glosa glosa glosa"]
+    searches = spark.createDataFrame([(s,) for s in asked], "search string")
+    expected = {(s, i) for s in asked for i, name in names if re.search(re.escape(s).lower().replace("%", ".*").replace("_", ".").replace("ú", "u"), name.replace("ú", "u"))}
+    assert {(r.search, r.operator_id) for r in search_matches(searches, operators).collect()} == expected
+    long = searches.where("length(search) >= 20 and search not like '%\\%%'")
+    assert search_candidates(long, operators).count() <= 60 * long.count()
