@@ -61,13 +61,15 @@ def lines_of_counted_members(members: DataFrame, lines: DataFrame, *columns: str
     return lines.select("member_id", "line_no", "extra_fields", *columns).join(member_side, "member_id")
 
 
-def kept_lines(members: DataFrame, lines: DataFrame, **columns: Column) -> DataFrame:
+def kept_lines(members: DataFrame, lines: DataFrame, tasks: int | None = None, **columns: Column) -> DataFrame:
     """Lines that consolidation keeps, once each, with their member's period and the given columns.
 
     Over-long lines (with extra fields) are dropped and the account and
     description filters are applied first. Copies of a line are equal in
     every column, so repeats go by comparing the parsed values alone: texts
-    are not shuffled, and the step hashes instead of sorting.
+    are not shuffled, and the step hashes instead of sorting. With `tasks`,
+    lines are dealt out to so many tasks before they are compared; otherwise
+    each task first compares all that it reads.
     """
     joined = lines_of_counted_members(members, lines, "reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial", "vl_saldo_final")
     kept = joined.where(
@@ -79,18 +81,20 @@ def kept_lines(members: DataFrame, lines: DataFrame, **columns: Column) -> DataF
         "operator_id": leading_int(F.col("reg_ans")),
         **columns,
     }
-    return kept.select(
+    found = kept.select(
         "member_id", "line_no", "period_label", "year", "quarter", *(value.alias(name) for name, value in parsed.items())
-    ).distinct()
+    )
+    return (found if tasks is None else found.repartition(tasks, "member_id", "line_no")).distinct()
 
 
-def consolidate(members: DataFrame, lines: DataFrame) -> DataFrame:
+def consolidate(members: DataFrame, lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Claim-expense lines of all counted members, one row per (member_id, line_no).
 
     The amount is parsed from Brazilian text (null when unreadable) and the
-    operator number comes from the leading digits of REG_ANS.
+    operator number comes from the leading digits of REG_ANS. For `tasks`, see
+    `kept_lines`.
     """
-    return kept_lines(members, lines).select(
+    return kept_lines(members, lines, tasks).select(
         "member_id",
         "line_no",
         F.lit("N/D").alias("cnpj"),

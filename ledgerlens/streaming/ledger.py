@@ -27,6 +27,9 @@ from ledgerlens.functions.periods import archive_period
 from ledgerlens.operators import consolidation, members
 from ledgerlens.plans.staging import read_or_none
 
+# Lines that one task compares and sorts, however many a delivery or one of its files holds.
+LINES_PER_TASK = 100_000
+
 MEMBER_FIELDS = [
     T.StructField("member_id", T.LongType()),
     T.StructField("archive_path", T.StringType()),
@@ -82,7 +85,7 @@ class LedgerStream:
         seen = self.table("versions")
         if seen is not None and before_batch is not None:
             seen = seen.where(F.col("batch_id") < before_batch)
-        return None if seen is None else seen.select(*MEMBER_COLUMNS)
+        return None if seen is None else seen.select(*MEMBER_COLUMNS).dropDuplicates(["member_id"])
 
     def consolidated(self) -> DataFrame:
         """Rows of the current member versions: the consolidated table as of the last batch."""
@@ -102,16 +105,17 @@ class LedgerStream:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # All lines of a member carry the same metadata: whole rows are compared first, which hashes and doesn't sort.
+        # All lines of a member carry the same metadata. Whole rows are compared and written before members are told
+        # apart by number: in one query, Spark would leave out the first step and sort all lines for the second.
         arrived = _batch_path(f"{self.out_dir}/versions", batch_id)
-        batch.select(*MEMBER_COLUMNS).distinct().dropDuplicates(["member_id"]).write.mode("overwrite").parquet(arrived)
-        batch_members = self.spark.read.schema(T.StructType(MEMBER_FIELDS)).parquet(arrived)
+        batch.select(*MEMBER_COLUMNS).distinct().write.mode("overwrite").parquet(arrived)
+        batch_members = self.spark.read.schema(T.StructType(MEMBER_FIELDS)).parquet(arrived).dropDuplicates(["member_id"])
         batch_lines = batch.where(F.col("line_no").isNotNull()).select(*LINE_COLUMNS)
         earlier = self.versions(before_batch=batch_id)
         known = batch_members if earlier is None else batch_members.unionByName(earlier).dropDuplicates(["member_id"])
         # Status and supersession are judged against every version seen so far;
         # only this batch's members have lines here, so only they yield rows.
-        rows = consolidation.consolidate(known, batch_lines)
+        rows = consolidation.consolidate(known, batch_lines, tasks=batch.count() // LINES_PER_TASK + 1)
         rejects = members.ingest_rejects(known).join(batch_members.select("member_id"), "member_id", "left_semi")
         # Partitioned by period inside the batch folder, so rebuilding the periods a
         # batch touches reads only those periods' files.

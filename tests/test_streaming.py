@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from ledgerlens.session import fresh_dir
+from ledgerlens.streaming import ledger
 from ledgerlens.streaming.ledger import DELIVERY_SCHEMA, run_ledger_stream
 
 
@@ -20,3 +23,14 @@ def test_member_in_several_files_is_no_version_of_itself(spark):
         assert [r.lines for r in stream.operator_quarter_totals().collect()] == [2]
         assert stream.table("rejects").count() == 0
         assert stream.table("versions").select("batch_id").distinct().count() == (2 if files else 1)
+
+
+def test_lines_of_one_large_file_are_shared_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ledger, "LINES_PER_TASK", 100)
+    root, moment = fresh_dir(spark, "large-file"), dt.datetime(2024, 5, 1)
+    line = (1, "2024/1T2024.zip", "1T2024.csv", ["REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_FINAL"], True, moment, 2, None, "123456", "4111", None, None, "10,00", None)
+    lines = spark.createDataFrame([line], DELIVERY_SCHEMA).withColumn("line_no", F.explode(F.sequence(F.lit(2), F.lit(1001))))
+    lines.union(lines.where("line_no < 50")).coalesce(1).write.parquet(f"{root}/source")
+    stream = run_ledger_stream(spark, f"{root}/source", f"{root}/out", f"{root}/progress")
+    assert sorted(r.line_no for r in stream.consolidated().collect()) == list(range(2, 1002))
+    assert len(stream.table("rows").inputFiles()) >= 8
