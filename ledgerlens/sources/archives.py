@@ -9,6 +9,8 @@ are bound by name (trimmed, upper-cased), so reordered or missing columns are
 handled. Lines longer than the header are dropped, short ones are padded with
 nulls, and whatever cannot be read is reported as a row with a `problem`.
 Only the decoding runs in Python; every filter and join after it is Spark's.
+Text is read in blocks of whole lines. Arrow splits the blocks without
+quotes; the others go record by record through the csv module.
 """
 
 from __future__ import annotations
@@ -23,7 +25,9 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyarrow import fs
 from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +38,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 CANONICAL = ("DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL", "VL_SALDO_FINAL")
 LEDGER_COLUMNS = {name.lower(): [name] for name in CANONICAL}
 ENCODING = "ISO-8859-1"
-BATCH_ROWS = 8192
+BLOCK_BYTES = 1 << 20
 DIRECTORIES_AT_ONCE = 32
 
 # Executors receive this module's code with the task, so it need not be installed there.
@@ -60,6 +64,65 @@ def _file_system(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location) if "://" in location else (fs.LocalFileSystem(), location)
 
 
+class _Lines:
+    """The lines of a file as text, taken from blocks of whole lines; a quoted field may go on past its block."""
+
+    def __init__(self, stream):
+        self.stream = io.BufferedReader(stream)
+        self.take(b"")
+
+    def block(self) -> bytes:
+        return self.stream.read(BLOCK_BYTES) + self.stream.readline()
+
+    def take(self, block: bytes) -> None:
+        text = block.decode(ENCODING)
+        self.text, self.end = io.StringIO(text, newline=""), len(text)
+
+    def left(self) -> bool:
+        return self.text.tell() < self.end
+
+    def __iter__(self) -> _Lines:
+        return self
+
+    def __next__(self) -> str:
+        if not self.left():
+            self.take(self.stream.readline())
+        if not self.left():
+            raise StopIteration
+        return self.text.readline()
+
+
+def split_plain(block: bytes, width: int, wanted: list[int]) -> tuple[int, np.ndarray, dict[int, pa.Array]] | None:
+    """Split a block of lines that needs no rule for quotes or short lines; None if it does.
+
+    Returns the number of lines, the places (from 0) of those with `width`
+    fields, and their fields at the places `wanted`. Longer lines are left out.
+    """
+    if b'"' in block or block.count(b"\r") != block.count(b"\r\n"):
+        return None
+    too_long = []
+
+    def judge(line) -> str:
+        if line.actual_columns < width:
+            return "error"
+        too_long.append(line.number - 1)
+        return "skip"
+
+    names = [str(k) for k in range(width)]
+    text = block if block.isascii() else block.decode(ENCODING).encode()
+    try:
+        table = arrow_csv.read_csv(
+            io.BytesIO(text),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 1),
+            arrow_csv.ParseOptions(delimiter=";", quote_char=False, ignore_empty_lines=False, invalid_row_handler=judge),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True, include_columns=[str(k) for k in wanted]),
+        )
+    except pa.ArrowInvalid:
+        return None
+    lines = table.num_rows + len(too_long)
+    return lines, np.delete(np.arange(lines, dtype=np.int32), too_long), {k: table[str(k)].combine_chunks() for k in wanted}
+
+
 class DeliveredReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.location = options["path"]
@@ -122,7 +185,8 @@ class DeliveredReader(DataSourceReader):
     def _text(self, path: str, name: str, stream) -> Iterator[pa.RecordBatch]:
         """The header as a row of its own, then all lines, bound by the header's names."""
         csv.field_size_limit(2**31 - 1)  # a stray quote can join many lines into one field
-        reader = csv.reader(io.TextIOWrapper(stream, encoding=ENCODING, newline=""), delimiter=";", quotechar='"')
+        lines = _Lines(stream)
+        reader = csv.reader(lines, delimiter=";", quotechar='"')
         header = next(reader, None)
         if header is None:
             yield self._batch(path, name, [self._empty("empty file")])
@@ -130,27 +194,43 @@ class DeliveredReader(DataSourceReader):
         names = [h.strip().upper() for h in header]
         where = [next((names.index(a) for a in aliases if a in names), -1) for aliases in self.columns.values()]
         present = sum(1 << k for k, at in enumerate(where) if at >= 0)
-        rows = [(1, present, *[None] * len(where), header, None)]
-        try:
-            for line_no, fields in enumerate(reader, start=2):
-                if len(fields) > len(names):
+        yield self._batch(path, name, [(1, present, *[None] * len(where), header, None)])
+        wanted, line_no = sorted({at for at in where if at >= 0}), 2
+        while lines.left() or (block := lines.block()):
+            if not lines.left():
+                plain = split_plain(block, len(names), wanted) if wanted else None
+                if plain:
+                    count, places, fields = plain
+                    absent = pa.nulls(len(places), pa.string())
+                    yield self._arrow(path, name, [pa.array(places + np.int32(line_no)), pa.repeat(pa.scalar(present, pa.int32()), len(places)), *(fields.get(at, absent) for at in where)])
+                    line_no += count
                     continue
-                rows.append((line_no, present, *((fields[i] or None) if 0 <= i < len(fields) else None for i in where), None, None))
-                if len(rows) >= BATCH_ROWS:
-                    yield self._batch(path, name, rows)
-                    rows = []
-        except csv.Error:
-            rows.append(self._empty("unreadable text"))
-        yield self._batch(path, name, rows)
+                lines.take(block)
+            rows = []
+            try:
+                while lines.left():
+                    fields = next(reader)
+                    if len(fields) <= len(names):
+                        rows.append((line_no, present, *((fields[i] or None) if 0 <= i < len(fields) else None for i in where), None, None))
+                    line_no += 1
+            except csv.Error:
+                yield self._batch(path, name, [*rows, self._empty("unreadable text")])
+                return
+            yield self._batch(path, name, rows)
 
     def _empty(self, problem: str) -> tuple:
         return (None, None, *[None] * len(self.columns), None, problem)
 
     def _batch(self, path: str, name: str | None, rows: list[tuple]) -> pa.RecordBatch:
         types = [pa.int32(), pa.int32(), *[pa.string()] * len(self.columns), pa.list_(pa.string()), pa.string()]
-        values = [pa.array(column, type=t) for column, t in zip(zip(*rows), types)] if rows else [pa.array([], type=t) for t in types]
-        who = [pa.array([text] * len(rows), type=pa.string()) for text in (path, name)]
-        return pa.RecordBatch.from_arrays([*who, *values], names=["archive_path", "member_name", "line_no", "present", *self.columns, "header", "problem"])
+        return self._arrow(path, name, [pa.array(column, type=t) for column, t in zip(zip(*rows), types)] if rows else [pa.array([], type=t) for t in types])
+
+    def _arrow(self, path: str, name: str | None, values: list[pa.Array]) -> pa.RecordBatch:
+        """A batch of one file's records; `header` and `problem` may be left out at the end of `values`."""
+        count, columns = len(values[0]), ["line_no", "present", *self.columns, "header", "problem"]
+        who = [pa.repeat(pa.scalar(text, pa.string()), count) for text in (path, name)]
+        missing = [pa.nulls(count, pa.list_(pa.string())), pa.nulls(count, pa.string())][len(values) - len(columns) + 2 :]
+        return pa.RecordBatch.from_arrays([*who, *values, *missing], names=["archive_path", "member_name", *columns])
 
 
 class DeliveredFiles(DataSource):
