@@ -19,24 +19,26 @@ def normalized_header(header):
     return F.transform(header, normalize_name)
 
 
-def superseded_flag(members: DataFrame) -> DataFrame:
+def superseded_flag(members: DataFrame, *within: str) -> DataFrame:
     """Add `superseded`: a later version of the same archive member exists.
 
-    Versions share archive_path and member_name; the latest published_at
-    wins, ties going to the larger member_id. The window is partitioned by
-    member identity, so each group holds only that member's versions.
+    Versions share archive_path and member_name, and the columns named in
+    `within`; the latest published_at wins, ties going to the larger
+    member_id. The window is partitioned by member identity, so each group
+    holds only that member's versions.
     """
-    versions = Window.partitionBy("archive_path", "member_name").orderBy(
+    versions = Window.partitionBy("archive_path", "member_name", *within).orderBy(
         F.col("published_at").desc(), F.col("member_id").desc()
     )
     return members.withColumn("superseded", F.row_number().over(versions) > 1)
 
 
-def member_status(members: DataFrame) -> DataFrame:
+def member_status(members: DataFrame, *within: str) -> DataFrame:
     """Every member with its period, normalised header and first rejection reason.
 
     reason is null for counted members; otherwise 'unreadable',
     'not delimited', 'superseded' or 'missing column', the first that applies.
+    Columns named in `within` are kept; versions are compared inside them.
     """
     norm = normalized_header(F.col("header"))
     lower_name = F.lower(F.col("member_name"))
@@ -46,8 +48,9 @@ def member_status(members: DataFrame) -> DataFrame:
     has_required = F.lit(True)
     for name in REQUIRED_COLUMNS:
         has_required = has_required & F.coalesce(F.array_contains(norm, name), F.lit(False))
-    flagged = superseded_flag(members)
+    flagged = superseded_flag(members, *within)
     return flagged.select(
+        *within,
         "member_id",
         "archive_path",
         "member_name",
@@ -63,9 +66,9 @@ def member_status(members: DataFrame) -> DataFrame:
     )
 
 
-def counted_members(members: DataFrame) -> DataFrame:
-    """Members whose lines take part in consolidation."""
-    return member_status(members).where(F.col("reason").isNull()).drop("reason")
+def counted_members(members: DataFrame, *within: str) -> DataFrame:
+    """Members whose lines take part in consolidation; for `within`, see `member_status`."""
+    return member_status(members, *within).where(F.col("reason").isNull()).drop("reason")
 
 
 def ingest_rejects(members: DataFrame) -> DataFrame:

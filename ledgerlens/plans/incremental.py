@@ -1,17 +1,18 @@
-"""Incremental load of the star schema, one month of publications and recalls at a time.
+"""Incremental load of the star schema by months of publications and recalls.
 
 1. The lines of all members that arrived since the last run are consolidated
    in one pass over the ledger and kept in `member_rows/`, by month and period.
-2. Month by month, every period that a publication or recall touches is
+2. For every month, each period that a publication or recall touches is
    rebuilt from the stored rows of the members that count by then, and
-   replaced as a whole, also by nothing.
+   replaced as a whole, also by nothing. All months that are new go through
+   one pass, each as a load of its own; of a period, the latest one holds.
 3. Operators with expenses that are not yet in the dimension are appended
    to it, dimension before facts. They stay, even without expenses.
 
 A member counts if it is the newest version published so far and has not been
 recalled since. A recall voids all versions published up to then for good; a
 later version counts again. Applied months are logged: a rerun or a resume
-skips them, and a month cut short is redone with the same result.
+skips them, and months cut short are redone with the same result.
 """
 
 from __future__ import annotations
@@ -42,10 +43,14 @@ def _in_periods(periods: list[tuple[int, int]]):
     return test
 
 
-def members_counting(published: DataFrame, recalls: DataFrame) -> DataFrame:
-    """The members whose lines count after all of these publications and recalls."""
-    void = (F.col("r.archive_path") == F.col("m.archive_path")) & (F.col("r.member_name") == F.col("m.member_name")) & (F.col("recalled_at") >= F.col("published_at"))
-    return members.counted_members(published).alias("m").join(recalls.alias("r"), void, "left_anti")
+def members_counting(members_df: DataFrame, recalls: DataFrame, changes: DataFrame) -> DataFrame:
+    """(load, member_id): for each month and period of `changes`, the members whose lines count once that month is applied."""
+    period = archive_period(F.col("archive_path"))
+    dated = members_df.select("*", period["year"].alias("year"), period["quarter"].alias("quarter"))
+    published = dated.join(changes, ["year", "quarter"]).where(_month("published_at") <= F.col("load")).drop("year", "quarter")
+    same = (F.col("r.archive_path") == F.col("m.archive_path")) & (F.col("r.member_name") == F.col("m.member_name"))
+    void = same & (F.col("recalled_at") >= F.col("published_at")) & (_month("recalled_at") <= F.col("load"))
+    return members.counted_members(published, "load").alias("m").join(recalls.alias("r"), void, "left_anti").select("load", "member_id")
 
 
 def changes_by_month(members_df: DataFrame, recalls: DataFrame) -> dict[str, list[tuple[int, int]]]:
@@ -74,19 +79,19 @@ def load_changes(
         # Under names of their own, all versions of a member are consolidated, superseded ones too.
         arriving = members_df.where(_month("published_at").isin(*touched)).withColumn("member_name", F.concat_ws("/", "member_id", "member_name"))
         months = arriving.select("member_id", _month("published_at").alias("month"))
-        rows = consolidation.consolidate(arriving, lines).join(months, "member_id")
+        rows = consolidation.consolidate(arriving, lines).drop("cnpj", "legal_name").join(months, "member_id")
         write_table(rows, rows_path, ("month", "year", "quarter"), dynamic=True)
-    stored = read_or_none(spark, rows_path)
-    for month, periods in touched.items():
-        if stored is not None:
-            counting = members_counting(members_df.where(_month("published_at") <= month), recalls.where(_month("recalled_at") <= month))
-            rows = stored.where(_in_periods(periods) & (F.col("month").cast("string") <= month)).drop("month")
-            facts = star.build_expenses(rows.join(counting.select("member_id"), "member_id", "left_semi"), loaded_at)
-            ids, existing = facts.select("operator_id").distinct(), read_or_none(spark, operators_path)
-            if existing is not None:
-                ids = ids.join(existing.select("operator_id"), "operator_id", "left_anti")
-            star.operators_from_ids(ids, prepared).write.mode("append").parquet(operators_path)
-            expenses.replace(facts, spark.createDataFrame(periods, "year int, quarter int"), month)
+    stored, news = read_or_none(spark, rows_path), [(month, *period) for month, periods in touched.items() for period in periods]
+    if stored is not None and news:
+        changes = spark.createDataFrame(news, "load string, year int, quarter int")
+        lines_of_periods = star.build_expenses(stored.where(_in_periods(sorted({(year, quarter) for _, year, quarter in news}))), loaded_at)
+        facts = lines_of_periods.join(F.broadcast(members_counting(members_df, recalls, changes)), "member_id")
+        ids, existing = facts.select("operator_id").distinct(), read_or_none(spark, operators_path)
+        if existing is not None:
+            ids = ids.join(existing.select("operator_id"), "operator_id", "left_anti")
+        star.operators_from_ids(ids, prepared).write.mode("append").parquet(operators_path)
+        expenses.replace_in_order(facts, changes)
+    for month in touched:
         log.record(month, 0)
     final = expenses.read()
     empty = spark.createDataFrame([], FACT_SCHEMA)

@@ -100,6 +100,14 @@ class PeriodTable:
         listed = periods.select("year", "quarter").distinct().where("year is not null and quarter is not null")
         listed.coalesce(1).write.mode("overwrite").parquet(f"{self.periods}/load={load}")
 
+    def replace_in_order(self, rows: DataFrame, periods: DataFrame) -> None:
+        """Several loads in one pass: like `replace` for every `load` that `rows` and `periods` name, in the order of their names."""
+        for (load,) in periods.select("load").distinct().collect():
+            if path_exists(self.spark, f"{self.rows}/load={load}"):  # rows of a load that was cut short
+                rows.drop("load").limit(0).write.mode("overwrite").partitionBy("year", "quarter").parquet(f"{self.rows}/load={load}")
+        rows.write.mode("append").partitionBy("load", "year", "quarter").parquet(self.rows)
+        write_table(periods.select("load", "year", "quarter").distinct().coalesce(1), self.periods, ("load",), dynamic=True)
+
     def read(self) -> DataFrame | None:
         """The rows that count; None if no load had any."""
         stored, periods = read_or_none(self.spark, self.rows), read_or_none(self.spark, self.periods)

@@ -51,3 +51,24 @@ def test_resume_after_a_stop(spark, data_root, monkeypatch):
     operators = spark.read.parquet(f"{out}/operators")
     assert operators.count() == operators.select("operator_id").distinct().count()
     assert _rows(run_load_star_incremental(spark, data_dir, out, with_recalls=True)) == resumed
+
+
+def test_many_new_months_take_no_more_jobs_than_a_few(spark):
+    registry = spark.createDataFrame([(1, "00", "A", "B", "SP")], "operator_id int, cnpj string, legal_name string, modality string, state string")
+    recalls = spark.createDataFrame([], incremental.RECALL_SCHEMA)
+    status, jobs = spark.sparkContext.statusTracker(), {}
+    for months in (2, 9):
+        published = spark.range(1, months + 1).selectExpr(
+            "id as member_id", "'2020/1T2020.zip' as archive_path", "'a.csv' as member_name", "make_timestamp(2020, cast(id as int), 2, 0, 0, 0) as published_at",
+            "true as readable", "array('CD_CONTA_CONTABIL', 'VL_SALDO_FINAL') as header")
+        lines = published.selectExpr(
+            "member_id", "1 as line_no", "'1' as reg_ans", "'411' as cd_conta_contabil", "cast(null as string) as descricao",
+            "cast(null as string) as vl_saldo_inicial", "cast(member_id as string) as vl_saldo_final", "cast(null as string) as extra_fields")
+        out = fresh_dir(spark, "months")
+        spark.sparkContext.setJobGroup(f"months-{months}", "")
+        loaded = incremental.load_changes(spark, published, lines, registry, recalls, out)
+        spark.sparkContext.setJobGroup("", "")
+        jobs[months] = len(status.getJobIdsForGroup(f"months-{months}"))
+        assert [(r.member_id, r.amount) for r in loaded.collect()] == [(months, months)]
+        assert spark.read.parquet(f"{out}/expenses/rows").select("load").distinct().count() == months == len(StageLog(spark, out).done())
+    assert jobs[9] == jobs[2]
