@@ -18,12 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import rank_within
+from ledgerlens.llm.common import TEXTS_AT_ONCE, hand_over_few_texts, rank_within
 
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 ROWS_PER_SLICE = 500
-TEXTS_AT_ONCE = 500  # token ids of more texts are never held together
 
 
 def default_tokenizer() -> str:
@@ -78,6 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, sequence_le
     `keep`. A null or empty text is the end id alone; other columns of `docs`
     are not used.
     """
+    hand_over_few_texts(docs.sparkSession)
     with open(tokenizer_file or default_tokenizer(), encoding="utf-8") as file:
         definition = file.read()
     end = array("I", [end_id]).tobytes()

@@ -28,12 +28,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import measured, settled
+from ledgerlens.llm.common import TEXTS_AT_ONCE, hand_over_few_texts, measured, settled
 from ledgerlens.operators.graph import connected_components
 
 SKETCH_LONGS = 8
 SETS_PER_TASK = 500  # shingle sets, or pairs of them, that one task compares
-TEXTS_AT_ONCE = 500  # shingle sets of more texts are never held together
 WORTHWHILE = 200  # another turn of leaders follows if more than one in so many comparisons found a link
 ODD = np.random.default_rng(11).integers(1, 2**63, 512, dtype=np.uint64) | np.uint64(1)
 
@@ -164,6 +163,7 @@ def similar_groups(docs: DataFrame, percent: int, shingle_words: int, keys_of: C
     doc_id of its group). Documents without words are alone. Of a repeated
     doc_id every row is returned; they are one node.
     """
+    hand_over_few_texts(docs.sparkSession)
     signed = settled(signed_sets(docs.where("doc_id is not null"), shingle_words, keys_of))
     same = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("id"))
     first = signed.select("doc_id", "content", "keys").join(same, (signed["content"] == same["content"]) & (F.col("doc_id") == F.col("id")), "left_semi")

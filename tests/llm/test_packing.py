@@ -4,8 +4,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.llm import packing
+from ledgerlens.llm.common import BATCH_ROWS
+from ledgerlens.llm.near_duplicates import near_duplicates
 
 
 def test_ids_equal_those_of_the_whole_text(docs, rows):
@@ -66,3 +69,11 @@ def test_plan_equals_best_fit_over_single_pieces():
         ends = {length: max(r[1] for r in runs if r[0] == length) for length in counts}
         assert all(ends[length] < n for length, n in counts.items())
         assert max(r[3] for r in runs) < len(room)
+
+
+@pytest.mark.parametrize("prepare", [packing.token_pieces, near_duplicates])
+def test_workers_hold_few_texts_at_once(spark, docs, prepare):
+    spark.conf.set(BATCH_ROWS, 10_000)
+    prepare(docs.limit(2))
+    held = F.pandas_udf(lambda ids: ids * 0 + len(ids), "bigint")
+    assert spark.range(0, 3_000, 1, 1).select(held("id").alias("rows")).agg(F.max("rows")).first()[0] == 500
